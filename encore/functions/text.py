@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 # Date patterns the collectors use: run day in the registry folder names,
 # the old snapshot column, the social export and the ISO file names.

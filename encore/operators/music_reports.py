@@ -231,8 +231,8 @@ def duplicate_album_names(payloads: DataFrame, day) -> DataFrame:
     """Full albums sharing an exact name in one artist's first listing page, and the one kept."""
     items = album_listing(payloads, day).filter(F.col("album_type") == "album")
     g = items.groupBy("artist_id", "name").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "id"))).alias("s"), F.count(F.lit(1)).alias("n")
-    ).filter(F.col("n") >= 2)
+        F.array_sort(F.array_distinct(F.collect_list(F.struct("pos", "id")))).alias("s")
+    ).filter(F.size("s") >= 2)
     return g.select(
         "artist_id", "name", F.transform("s", lambda x: x["id"]).alias("album_ids"), F.col("s")[0]["id"].alias("kept_id")
     )
@@ -269,7 +269,7 @@ def approx_distinct_tracks(payloads: DataFrame, rsd: float = 0.01) -> DataFrame:
 def related_artists(payloads: DataFrame, registry: DataFrame) -> DataFrame:
     """Related artists of each tracked artist, flattened (responses of the ``related_artists`` endpoint)."""
     ids = registry.select(F.col("id").alias("request_key")).distinct()
-    rel = entities(payloads, "related_artists").join(ids, "request_key", "left_semi")
+    rel = entities(payloads, "related_artists", dedupe=True).join(ids, "request_key", "left_semi")
     return rel.select(
         F.col("request_key").alias("artist_id"), "date_save", F.col("pos").alias("rank"),
         F.col("e.id").alias("related_id"), F.col("e.name").alias("related_name"),

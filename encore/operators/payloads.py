@@ -28,22 +28,27 @@ def for_days(df: DataFrame, days=None, column: str = "date_save") -> DataFrame:
 
 
 def usable(payloads: DataFrame, endpoints, days=None) -> DataFrame:
-    """Usable responses of the given endpoints with the body parsed once into ``v``."""
+    """Status-200 responses of the given endpoints with the body parsed once into ``v``.
+
+    ``v`` is null for a body that is not one complete JSON value.  The null
+    check is left to the consumer (an explode of a null list yields nothing;
+    :func:`responses` filters after its de-duplication), because a filter on
+    ``v`` right here would be pushed below the projection and parse twice.
+    """
     if isinstance(endpoints, str):
         endpoints = [endpoints]
     p = for_days(payloads.filter(F.col("endpoint").isin(list(endpoints))), days)
-    return (
-        p.filter(F.col("status") == 200)
-        .select(*REQUEST, "fetched_at", parsed("body").alias("v"))
-        .filter(F.col("v").isNotNull())
-    )
+    return p.filter(F.col("status") == 200).select(*REQUEST, "fetched_at", parsed("body").alias("v"))
 
 
-def entities(payloads: DataFrame, endpoint, days=None, spec=None, keep_null: bool = False) -> DataFrame:
+def entities(payloads: DataFrame, endpoint, days=None, spec=None, keep_null: bool = False,
+             dedupe: bool = False) -> DataFrame:
     """One row per entity of the usable responses (``pos`` = index in the body's list).
 
     Columns: the request, ``fetched_at``, ``pos`` and the entity struct ``e``.
-    Exact re-deliveries count once.  Null elements are dropped unless asked.
+    Null elements are dropped unless asked.  Exact re-deliveries give repeated
+    rows unless ``dedupe``; most consumers aggregate idempotently (max, distinct
+    counts, a final distinct), which avoids shuffling every entity for nothing.
     """
     endpoints = [endpoint] if isinstance(endpoint, str) else list(endpoint)
     spec = spec or ENDPOINT_SCHEMAS[endpoints[0]]
@@ -52,23 +57,22 @@ def entities(payloads: DataFrame, endpoint, days=None, spec=None, keep_null: boo
     )
     if not keep_null:
         rows = rows.filter(F.col("e").isNotNull())
-    return rows.dropDuplicates(REQUEST + ["pos"])
+    return rows.dropDuplicates(REQUEST + ["pos"]) if dedupe else rows
 
 
 def responses(payloads: DataFrame, endpoint, days=None, spec=None) -> DataFrame:
     """One row per usable response: the request, ``fetched_at`` and its entity list ``items`` (may be null)."""
     endpoints = [endpoint] if isinstance(endpoint, str) else list(endpoint)
     spec = spec or ENDPOINT_SCHEMAS[endpoints[0]]
-    return (
-        usable(payloads, endpoints, days)
-        .select(*REQUEST, "fetched_at", field("v", spec).alias("items"))
-        .dropDuplicates(REQUEST)
+    rows = usable(payloads, endpoints, days).select(
+        *REQUEST, "fetched_at", F.col("v").isNotNull().alias("ok"), field("v", spec).alias("items")
     )
+    return rows.dropDuplicates(REQUEST).filter(F.col("ok")).drop("ok")
 
 
 def lookup_responses(payloads: DataFrame, endpoint: str, keys: DataFrame, days=None) -> DataFrame:
-    """Raw usable responses of an endpoint for the request keys in ``keys`` (a semi-join)."""
-    return usable(payloads, endpoint, days).join(keys.select("request_key").distinct(), "request_key", "left_semi")
+    """Raw usable responses of an endpoint for the request keys in ``keys`` (a semi-join, J3)."""
+    return responses(payloads, endpoint, days).join(keys.select("request_key").distinct(), "request_key", "left_semi")
 
 
 def with_verdict(payloads: DataFrame) -> DataFrame:

@@ -175,9 +175,15 @@ def fallback_videos(visits: DataFrame, payloads: DataFrame, days=None) -> DataFr
 
 
 def first_videos(df: DataFrame, keys, order, n: int = VIDEOS_KEPT) -> DataFrame:
-    """Keep the first ``n`` rows per key in the given order (T2)."""
+    """Keep the first ``n`` rows per key in the given order (T2).
+
+    Re-delivered copies share their position, so a dense rank keeps them
+    together; the limit runs per task before the shuffle (a window group
+    limit), and copies are dropped from the few rows left.
+    """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("seq", F.row_number().over(w)).filter(F.col("seq") <= n)
+    ranked = df.withColumn("seq", F.dense_rank().over(w)).filter(F.col("seq") <= n)
+    return ranked.dropDuplicates([*keys, *order])
 
 
 def video_snapshot(channel_map: DataFrame, payloads: DataFrame, visits: DataFrame, days=None,

@@ -17,7 +17,11 @@ def data_dir() -> Path:
 def spark():
     from encore.session import build_session
 
-    s = build_session("local[4]", app="encore-tests", conf={"spark.sql.shuffle.partitions": "8"})
+    s = build_session("local[4]", app="encore-tests", conf={
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.files.openCostInBytes": "256k",
+    })
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="encore-test-ckpt-"))
