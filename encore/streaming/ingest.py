@@ -22,13 +22,12 @@ VISIT_KEY = ["date_save", "kind", "artist", "pos"]
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Files named ``<name>.parquet`` (or ``<name>*.parquet`` as they land) under ``root`` read as a stream
-    with a declared schema."""
+    """Parquet files or folders named ``<name>*.parquet`` under ``root``, read as a stream with a declared
+    schema as they land (``<name>.parquet`` itself, then e.g. ``<name>-0001.parquet``)."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(root)
+        .parquet(f"{root.rstrip('/')}/{name}*.parquet")
     )
 
 
