@@ -19,6 +19,7 @@ def spark():
 
     s = build_session("local[4]", app="encore-tests", conf={
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         "spark.sql.files.maxPartitionBytes": "1m",
         "spark.sql.files.openCostInBytes": "256k",
     })
