@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import work_root
+
 BATCH_SIZES = {"artists": 50, "albums": 20, "tracks": 50, "videos": 40}
 
 
@@ -15,6 +17,7 @@ def number_ids(ids: DataFrame, column: str = "id") -> DataFrame:
     per-partition counts (one row per partition, broadcast) gives each
     partition its offset.
     """
+    work_root(ids.sparkSession)
     distinct = ids.select(F.col(column).alias("id")).filter(F.col("id").isNotNull()).distinct()
     sorted_ids = (
         distinct.repartitionByRange("id").sortWithinPartitions("id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.music import album_objects, track_objects
+from encore.session import work_root
 
 
 def credited_works(payloads: DataFrame) -> DataFrame:
@@ -62,6 +63,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     to the checkpoint folder to cut lineage; rounds repeat until nothing
     changes, so the labels do not depend on edge order or round count.
     """
+    work_root(edges.sparkSession)
     e = edges.select("u", "v").filter(F.col("u") != F.col("v")).distinct().checkpoint()
     sig = _signature(e)
     for _ in range(max_rounds):

@@ -99,16 +99,18 @@ def quarantine_payloads(payloads: DataFrame) -> DataFrame:
 def request_outcomes(payloads: DataFrame) -> DataFrame:
     """Per request: landed rows, distinct rows, failed distinct rows and whether a usable row exists.
 
-    Copies of a row share its status, so distinct rows are distinct statuses;
-    one aggregation, with the body parsed before the shuffle.
+    Copies of a row share its status, so distinct rows are distinct statuses.
+    Two aggregations with map-side combining (per row key, then per
+    request), the body parsed before the first shuffle.
     """
     flagged = payloads.select(
         *REQUEST, "status", ((F.col("status") == 200) & parsed("body").isNotNull()).alias("ok")
     )
-    return flagged.groupBy(*REQUEST).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("status").alias("distinct_rows"),
-        F.count_distinct(F.when(F.col("status") != 200, F.col("status"))).alias("failures"),
+    per_row = flagged.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("n"), F.bool_or("ok").alias("ok"))
+    return per_row.groupBy(*REQUEST).agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count(F.when(F.col("status") != 200, 1)).alias("failures"),
         F.bool_or("ok").alias("usable"),
     ).select("date_save", "endpoint", "request_key", "page", "rows", "distinct_rows", "failures", "usable")
 
