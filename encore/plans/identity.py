@@ -39,13 +39,21 @@ def refresh_step(spark: SparkSession, roster: DataFrame, registry: DataFrame, hi
     return spark.read.schema(REGISTRY_SCHEMA).csv(out, sep=";", header=True), True
 
 
-def refresh_registry(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
-    """Resolve pending roster names with ``day``'s searches (default: latest day) and write the new registry."""
+def refresh_registry(spark: SparkSession, root: str, day=None, out: str | None = None,
+                     roster_csv: str | None = None, registry_csv: str | None = None) -> DataFrame:
+    """Resolve pending roster names with ``day``'s searches (default: latest day) and write the new registry.
+
+    The roster and registry come from the landed root, or from the kept
+    ``;`` CSV files when their paths are given (a missing registry file reads
+    as an empty registry).
+    """
     p = landed.payloads(spark, root)
     day = day or latest_day(p)
     out = out or run_folder(spark, "registry") + f"/{day}"
+    roster = landed.read_roster(spark, roster_csv) if roster_csv else landed.roster(spark, root)
+    registry = landed.read_registry(spark, registry_csv) if registry_csv else landed.registry(spark, root)
     hits = identity.first_search_hits(p, day)
-    reg, _ = refresh_step(spark, landed.roster(spark, root), landed.registry(spark, root).distinct(), hits, day, out)
+    reg, _ = refresh_step(spark, roster, registry.distinct(), hits, day, out)
     return reg.select("name", "name_common", "id")
 
 

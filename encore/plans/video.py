@@ -20,11 +20,16 @@ COLUMNS = ["artist_name", "date_save", "channel", "title", "date_video", "liked"
 
 
 def video_snapshot(spark: SparkSession, root: str, days=None, out: str | None = None,
-                   prefix: str = video.WATCH_PREFIX) -> DataFrame:
-    """Build and save the daily artist x first-10-videos table; returns the saved rows of those days."""
+                   prefix: str = video.WATCH_PREFIX, channel_map_csv: str | None = None) -> DataFrame:
+    """Build and save the daily artist x first-10-videos table; returns the saved rows of those days.
+
+    The channel map comes from the landed root, or from the kept ``;`` CSV
+    (``Null`` meaning absent) when its path is given.
+    """
     p = landed.payloads(spark, root)
     days = as_list(days) or all_days(p)
-    snap = video.video_snapshot(landed.channel_map(spark, root), p, landed.visits(spark, root), days, prefix)
+    cm = landed.read_channel_map(spark, channel_map_csv) if channel_map_csv else landed.channel_map(spark, root)
+    snap = video.video_snapshot(cm, p, landed.visits(spark, root), days, prefix)
     out = out or run_folder(spark, "video_snapshot")
     write_daily_partitions(snap, out, days=days)
     saved = landed.read_snapshots(spark, out, SNAPSHOT_SCHEMA)

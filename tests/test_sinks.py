@@ -94,3 +94,27 @@ def test_export_history_patterns(spark, tmp_root):
     assert len(files) == 1
     with pytest.raises(ValueError):
         sinks.export_history_csv(hist, f"{tmp_root}/csv2", pattern="MM-dd")
+
+
+def test_refresh_and_video_jobs_read_kept_csv_files(spark, tmp_root):
+    from conftest import data_dir
+    from encore.plans import identity as identity_jobs, video as video_jobs
+
+    root = str(data_dir() / "sf0.001")
+    roster_csv = f"{tmp_root}/roster.csv"
+    names = [r["artists"] for r in landed.roster(spark, root).collect() if r["artists"] is not None]
+    with open(roster_csv, "w", encoding="utf-8") as f:
+        f.write("\ufeffartists\n" + "\n".join(n.lstrip("\ufeff") for n in names) + "\n")
+    reg_csv = f"{tmp_root}/registry"
+    sinks.write_lookup_csv(landed.registry(spark, root), reg_csv)
+    from_csv = identity_jobs.refresh_registry(spark, root, registry_csv=reg_csv, roster_csv=roster_csv, out=f"{tmp_root}/r1")
+    from_tables = identity_jobs.refresh_registry(spark, root, out=f"{tmp_root}/r2")
+    assert sorted(from_csv.collect()) == sorted(from_tables.collect())
+    empty = identity_jobs.refresh_registry(spark, root, registry_csv=f"{tmp_root}/none", roster_csv=roster_csv,
+                                           out=f"{tmp_root}/r3")
+    assert empty.columns == ["name", "name_common", "id"]
+    cm_csv = f"{tmp_root}/cm"
+    sinks.write_lookup_csv(landed.channel_map(spark, root), cm_csv, null_text="Null")
+    a = video_jobs.video_snapshot(spark, root, channel_map_csv=cm_csv, out=f"{tmp_root}/v1")
+    b = video_jobs.video_snapshot(spark, root, out=f"{tmp_root}/v2")
+    assert a.count() == b.count()
