@@ -9,6 +9,8 @@ the at-least-once batch replay into exactly-once results.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,21 +94,58 @@ def ingest_visits_stream(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(out).select(*[f.name for f in VISITS_SCHEMA.fields])
 
 
+STATE_COLUMNS = ["id", "name", "followers", "popularity", "date_save", "fetched_at"]
+
+
 def latest_followers(changes: DataFrame) -> DataFrame:
-    """Current state per artist id from the appended updates: the greatest (date_save, fetched_at) wins."""
+    """Per artist id, the values with the greatest (date_save, fetched_at)."""
     best = F.max(F.struct("date_save", "fetched_at", "name", "followers", "popularity")).alias("b")
     return changes.groupBy("id").agg(best).select(
-        "id", "b.name", "b.followers", "b.popularity", "b.date_save"
+        "id", "b.name", "b.followers", "b.popularity", "b.date_save", "b.fetched_at"
     )
 
 
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Complete versions ``v=<batch>-<tag>`` of a kept table (those with Spark's success marker), oldest first."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.append((int(name[2:].split("-")[0]), st.getPath().toString()))
+    return sorted(found)
+
+
+def upsert_current_state(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Merge a batch of changed artists into the kept current-state table keyed by id.
+
+    Each batch writes a new version folder; a batch whose version is already
+    complete (replayed after a restart) is skipped, and merging keeps the
+    greatest (date_save, fetched_at), so a replay or a late response for an
+    earlier day never moves an id backwards.
+    """
+    spark = batch.sparkSession
+    versions = _versions(spark, root)
+    if any(v == batch_id for v, _ in versions):
+        return
+    earlier = [p for v, p in versions if v < batch_id]
+    merged = batch.select(*STATE_COLUMNS)
+    if earlier:
+        merged = spark.read.parquet(earlier[-1]).select(*STATE_COLUMNS).unionByName(merged)
+    latest_followers(merged).write.parquet(f"{root}/v={batch_id:010d}-{uuid.uuid4().hex[:8]}")
+
+
 def latest_followers_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep each artist's most recent followers and popularity as responses stream in.
 
     A streaming aggregation keeps one state row per artist id (the element of
-    the latest day, ties to the latest landing); each batch appends the ids it
-    changed to an update table, and the current-state table is the latest
-    update per id, so a replayed batch cannot move an id backwards.
+    the latest day, ties to the latest landing) and emits the ids each batch
+    changed; those are upserted into the kept current-state table.  Progress
+    and state live in the checkpoint, so a restart resumes where it stopped.
     """
     out = (out or run_folder(spark, "latest_followers")).rstrip("/")
     src = stream_table(spark, root, "payloads", PAYLOADS_SCHEMA)
@@ -114,20 +153,17 @@ def latest_followers_stream(spark: SparkSession, root: str, out: str | None = No
         "id", "date_save", "fetched_at", F.col("artist_name").alias("name"), "followers",
         F.col("artist_popularity").alias("popularity"),
     )
-    best = F.max(F.struct("date_save", "fetched_at", "name", "followers", "popularity")).alias("b")
-    state = elements.groupBy("id").agg(best).select("id", "b.*")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/updates")
-
+    changed = latest_followers(elements)
     (
-        state.writeStream.outputMode("update").foreachBatch(write_batch)
+        changed.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: upsert_current_state(batch, batch_id, f"{out}/current"))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True).start().awaitTermination()
     )
-    if not path_exists(spark, f"{out}/updates"):
+    versions = _versions(spark, f"{out}/current")
+    if not versions:
         return spark.createDataFrame([], "id string, name string, followers bigint, popularity bigint, date_save date")
-    return latest_followers(spark.read.parquet(f"{out}/updates"))
+    return spark.read.parquet(versions[-1][1]).select("id", "name", "followers", "popularity", "date_save")
 
 
 def landing_counts_hourly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -111,3 +111,19 @@ def test_day_filter_and_copies_do_not_change_video_stats(spark):
     from encore.operators.video import video_daily_stats
     got = [tuple(r) for r in video_daily_stats(p).collect()]
     assert got == [("v1", DAY, 12, 1000, None, None)]
+
+
+def test_latest_followers_survive_restart_and_late_rows(spark, tmp_root):
+    src = str(data_dir() / "odd")
+    rows = spark.read.parquet(f"{src}/payloads.parquet").orderBy(F.desc("date_save")).collect()
+    land, out = f"{tmp_root}/landing", f"{tmp_root}/state"
+    half = len(rows) // 2
+    # newest days first, so the second part holds only late responses for earlier days
+    spark.createDataFrame(rows[:half], PAYLOADS_SCHEMA).write.parquet(f"{land}/payloads-0.parquet")
+    first = {r["id"]: tuple(r) for r in ingest.latest_followers_stream(spark, land, out).collect()}
+    spark.createDataFrame(rows[half:], PAYLOADS_SCHEMA).write.parquet(f"{land}/payloads-1.parquet")
+    spark.createDataFrame(rows[:10], PAYLOADS_SCHEMA).write.parquet(f"{land}/payloads-2.parquet")
+    final = {r["id"]: tuple(r) for r in ingest.latest_followers_stream(spark, land, out).collect()}
+    whole = {r["id"]: tuple(r) for r in ingest.latest_followers_stream(spark, src, f"{tmp_root}/once").collect()}
+    assert final == whole
+    assert all(final[k] == v for k, v in first.items())
