@@ -29,14 +29,17 @@ def accepted_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed request: landed rows, distinct rows, failures and whether a usable response exists."""
     return pl.request_outcomes(landed.payloads(spark, root))
 
 
 def daily_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and endpoint: requests, usable, failed, retried and re-delivered counts."""
     return pl.daily_fetch_summary(landed.payloads(spark, root))
 
 
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and endpoint: distinct responses that landed on a later UTC day, and the largest delay."""
     return pl.late_rows_report(landed.payloads(spark, root))
 
 
@@ -55,6 +58,7 @@ def infer_payload_schema(spark: SparkSession, root: str, endpoint: str = "artist
 
 
 def cross_platform_daily(spark: SparkSession, root: str) -> DataFrame:
+    """One row per roster artist and landed day with music followers, video subscribers and social followers."""
     return audience.cross_platform_daily(
         landed.roster(spark, root), landed.registry(spark, root), landed.channel_map(spark, root),
         landed.payloads(spark, root), landed.visits(spark, root),
@@ -62,6 +66,7 @@ def cross_platform_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def platform_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per roster artist: registry resolution, days with music data, channel key, video days and social days."""
     return audience.platform_coverage(
         landed.roster(spark, root), landed.registry(spark, root), landed.channel_map(spark, root),
         landed.payloads(spark, root), landed.visits(spark, root),
