@@ -1,4 +1,4 @@
-"""Request batching: split id sets into comma-joined request keys of a fixed size (A6, A7)."""
+"""Request batching: split id sets into comma-joined request keys of a fixed size."""
 
 from __future__ import annotations
 
@@ -56,6 +56,6 @@ def plan_request_batches(ids: DataFrame, size: int = 50, shards: int = 1, column
 
 
 def batch_counts(ids: DataFrame, size: int, by) -> DataFrame:
-    """Number of requests of ``size`` ids needed per group, by ceiling division (A7)."""
+    """Number of requests of ``size`` ids needed per group, by ceiling division."""
     by = [by] if isinstance(by, str) else list(by)
     return ids.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).cast("bigint").alias("batches"))

@@ -26,14 +26,14 @@ def roster_artists(roster: DataFrame) -> DataFrame:
 
 
 def pending_artists(roster: DataFrame, registry: DataFrame) -> DataFrame:
-    """Normalised roster names the registry does not hold yet (U1: EXCEPT DISTINCT on normalised names)."""
+    """Normalised roster names the registry does not hold yet (EXCEPT DISTINCT on normalised names)."""
     wanted = roster.filter(F.col("artists").isNotNull()).select(normalize_name("artists").alias("artists"))
     known = registry.select(normalize_name("name").alias("artists"))
     return wanted.subtract(known)
 
 
 def first_search_hits(payloads: DataFrame, days=None) -> DataFrame:
-    """The first hit of each usable search response: (date_save, request_key, name, id) (T1)."""
+    """The first hit of each usable search response: (date_save, request_key, name, id)."""
     hits = responses(payloads, "search", days)
     first = F.get(F.col("items"), 0)
     return hits.filter(first.isNotNull()).select(
@@ -42,7 +42,7 @@ def first_search_hits(payloads: DataFrame, days=None) -> DataFrame:
 
 
 def append_registry(registry: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Registry plus the newly resolved rows, distinct (U2)."""
+    """Registry plus the newly resolved rows, distinct."""
     return registry.select(*REGISTRY_COLUMNS).unionByName(new_rows.select(*REGISTRY_COLUMNS)).distinct()
 
 
@@ -60,7 +60,7 @@ def resolve_pending(pending: DataFrame, payloads: DataFrame, day) -> DataFrame:
 
 
 def registry_counts(pending: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row: the number of pending names and of registry rows (A1)."""
+    """One row: the number of pending names and of registry rows."""
     tagged = pending.select(F.lit(1).alias("p"), F.lit(0).alias("r")).unionByName(
         registry.select(F.lit(0).alias("p"), F.lit(1).alias("r"))
     )
@@ -122,7 +122,7 @@ def search_hit_audit(payloads: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- channels
 
 def classify_channel_urls(visits: DataFrame) -> DataFrame:
-    """Channel rows from search-result URLs (F12): ``/user/X`` gives a user-name row,
+    """Channel rows from search-result URLs: ``/user/X`` gives a user-name row,
     ``/channel/X`` a channel row; both give two rows, neither none."""
     user = after_marker("url", "/user/")
     chan = after_marker("url", "/channel/")

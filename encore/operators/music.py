@@ -24,7 +24,7 @@ SNAPSHOT_COLUMNS = ["artist_name", "followers", "artist_popularity", *CATALOG_CO
 # ---------------------------------------------------------------- artists
 
 def artist_elements(payloads: DataFrame, days=None) -> DataFrame:
-    """Non-null artist objects of usable ``artists`` responses, flattened (P1)."""
+    """Non-null artist objects of usable ``artists`` responses, flattened."""
     return entities(payloads, "artists", days).select(
         "date_save", "request_key", "fetched_at", "pos",
         F.col("e.id").alias("id"),
@@ -65,7 +65,7 @@ def registry_ids(registry: DataFrame, alias: str = "id") -> DataFrame:
 
 
 def tracked_artists(payloads: DataFrame, registry: DataFrame, days=None, on: str = "name") -> DataFrame:
-    """Artist metrics of registry artists, named by the registry's normalised name (J4 + J1).
+    """Artist metrics of registry artists, named by the registry's normalised name.
 
     The object's id must be a registry id; with ``on='name'`` it then joins the
     registry on the exact platform name (renamed artists drop out, namesakes
@@ -93,7 +93,7 @@ def track_objects(payloads: DataFrame, endpoints=("top_tracks", "tracks"), days=
 
 
 def flatten_top_tracks(tracks: DataFrame, credit: str = "concat") -> DataFrame:
-    """Top-track objects as catalog rows (P2).
+    """Top-track objects as catalog rows.
 
     ``credit='concat'`` credits the concatenation of all album artist ids (so
     a track on a multi-artist album matches no artist); ``'first'`` credits
@@ -117,7 +117,7 @@ def flatten_top_tracks(tracks: DataFrame, credit: str = "concat") -> DataFrame:
 
 
 def flatten_tracks(tracks: DataFrame) -> DataFrame:
-    """Track objects as catalog rows credited to the first track artist (P4)."""
+    """Track objects as catalog rows credited to the first track artist."""
     return tracks.select(
         "date_save",
         F.get(F.col("e.artists.id"), 0).alias("artist_id"),
@@ -145,12 +145,12 @@ def album_listing(payloads: DataFrame, days=None, first_page_only: bool = True)
 
 
 def filter_full_albums(df: DataFrame, column: str = "album_type") -> DataFrame:
-    """Keep full albums only (P5)."""
+    """Keep full albums only."""
     return df.filter(F.col(column) == "album")
 
 
 def dedupe_albums(listing: DataFrame) -> DataFrame:
-    """One album per exact name within each artist's listing: the lowest position wins (A2)."""
+    """One album per exact name within each artist's listing: the lowest position wins."""
     return listing.groupBy("date_save", "artist_id", "name").agg(
         F.min_by("id", F.struct("page", "pos")).alias("id"),
         F.min(F.struct("page", "pos")).alias("first"),
@@ -163,7 +163,7 @@ def album_objects(payloads: DataFrame, days=None) -> DataFrame:
 
 
 def flatten_albums(albums: DataFrame) -> DataFrame:
-    """Album objects as album-grain catalog rows credited to the first album artist (P3)."""
+    """Album objects as album-grain catalog rows credited to the first album artist."""
     return albums.select(
         "date_save",
         F.get(F.col("e.artists.id"), 0).alias("artist_id"),
@@ -180,7 +180,7 @@ def flatten_albums(albums: DataFrame) -> DataFrame:
 
 
 def explode_track_ids(album_rows: DataFrame) -> DataFrame:
-    """One (date_save, track id) per id in an album row's comma-joined list, empty ids dropped (F5)."""
+    """One (date_save, track id) per id in an album row's comma-joined list, empty ids dropped."""
     return (
         album_rows.select("date_save", F.explode(F.split("track_id", ",")).alias("track_id"))
         .filter(F.col("track_id") != "")
@@ -189,7 +189,7 @@ def explode_track_ids(album_rows: DataFrame) -> DataFrame:
 
 
 def union_catalog(*parts: DataFrame) -> DataFrame:
-    """UNION ALL of catalog parts by column name (U3)."""
+    """UNION ALL of catalog parts by column name."""
     cols = ["date_save", *CATALOG_COLUMNS]
     out = parts[0].select(*cols)
     for p in parts[1:]:
@@ -198,7 +198,7 @@ def union_catalog(*parts: DataFrame) -> DataFrame:
 
 
 def join_artist_catalog(artists: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Artist metrics on each catalog row; rows credited to untracked artists drop out (J2)."""
+    """Artist metrics on each catalog row; rows credited to untracked artists drop out."""
     a = artists.select(F.col("id").alias("artist_id"), "date_save", "artist_name", "followers", "artist_popularity")
     return catalog.join(a, ["artist_id", "date_save"], "inner").select(*SNAPSHOT_COLUMNS)
 
@@ -251,10 +251,10 @@ def music_snapshot(registry: DataFrame, payloads: DataFrame, days=None, credit:
 
 
 def stamp_snapshot(df: DataFrame, day) -> DataFrame:
-    """Add the run day to every row (P6); the day is an argument, never the clock."""
+    """Add the run day to every row; the day is an argument, never the clock."""
     return df.withColumn("date_save", F.lit(day).cast("date"))
 
 
 def distinct_snapshot(df: DataFrame) -> DataFrame:
-    """Drop whole-row duplicates (A3)."""
+    """Drop whole-row duplicates."""
     return df.distinct()

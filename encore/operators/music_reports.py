@@ -239,7 +239,7 @@ def duplicate_album_names(payloads: DataFrame, day) -> DataFrame:
 
 
 def request_batch_counts(payloads: DataFrame, day, size: int = 20) -> DataFrame:
-    """Per artist: full albums to fetch (one per exact name) and the batches of ``size`` they need (A7)."""
+    """Per artist: full albums to fetch (one per exact name) and the batches of ``size`` they need."""
     items = album_listing(payloads, day)
     artists = items.select("artist_id").union(
         responses(payloads, "artist_albums", day).filter(F.col("page") == 0).select(F.col("request_key").alias("artist_id"))

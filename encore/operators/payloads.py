@@ -71,26 +71,26 @@ def responses(payloads: DataFrame, endpoint, days=None, spec=None) -> DataFrame:
 
 
 def lookup_responses(payloads: DataFrame, endpoint: str, keys: DataFrame, days=None) -> DataFrame:
-    """Raw usable responses of an endpoint for the request keys in ``keys`` (a semi-join, J3)."""
+    """Raw usable responses of an endpoint for the request keys in ``keys`` (a semi-join)."""
     return responses(payloads, endpoint, days).join(keys.select("request_key").distinct(), "request_key", "left_semi")
 
 
-def with_verdict(payloads: DataFrame) -> DataFrame:
+def classify_responses(payloads: DataFrame) -> DataFrame:
     """Distinct landed rows with ``accepted`` and the rejection ``reason`` (null when accepted)."""
     ok_json = parsed("body").isNotNull()
     reason = F.when(F.col("status") != 200, F.lit("status")).when(~ok_json, F.lit("unparsable"))
-    judged = payloads.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    return judged.dropDuplicates(ROW_KEY)
+    checked = payloads.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return checked.dropDuplicates(ROW_KEY)
 
 
 def quarantine_payloads(payloads: DataFrame) -> DataFrame:
     """Rejected distinct rows with their reason; ``recovered`` when the request also has an accepted row."""
-    judged = with_verdict(payloads.select(*ROW_KEY, "fetched_at", "body")).drop("body")
+    checked = classify_responses(payloads.select(*ROW_KEY, "fetched_at", "body")).drop("body")
     recovered = (
-        judged.groupBy(*REQUEST).agg(F.bool_or("accepted").alias("recovered"))
+        checked.groupBy(*REQUEST).agg(F.bool_or("accepted").alias("recovered"))
     )
     return (
-        judged.filter(~F.col("accepted"))
+        checked.filter(~F.col("accepted"))
         .join(recovered, REQUEST, "left")
         .select("endpoint", "request_key", "page", "status", "date_save", "fetched_at", "reason", "recovered")
     )

@@ -24,12 +24,12 @@ VIDEOS_KEPT = 10
 # ---------------------------------------------------------------- channels
 
 def channel_keys(channel_map: DataFrame) -> DataFrame:
-    """Distinct channel-map rows with their lookup key (P7); ``request_key`` is null when neither id is present."""
+    """Distinct channel-map rows with their lookup key; ``request_key`` is null when neither id is present."""
     return clean_channel_map(channel_map).withColumn("request_key", channel_request_key("channel", "username"))
 
 
 def channel_parts(payloads: DataFrame, days=None) -> DataFrame:
-    """Per (date_save, request_key): the first item of each channel response, merged (P8).
+    """Per (date_save, request_key): the first item of each channel response, merged.
 
     ``has_item`` tells whether the statistics response has an item;
     ``subscribers``, ``title`` and ``uploads`` come from the statistics,
@@ -105,7 +105,7 @@ def playlist_status(payloads: DataFrame, days=None) -> DataFrame:
 
 
 def playlist_coverage(channel_map: DataFrame, payloads: DataFrame, days=None, n: int = MIN_PLAYLIST_ITEMS) -> DataFrame:
-    """Per channel-map artist and day: is the uploads playlist complete, or must the browser fallback be used (A5)."""
+    """Per channel-map artist and day: is the uploads playlist complete, or must the browser fallback be used."""
     keys = channel_keys(channel_map).filter(F.col("request_key").isNotNull()).select("artist", "request_key").distinct()
     parts = channel_parts(payloads, days).filter(F.col("has_item"))
     found = keys.join(parts, "request_key", "inner")
@@ -120,7 +120,7 @@ def playlist_coverage(channel_map: DataFrame, payloads: DataFrame, days=None, n:
 
 
 def playlist_videos(payloads: DataFrame, days=None) -> DataFrame:
-    """Items of usable uploads pages in (page, pos) order (P9), copies once."""
+    """Items of usable uploads pages in (page, pos) order, copies once."""
     return entities(payloads, "playlist_items", days).select(
         "date_save", F.col("request_key").alias("playlist_id"), "page", "pos",
         F.col("e.snippet.resourceId.videoId").alias("video_id"),
@@ -130,7 +130,7 @@ def playlist_videos(payloads: DataFrame, days=None) -> DataFrame:
 
 
 def concat_pages(items: DataFrame) -> DataFrame:
-    """Number playlist items 1.. per playlist and day in page, then position, order (U4)."""
+    """Number playlist items 1.. per playlist and day in page, then position, order."""
     w = Window.partitionBy("date_save", "playlist_id").orderBy("page", "pos")
     return items.withColumn("seq", F.row_number().over(w))
 
@@ -166,7 +166,7 @@ def video_snippets(payloads: DataFrame, days=None) -> DataFrame:
 
 
 def fallback_videos(visits: DataFrame, payloads: DataFrame, days=None) -> DataFrame:
-    """Browser-found videos per artist and day (F11): watch URLs with a snippet, in visit order."""
+    """Browser-found videos per artist and day: watch URLs with a snippet, in visit order."""
     v = for_days(visits.filter(F.col("kind") == "video"), days).dropDuplicates(["date_save", "kind", "artist", "pos"])
     found = v.select("date_save", "artist", "pos", "url", video_id_from_url("url").alias("video_id")).filter(
         F.col("video_id").isNotNull()
@@ -175,7 +175,7 @@ def fallback_videos(visits: DataFrame, payloads: DataFrame, days=None) -> DataFr
 
 
 def first_videos(df: DataFrame, keys, order, n: int = VIDEOS_KEPT) -> DataFrame:
-    """Keep the first ``n`` rows per key in the given order (T2).
+    """Keep the first ``n`` rows per key in the given order.
 
     Re-delivered copies share their position, so a dense rank keeps them
     together; the limit runs per task before the shuffle (a window group
@@ -188,12 +188,12 @@ def first_videos(df: DataFrame, keys, order, n: int = VIDEOS_KEPT) -> DataFrame:
 
 def video_snapshot(channel_map: DataFrame, payloads: DataFrame, visits: DataFrame, days=None,
                    prefix: str = WATCH_PREFIX, n: int = VIDEOS_KEPT) -> DataFrame:
-    """The daily artist x first-10-videos table (E4).
+    """The daily artist x first-10-videos table.
 
-    Primary source: the uploads playlist; fallback (J8): the browser's video
+    Primary source: the uploads playlist; fallback: the browser's video
     visits when the playlist is missing, failed or short.  The first ``n`` are
-    kept before statistics are joined by video id (J5), and each video row
-    repeats the artist, channel title and subscriber count (J6).
+    kept before statistics are joined by video id, and each video row
+    repeats the artist, channel title and subscriber count.
     """
     cov = playlist_coverage(channel_map, payloads, days)
     top = first_videos(playlist_videos(payloads, days), ["date_save", "playlist_id"], ["page", "pos"], n)

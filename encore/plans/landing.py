@@ -24,8 +24,8 @@ def quarantine_payloads(spark: SparkSession, root: str, out: str | None = None)
 
 def accepted_payloads(spark: SparkSession, root: str) -> DataFrame:
     """The responses that continue to the parsers (status 200, complete JSON), copies once."""
-    judged = pl.with_verdict(landed.payloads(spark, root))
-    return judged.filter(F.col("accepted")).drop("reason", "accepted")
+    checked = pl.classify_responses(landed.payloads(spark, root))
+    return checked.filter(F.col("accepted")).drop("reason", "accepted")
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import batching, graph, music, music_reports
-from encore.operators.payloads import with_verdict
+from encore.operators.payloads import classify_responses
 from encore.plans.common import all_days, latest_day
 from encore.session import run_folder
 from encore.sources import landed
@@ -38,7 +38,7 @@ def save_music_snapshot(snapshot: DataFrame, payloads: DataFrame, out: str, days
     spark = snapshot.sparkSession
     if days is not None and not isinstance(days, (list, tuple)):
         days = [days]
-    rejects = with_verdict(payloads.filter(F.col("endpoint").isin(MUSIC_ENDPOINTS))).filter(~F.col("accepted"))
+    rejects = classify_responses(payloads.filter(F.col("endpoint").isin(MUSIC_ENDPOINTS))).filter(~F.col("accepted"))
     if days is not None:
         rejects = rejects.filter(F.col("date_save").isin(days))
     rejects.drop("body", "accepted").write.mode("append").partitionBy("date_save").parquet(out.rstrip("/") + "_rejects")
