@@ -41,7 +41,8 @@ def save_music_snapshot(snapshot: DataFrame, payloads: DataFrame, out: str, days
     rejects = classify_responses(payloads.filter(F.col("endpoint").isin(MUSIC_ENDPOINTS))).filter(~F.col("accepted"))
     if days is not None:
         rejects = rejects.filter(F.col("date_save").isin(days))
-    rejects.drop("body", "accepted").write.mode("append").partitionBy("date_save").parquet(out.rstrip("/") + "_rejects")
+    # rejects of a day are written once, like the day's snapshot
+    write_daily_partitions(rejects.drop("body", "accepted"), out.rstrip("/") + "_rejects", days=days)
     write_daily_partitions(snapshot, out, days=days)
     return landed.read_snapshots(spark, out, SNAPSHOT_SCHEMA)
 

@@ -118,3 +118,15 @@ def test_refresh_and_video_jobs_read_kept_csv_files(spark, tmp_root):
     a = video_jobs.video_snapshot(spark, root, channel_map_csv=cm_csv, out=f"{tmp_root}/v1")
     b = video_jobs.video_snapshot(spark, root, out=f"{tmp_root}/v2")
     assert a.count() == b.count()
+
+
+def test_music_snapshot_rerun_leaves_complete_days_and_rejects_untouched(spark, tmp_root):
+    from conftest import data_dir
+    from encore.plans import music as music_jobs
+
+    root = str(data_dir() / "sf0.001")
+    out = f"{tmp_root}/music"
+    first = music_jobs.music_snapshot(spark, root, out=out).count()
+    rejects = spark.read.parquet(out + "_rejects").count()
+    again = music_jobs.music_snapshot(spark, root, out=out).count()
+    assert first == again and spark.read.parquet(out + "_rejects").count() == rejects
