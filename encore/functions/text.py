@@ -111,3 +111,23 @@ def present(c) -> Column:
     """Null for SQL null and for the text ``Null`` the crawler writes for an absent value."""
     col = _c(c)
     return F.when(col != F.lit("Null"), col)
+
+
+def watch_url(video_id, prefix: str) -> Column:
+    """Watch address of a playlist video: the prefix followed by the video id."""
+    return F.concat(F.lit(prefix), _c(video_id))
+
+
+def primary_artist(artists) -> Column:
+    """The first credited artist id of an ``array<struct<id>>`` credit list (null when empty)."""
+    return F.get(_c(artists)["id"], 0)
+
+
+def join_arrays(c, sep: str) -> Column:
+    """Join an array of strings with ``sep``; null elements are skipped."""
+    return F.concat_ws(sep, _c(c))
+
+
+def pluck_fields(df, paths: dict):
+    """Select dotted paths as named columns; a path through an array of structs gives an array."""
+    return df.select(*[F.col(p).alias(name) for name, p in paths.items()])

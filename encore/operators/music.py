@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.functions.text import join_arrays, primary_artist
 from encore.operators.payloads import entities, responses
 
 CATALOG_COLUMNS = [
@@ -59,6 +60,12 @@ def _day_keys(registry: DataFrame) -> list[str]:
     return ["date_save"] if "date_save" in registry.columns else []
 
 
+def lookup_entities(entities_df: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
+    """Entities whose id is in ``ids`` (a semi-join standing in for a multi-id lookup)."""
+    return entities_df.join(ids.select(F.col(column).alias("_lookup_id")).distinct(),
+                            F.col("e.id") == F.col("_lookup_id"), "left_semi")
+
+
 def registry_ids(registry: DataFrame, alias: str = "id") -> DataFrame:
     """Distinct registry ids (per day when the registry is versioned by day)."""
     return registry.select(*_day_keys(registry), F.col("id").alias(alias)).distinct()
@@ -100,7 +107,7 @@ def flatten_top_tracks(tracks: DataFrame, credit: str = "concat") -> DataFrame:
     the first album artist.
     """
     album_artists = F.col("e.album.artists.id")
-    artist_id = F.concat_ws("", album_artists) if credit == "concat" else F.get(album_artists, 0)
+    artist_id = join_arrays(album_artists, "") if credit == "concat" else F.get(album_artists, 0)
     return tracks.select(
         "date_save", "request_key",
         artist_id.alias("artist_id"),
@@ -120,7 +127,7 @@ def flatten_tracks(tracks: DataFrame) -> DataFrame:
     """Track objects as catalog rows credited to the first track artist."""
     return tracks.select(
         "date_save",
-        F.get(F.col("e.artists.id"), 0).alias("artist_id"),
+        primary_artist("e.artists").alias("artist_id"),
         F.col("e.id").alias("track_id"),
         F.col("e.name").alias("track_name"),
         F.col("e.popularity").alias("track_popularity"),
@@ -166,9 +173,9 @@ def flatten_albums(albums: DataFrame) -> DataFrame:
     """Album objects as album-grain catalog rows credited to the first album artist."""
     return albums.select(
         "date_save",
-        F.get(F.col("e.artists.id"), 0).alias("artist_id"),
-        F.concat_ws(",", F.col("e.tracks.items.id")).alias("track_id"),
-        F.concat_ws(",", F.col("e.tracks.items.name")).alias("track_name"),
+        primary_artist("e.artists").alias("artist_id"),
+        join_arrays("e.tracks.items.id", ",").alias("track_id"),
+        join_arrays("e.tracks.items.name", ",").alias("track_name"),
         F.col("e.popularity").alias("track_popularity"),
         F.col("e.total_tracks").alias("track_number"),
         F.col("e.id").alias("album_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.json import PLAYLIST_ITEMS, field, parsed
-from encore.functions.text import api_counter, channel_request_key, publish_time_ntz, publish_time_utc, video_id_from_url
+from encore.functions.text import api_counter, channel_request_key, publish_time_ntz, video_id_from_url, watch_url
 from encore.operators.identity import clean_channel_map
 from encore.operators.payloads import entities, for_days, responses
 
@@ -197,26 +197,50 @@ def video_snapshot(channel_map: DataFrame, payloads: DataFrame, visits: DataFram
     """
     cov = playlist_coverage(channel_map, payloads, days)
     top = first_videos(playlist_videos(payloads, days), ["date_save", "playlist_id"], ["page", "pos"], n)
-    top = top.select("date_save", F.col("playlist_id").alias("uploads"), "seq", "video_id",
-                     F.col("title").alias("video_title"), "published_at",
-                     F.concat(F.lit(prefix), F.col("video_id")).alias("url"))
-    primary = cov.filter(~F.col("fallback")).join(top, ["date_save", "uploads"], "inner").select(
-        "date_save", "artist", "request_key", F.col("title").alias("channel"), "subscribers", "seq",
-        "video_id", "video_title", "published_at", "url",
-    )
     fb = first_videos(fallback_videos(visits, payloads, days), ["date_save", "artist"], ["pos"], n)
-    fallback = cov.filter(F.col("fallback")).join(fb, ["date_save", "artist"], "inner").select(
-        "date_save", "artist", "request_key", cov["title"].alias("channel"), "subscribers", "seq", "video_id",
-        fb["title"].alias("video_title"), "published_at", "url",
-    )
-    chosen = primary.unionByName(fallback)
-    stats = video_daily_stats(payloads, days)
-    out = chosen.join(stats, ["date_save", "video_id"], "left")
+    chosen = choose_video_source(cov, top, fb, prefix)
+    out = attach_channel(join_video_stats(chosen, video_daily_stats(payloads, days)))
     return out.select(
-        F.col("artist").alias("artist_name"), "date_save", "channel", F.col("video_title").alias("title"),
-        publish_time_ntz("published_at").alias("date_video"),
-        F.col("likes").alias("liked"), F.col("dislikes").alias("disliked"), "views",
-        F.col("comments").alias("comment"), F.col("subscribers").alias("followers"), "url",
+        "artist_name", "date_save", "channel", "title", publish_time_ntz("published_at").alias("date_video"),
+        "liked", "disliked", "views", "comment", "followers", "url",
+    )
+
+
+def choose_video_source(coverage: DataFrame, playlist_top: DataFrame, fallback_top: DataFrame,
+                        prefix: str = WATCH_PREFIX) -> DataFrame:
+    """Per artist and day, the playlist videos, or, when coverage flags a fallback, the browser videos instead.
+
+    Fallback videos replace the playlist ones even when they are fewer.
+    Playlist videos get watch addresses; fallback videos keep the visited URL.
+    """
+    keys = ["date_save", "artist", "request_key", "title", "subscribers"]
+    primary = coverage.filter(~F.col("fallback")).select(*keys, "uploads").join(
+        playlist_top.select("date_save", F.col("playlist_id").alias("uploads"), "seq", "video_id",
+                            F.col("title").alias("video_title"), "published_at",
+                            watch_url("video_id", prefix).alias("url")),
+        ["date_save", "uploads"], "inner",
+    ).drop("uploads")
+    fallback = coverage.filter(F.col("fallback")).select(*keys).join(
+        fallback_top.select("date_save", "artist", "seq", "video_id", F.col("title").alias("video_title"),
+                            "published_at", "url"),
+        ["date_save", "artist"], "inner",
+    )
+    return primary.unionByName(fallback)
+
+
+def join_video_stats(videos: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each video with its day's counters, paired by video id (missing statistics give nulls)."""
+    s = stats.select("date_save", "video_id", F.col("likes").alias("liked"), F.col("dislikes").alias("disliked"),
+                     "views", F.col("comments").alias("comment"))
+    return videos.join(s, ["date_save", "video_id"], "left")
+
+
+def attach_channel(videos: DataFrame) -> DataFrame:
+    """Repeat the artist name, channel title and subscriber count on each video row."""
+    return videos.select(
+        F.col("artist").alias("artist_name"), "date_save", F.col("title").alias("channel"),
+        F.col("video_title").alias("title"), "published_at", "liked", "disliked", "views", "comment",
+        F.col("subscribers").alias("followers"), "url", "video_id", "seq",
     )
 
 
