@@ -128,3 +128,15 @@ def read_snapshots(spark: SparkSession, root: str, schema=None) -> DataFrame:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
+
+
+def read_day_folders(spark: SparkSession, root: str, column: str = "date_save") -> DataFrame:
+    """Snapshots kept as bare ``yyyyMMdd`` day folders (no ``key=value`` names) as one table.
+
+    The folders are read recursively and the day is taken from each file's
+    folder name, so no day is skipped and no schema has to be inferred from
+    folder names.
+    """
+    df = spark.read.option("recursiveFileLookup", "true").parquet(root)
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})/[^/]*$", 1)
+    return df.withColumn(column, F.to_date(day, "yyyyMMdd"))

@@ -130,3 +130,11 @@ def test_music_snapshot_rerun_leaves_complete_days_and_rejects_untouched(spark,
     rejects = spark.read.parquet(out + "_rejects").count()
     again = music_jobs.music_snapshot(spark, root, out=out).count()
     assert first == again and spark.read.parquet(out + "_rejects").count() == rejects
+
+
+def test_bare_day_folders_are_read_with_their_day(spark, tmp_root):
+    df = spark.createDataFrame([("a", 1)], "artist string, n bigint")
+    df.write.parquet(f"{tmp_root}/hist/20260504")
+    df.union(df).write.parquet(f"{tmp_root}/hist/20260511")
+    got = sorted((r["date_save"], r["artist"]) for r in landed.read_day_folders(spark, f"{tmp_root}/hist").collect())
+    assert got == [(DAY, "a"), (dt.date(2026, 5, 11), "a"), (dt.date(2026, 5, 11), "a")]
