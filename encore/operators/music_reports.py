@@ -255,12 +255,12 @@ def request_batch_counts(payloads: DataFrame, day, size: int = 20) -> DataFrame:
 def approx_distinct_tracks(payloads: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct track ids and album ids over every track-bearing response."""
     tracks = track_objects(payloads).select(F.col("e.id").alias("track_id"), F.col("e.album.id").alias("album_id"))
-    albums = album_objects(payloads)
-    album_tracks = albums.select(F.explode("e.tracks.items").alias("t")).select(
-        F.col("t.id").alias("track_id"), F.lit(None).cast("string").alias("album_id")
-    )
-    album_ids = albums.select(F.lit(None).cast("string").alias("track_id"), F.col("e.id").alias("album_id"))
-    allrows = tracks.unionByName(album_tracks).unionByName(album_ids)
+    # one parse of each album body: its id repeats on every track row (harmless for a distinct count) and
+    # explode_outer keeps albums without track items
+    album_tracks = album_objects(payloads).select(
+        F.col("e.id").alias("album_id"), F.explode_outer("e.tracks.items").alias("t")
+    ).select(F.col("t.id").alias("track_id"), "album_id")
+    allrows = tracks.unionByName(album_tracks)
     return allrows.agg(
         F.approx_count_distinct("track_id", rsd).alias("tracks"), F.approx_count_distinct("album_id", rsd).alias("albums")
     )
