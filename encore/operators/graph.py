@@ -35,54 +35,65 @@ def collaboration_edges(payloads: DataFrame) -> DataFrame:
     return edges.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("works"))
 
 
-def _signature(edges: DataFrame) -> tuple:
-    """Order-independent fingerprint of an edge set: (count, sum of row hashes)."""
-    r = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash("u", "v").cast("long")).alias("h")).first()
-    return r["n"], r["h"]
+SALTS = 32
+
+
+def _smallest(edges: DataFrame) -> DataFrame:
+    """Each ``u`` with the smallest of itself and its ``v``."""
+    return edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+
+
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """``edges`` with the smallest neighbour ``m`` of ``u``.
+
+    The edges of one node are dealt over ``SALTS`` keys and its smallest
+    neighbour is repeated for each, so a hub's edges never meet in one task.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int"))
+    copies = _smallest(edges).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, ["u", "salt"]).select("u", "v", "m")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return both.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return _with_smallest(both).filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    oriented = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter(F.col("u") != F.col("v"))
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    j = oriented.join(m, "u")
-    moved = j.select(F.col("v").alias("u"), F.col("m").alias("v")).filter(F.col("u") != F.col("v"))
-    own = j.select("u", F.col("m").alias("v"))
-    return moved.unionByName(own).distinct()
+    """Tie the smaller neighbours of each node to the smallest; the edges of ``e`` point to the smaller end."""
+    linked = _with_smallest(e)
+    moved = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).filter(F.col("u") != F.col("v"))
+    return moved.unionByName(linked.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _is_forest_of_stars(e: DataFrame) -> bool:
+    """Whether each node has one edge up and no node is both below and above another."""
+    ends = e.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        e.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.filter((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component (large-star / small-star rounds).
 
-    ``edges`` has columns ``u`` and ``v``.  Each round's edge set is written
-    to the checkpoint folder to cut lineage; rounds repeat until nothing
-    changes, so the labels do not depend on edge order or round count.
+    ``edges`` has columns ``u`` and ``v``.  Each round's edges are written to
+    the checkpoint folder to cut lineage.  Rounds go on until every edge leads
+    straight to a component's smallest node.
     """
     work_root(edges.sparkSession)
-    e = edges.select("u", "v").filter(F.col("u") != F.col("v")).distinct().checkpoint()
-    sig = _signature(e)
-    for _ in range(max_rounds):
+    e = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter(
+        F.col("u") != F.col("v")).distinct().checkpoint()
+    while not _is_forest_of_stars(e):
         e = _small_star(_large_star(e)).checkpoint()
-        nxt_sig = _signature(e)
-        if nxt_sig == sig:
-            break
-        sig = nxt_sig
-    else:
-        raise RuntimeError("connected components did not converge")
-    # after convergence every edge points from a node to its component's smallest id
-    labels = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    roots = e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return labels.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
+    return e.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
 def collaboration_components(payloads: DataFrame) -> DataFrame:
     """Connected clusters of the collaboration graph: each artist's component (smallest id) and its size."""
-    edges = collaboration_edges(payloads).select(F.col("artist_a").alias("u"), F.col("artist_b").alias("v"))
+    ids = credited_works(payloads).select("ids").distinct()
+    edges = ids.select(F.element_at("ids", 1).alias("v"), F.explode(F.slice("ids", 2, F.size("ids"))).alias("u"))
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("artist_id"), "component", "size")
