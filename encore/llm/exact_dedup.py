@@ -175,14 +175,13 @@ def exact_duplicates(docs: DataFrame, withdrawn: DataFrame | None = None) -> Dat
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without exact copies of a text; of each group the largest doc_id stays, with all its columns."""
-    digest, number = "_digest", "_copy"
-    marked = docs.withColumn(digest, _digest())
+    rows = docs.select("doc_id", _digest().alias("text_sha256"), F.struct(*docs.columns).alias("row"))
     groups = text_groups(docs.select("doc_id", _digest().alias("text_sha256"))).select(
-        F.col("text_sha256").alias(digest), F.col("keep_id").alias("_keep"))
-    same = (marked["doc_id"].eqNullSafe(groups["_keep"])) & (marked[digest] == groups[digest])
-    kept = marked.join(groups, same, "left_semi")
-    first = Window.partitionBy("doc_id", digest).orderBy(F.lit(0))
-    return kept.withColumn(number, F.row_number().over(first)).filter(F.col(number) == 1).select(*docs.columns)
+        F.col("text_sha256").alias("digest"), "keep_id")
+    same = rows["doc_id"].eqNullSafe(groups["keep_id"]) & (rows["text_sha256"] == groups["digest"])
+    first = Window.partitionBy("doc_id", "text_sha256").orderBy(F.lit(0))
+    kept = rows.join(groups, same, "left_semi").withColumn("copy", F.row_number().over(first))
+    return kept.filter("copy = 1").select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -140,6 +140,13 @@ def predict_language(docs: DataFrame, learned: dict[str, str]) -> DataFrame:
     return docs.select(*kept).mapInArrow(run, schema)
 
 
+def drop_undetermined(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (text, lang, and any others) whose text has a language, learned from their own labels."""
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    found = predict_language(rows, learn_words(docs.select("text", "lang")))
+    return found.filter(F.col("lang_pred") != UNDETERMINED).select("row.*")
+
+
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of each row of ``documents``; a fifth of them is held out from learning."""
     docs = read_table(spark, root, "documents")

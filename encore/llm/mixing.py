@@ -157,11 +157,10 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: fl
 def mixed_copies(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it."""
     copies = mix_sources(docs, **options).filter("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("copies").alias("_copies"))
-    same = docs["doc_id"].eqNullSafe(copies["_id"]) & (F.xxhash64(docs["text"]) == copies["_hash"])
-    return docs.join(copies, same).select(
-        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")).alias("_n")
-    ).select(*docs.columns)
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "copies").distinct()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    same = rows["doc_id"].eqNullSafe(copies["id"]) & (rows["text_hash"] == copies["hash"])
+    return rows.join(copies, same).select("row", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -217,14 +217,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Returns doc_id, n_shingles and component_id for each row of ``docs``
     (doc_id, text): the smallest doc_id reachable by links.  A text without
     words, or null, has no shingles and no links: its component is itself.
-    Rows without id take part, but give no component its id.
+    Rows that share an id are one document.  A row without id has no component.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketches = saved(rows.mapInArrow(
         _sketches(size, percent, common_shingles(rows, size)), "doc_id bigint, mark binary, n_shingles bigint, keys array<bigint>"), "sketches")
     # texts with the same set are one node from here on
-    nodes = saved(sketches.filter("n_shingles > 0").groupBy("mark", "n_shingles").agg(
-        F.coalesce(F.min("doc_id"), F.xxhash64("mark")).alias("node"), F.min_by("keys", "doc_id").alias("keys")), "nodes")
+    nodes = saved(sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("mark", "n_shingles").agg(
+        F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys")), "nodes")
     ties = nodes.select("node", "keys").mapInArrow(_combine, "key bigint, u bigint, v bigint").repartition(
         "key").sortWithinPartitions("key", "u").mapInArrow(_tie, "u bigint, v bigint")
     candidates = connected_components(ties).select("node", F.col("component").alias("candidates"))
@@ -240,10 +240,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = saved(texts.mapInArrow(sets, "candidates bigint, node bigint, shingles array<bigint>").repartition(
         "candidates").sortWithinPartitions("candidates", "node").mapInArrow(
         _verify(percent), "node bigint, component bigint"), "links")
+    links = links.groupBy("node").agg(F.min("component").alias("component"))
     linked = nodes.select("mark", "n_shingles", "node").join(links, "node", "left").select(
         "mark", "n_shingles", F.coalesce("component", "node").alias("component"))
     placed = sketches.select("doc_id", "mark", "n_shingles").join(linked, ["mark", "n_shingles"], "left")
-    return placed.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    return placed.select("doc_id", "n_shingles", own.alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id."""
+    dropped = near_duplicates(docs, size, percent).filter("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def link_documents(spark: SparkSession, root: str) -> DataFrame:
