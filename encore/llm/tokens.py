@@ -30,7 +30,7 @@ from encore.llm.batches import text_slices
 from encore.llm.tables import read_table
 
 LIMIT = 512
-KNOWN_CHUNKS = 400_000
+KNOWN_CHUNKS = 800_000
 # how byte-level BPE cuts a text before merging: contractions, words, numbers, other signs, white space
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CUT = regex.compile(PIECES)
@@ -65,7 +65,8 @@ class BytePairs:
         self.mark = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.coder = tiktoken.Encoding("file", pat_str=PIECES, mergeable_ranks=self.ranks, special_tokens=special)
         self.library = Tokenizer.from_file(path)
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.texts = {i: token for token, i in self.ranks.items()}
+        self.pairs: dict[tuple[int, int], bool] = {}
         self.tables: dict[str, bytes | list[int]] = {}
         self.totals: dict[str, int] = {}
 
@@ -99,44 +100,43 @@ class BytePairs:
                 return parts
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def _joins(self, left: bytes, right: bytes) -> bool:
+    def _joins(self, left: int, right: int) -> bool:
         """Whether two tokens may stand side by side, that is, their text encodes to just these two."""
         found = self.pairs.get((left, right))
         if found is None:
             if len(self.pairs) > KNOWN_CHUNKS:
                 self.pairs.clear()
-            both = left + right
+            both = self.texts[left] + self.texts[right]
             found = self.pairs[left, right] = both not in self.ranks and (
-                self.coder.encode_ordinary(both.decode()) == [self.ranks[left], self.ranks[right]] if both.isascii()
-                else self._merge(both) == [left, right])
+                self.coder.encode_ordinary(both.decode()) == [left, right] if both.isascii()
+                else self._merge(both) == [self.texts[left], self.texts[right]])
         return found
 
     def piece_counts(self, piece: str) -> list[int]:
         """Token counts at every character of one piece, from its start to its end."""
         text, ranks, pairs = piece.encode(), self.ranks, self.pairs
-        counts, last, begin = [0], [b""], 0
+        counts, last, begin = [0], [0], 0
         for end in range(1, len(text) + 1):
-            # one token fits; it mostly goes on from where the one before began
-            for start in (begin, *range(end - 1, -1, -1)):
-                token = text[start:end]
-                if token in ranks:
-                    if not start:
+            # one token fits; it mostly goes on from where the one before began, or is the new byte
+            token = ranks.get(text[begin:end])
+            if token is None or begin and not pairs.get((last[begin], token)) and not self._joins(last[begin], token):
+                for begin in range(end - 1, -1, -1):
+                    token = ranks.get(text[begin:end])
+                    if token is not None and (not begin or pairs.get((last[begin], token)) or self._joins(last[begin], token)):
                         break
-                    fits = pairs.get((last[start], token))
-                    if fits or fits is None and self._joins(last[start], token):
-                        break
-            begin = start
-            counts.append(counts[start] + 1)
+            counts.append(counts[begin] + 1)
             last.append(token)
         return counts if len(text) == len(piece) else [counts[0], *(counts[n] for n in accumulate(len(c.encode()) for c in piece))]
 
     def chunk_counts(self, chunk: str) -> list[int]:
         """Token counts at every character of a chunk, each that of the text up to there on its own."""
+        if chunk[1:].isalpha() and chunk[:1] == " ":
+            return self.piece_counts(chunk)
         counts, base, space = [0], 0, ""
         for piece in CUT.findall(chunk):
             own = self.piece_counts(piece)
             after = [base + n for n in own[1:]] if base else own[1:]
-            if CONTRACTION.fullmatch(piece):  # cut short, it is a sign and a word
+            if piece[0] == "'" and CONTRACTION.fullmatch(piece):  # cut short, it is a sign and a word
                 after[1] = base + 2
             if space and piece[0].isspace():  # a text that ends here ends in one piece of white space
                 after[0] = base - self.piece_counts(space)[-1] + self.piece_counts(space + piece[0])[-1]
