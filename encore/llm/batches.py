@@ -85,8 +85,8 @@ def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return start, end, np.searchsorted(ends, start, "right") - 1
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], key: str, limit: int | None = None) -> Iterator[pa.Table]:
-    """Tables of whole groups of ``key`` from batches sorted by it; small groups share a table of up to ``limit`` rows."""
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str, limit: int = 1) -> Iterator[pa.Table]:
+    """Tables of whole groups of ``key`` from batches sorted by it, each cut as soon as it has ``limit`` rows."""
     held: list[pa.RecordBatch] = []
     rows = 0
     for batch in batches:
@@ -94,14 +94,15 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str, limit: int | None
             continue
         held.append(batch)
         rows += batch.num_rows
-        if rows < (limit or 1):
+        if rows < limit:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
-        values = table.column(key).combine_chunks().to_numpy(zero_copy_only=False)
-        last = int(np.flatnonzero(values[:-1] != values[1:])[-1]) + 1 if (values != values[-1]).any() else 0
-        if last:
-            yield table.slice(0, last)
-            table = table.slice(last)
-        held, rows = table.to_batches(), table.num_rows
+        values = table.column(key).to_numpy()
+        done = 0
+        for start in (np.flatnonzero(values[:-1] != values[1:]) + 1).tolist():
+            if start - done >= limit:
+                yield table.slice(done, start - done)
+                done = start
+        held, rows = table.slice(done).to_batches(), table.num_rows - done
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
