@@ -63,15 +63,13 @@ ENDPOINT_SCHEMAS = {
 def parsed(body="body") -> Column:
     """The body as a VARIANT, or null when it is not one complete JSON value.
 
-    ``try_parse_json`` stops after the first value, so an object or array must
-    also end with its closing bracket (this catches trailing text after it).
+    The parser stops after the first value, so the body is read as the first
+    element of an array that a mark closes: whatever else the body holds keeps
+    the mark from being the second element.  White space around it is fine.
     """
     b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b)
-    head = F.substring(F.ltrim(b), 1, 1)
-    tail = F.substring(F.rtrim(b), -1, 1)
-    closed = ((head == "{") & (tail == "}")) | ((head == "[") & (tail == "]")) | ~head.isin("{", "[")
-    return F.when(closed, v)
+    v = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"#end#"]')))
+    return F.when(F.try_variant_get(v, "$[1]", "string") == "#end#", F.try_variant_get(v, "$[0]", "variant"))
 
 
 def field(v, spec: tuple[str, str]) -> Column:

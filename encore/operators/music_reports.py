@@ -69,9 +69,8 @@ def artist_popularity_rank(payloads: DataFrame) -> DataFrame:
     levels = d.select("date_save", "popularity").distinct()
     w = Window.partitionBy("date_save").orderBy(F.desc_nulls_last("popularity"))
     ranked = levels.withColumn("rank", F.row_number().over(w).cast("int"))
-    return d.join(ranked, ["date_save", "popularity"], "left").select(
-        "date_save", "id", "popularity", "rank"
-    )
+    same = (d["date_save"] == ranked["date_save"]) & d["popularity"].eqNullSafe(ranked["popularity"])
+    return d.join(ranked, same, "left").select(d["date_save"], "id", d["popularity"], "rank")
 
 
 # ---------------------------------------------------------------- kept state tables

@@ -122,21 +122,15 @@ def fallback_usage_daily(channel_map: DataFrame, payloads: DataFrame, snapshot:
     return counted.unionByName(none)
 
 
-def approx_distinct_videos_daily(payloads: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_distinct_videos_daily(payloads: DataFrame, precision: int = 16) -> DataFrame:
     """Per day: estimated distinct videos listed by uploads playlists.
 
-    HyperLogLog++ per day; days whose estimate is small are recounted exactly
-    (a semi-join on the few small days), so small counts are exact.
+    One sketch of 2**``precision`` registers per day; it counts a few hundred
+    videos exactly and stays within about 1 % beyond.
     """
     ids = playlist_videos(payloads).select("date_save", "video_id").filter(F.col("video_id").isNotNull())
-    est = ids.groupBy("date_save").agg(F.approx_count_distinct("video_id", rsd).alias("videos"))
-    small = est.filter(F.col("videos") < exact_below).select("date_save")
-    exact = ids.join(F.broadcast(small), "date_save", "left_semi").groupBy("date_save").agg(
-        F.count_distinct("video_id").alias("exact")
-    )
-    return est.join(exact, "date_save", "left").select(
-        "date_save", F.coalesce(F.col("exact"), F.col("videos")).alias("videos")
-    )
+    sketch = F.hll_sketch_agg("video_id", F.lit(precision))
+    return ids.groupBy("date_save").agg(F.hll_sketch_estimate(sketch).alias("videos"))
 
 
 def view_count_quantiles(payloads: DataFrame, accuracy: int = 10000) -> DataFrame:

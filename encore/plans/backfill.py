@@ -30,6 +30,7 @@ def commit_days(df: DataFrame, root: str, days: list, column: str = "date_save")
         return
     (
         df.filter(F.col(column).isin(days))
+        .hint("rebalance", F.col(column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -32,8 +32,8 @@ def refresh_step(spark: SparkSession, roster: DataFrame, registry: DataFrame, hi
         resolved.select(F.lit(0).alias("pending"), F.lit(0).alias("registry"), F.lit(1).alias("new"))
     )
     counts = tagged.agg(F.sum("pending").alias("pending"), F.sum("new").alias("new")).first()
-    if not counts["pending"] or not counts["new"]:
-        # nothing pending, or nothing new resolved: this day's version is the previous one
+    if not counts["pending"]:
+        # nothing to look up: this day's version is the previous one
         return registry, False
     write_lookup_csv(identity.append_registry(registry, resolved), out)
     return spark.read.schema(REGISTRY_SCHEMA).csv(out, sep=";", header=True), True

@@ -51,7 +51,7 @@ def infer_payload_schema(spark: SparkSession, root: str, endpoint: str = "artist
     """
     bodies = landed.payloads(spark, root).filter(
         (F.col("endpoint") == endpoint) & (F.col("status") == 200) & parsed("body").isNotNull()
-    ).dropDuplicates(pl.ROW_KEY).select("body")
+    ).dropDuplicates(pl.ROW_KEY).select(F.to_json(parsed("body")).alias("body"))
     out = out or run_folder(spark, f"bodies_{endpoint}")
     bodies.write.mode("overwrite").text(out)
     return read_json(spark, out)

@@ -124,8 +124,8 @@ def read_snapshots(spark: SparkSession, root: str, schema=None) -> DataFrame:
         reader = reader.schema(schema)
     try:
         return reader.parquet(f"{root.rstrip('/')}/date_save=*")
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as e:
+        if schema is None or e.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 

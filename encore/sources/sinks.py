@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from encore.functions.text import format_day, legacy_date
 
 SUCCESS = "_SUCCESS"
+#: CSV text is written as it is, outer spaces included.
+EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -73,6 +75,7 @@ def write_daily_partitions(df: DataFrame, root: str, column: str = "date_save",
     if todo:
         (
             df.filter(F.col(column).isin(todo))
+            .hint("rebalance", F.col(column))
             .write.mode("append")
             .partitionBy(column)
             .parquet(root)
@@ -93,7 +96,7 @@ def write_lookup_csv(df: DataFrame, path: str, null_text: str | None = None) ->
     The target must not exist, so a lookup is never rewritten over the table
     it was read from.  ``null_text`` is written for absent values.
     """
-    writer = df.repartition(1).write.mode("errorifexists").option("sep", ";").option("header", True)
+    writer = df.repartition(1).write.mode("errorifexists").options(sep=";", header=True, **EXACT)
     if null_text is not None:
         writer = writer.option("nullValue", null_text)
     writer.csv(path)
@@ -105,7 +108,7 @@ def write_dated_csv(df: DataFrame, root: str, day) -> str:
     if isinstance(day, (dt.date, dt.datetime)):
         day = day.strftime("%Y-%m-%d")
     path = f"{root.rstrip('/')}/{day}"
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).write.mode("overwrite").options(header=True, **EXACT).csv(path)
     return path
 
 
@@ -116,7 +119,7 @@ def export_history_csv(history: DataFrame, out: str, files: int = 1, pattern: st
     Returns the exported rows (dates rendered in ``pattern``).
     """
     rendered = history.withColumn(column, format_day(column, pattern))
-    rendered.repartition(files).write.mode("overwrite").option("header", True).csv(out)
+    rendered.repartition(files).write.mode("overwrite").options(header=True, **EXACT).csv(out)
     return rendered
 
 
@@ -134,6 +137,6 @@ def migrate_snapshots(legacy: DataFrame, dst: str, old: str = "date", new: str =
     parsed = legacy.withColumn(new, legacy_date(old))
     good = parsed.filter(F.col(new).isNotNull()).select(*cols, new)
     bad = parsed.filter(F.col(new).isNull()).select(*cols, old)
-    good.write.mode("errorifexists").partitionBy(new).parquet(dst)
+    good.hint("rebalance", F.col(new)).write.mode("errorifexists").partitionBy(new).parquet(dst)
     bad.write.mode("errorifexists").parquet(dst.rstrip("/") + "_quarantine")
     return {"root": dst, "quarantine": dst.rstrip("/") + "_quarantine"}

@@ -26,7 +26,6 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="encore-test-ckpt-"))
-        s.conf.set("spark.checkpoint.dir", s.sparkContext.getCheckpointDir())
     yield s
     s.stop()
 
