@@ -44,7 +44,7 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     word = RangeHash(data)(start, end)
     firsts = np.searchsorted(text, np.arange(len(column) + 1))
     shingle = word.copy()
-    for k in range(1, size):
+    for k in range(1, min(size, len(text))):
         # words of the next text are left out, so what is left of a short text is hashed as it is
         same = text[k:] == text[: len(text) - k]
         shingle[: len(same)][same] = mix(shingle[: len(same)][same] + np.uint64(k)) ^ word[k:][same]
