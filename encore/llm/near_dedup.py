@@ -104,18 +104,16 @@ def common_shingles(rows: DataFrame, size: int) -> np.ndarray:
     return np.sort(found.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def _sketches(size: int, percent: int, common: np.ndarray):
+def _marks(size: int):
+    """Number and a 128-bit sum of the shingles of each text; equal for equal sets."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), size)
             marks = [np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).tobytes() for s in sets]
-            keys = [block_keys(s, percent, common).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
-            offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(marks, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
-            ], ["doc_id", "mark", "n_shingles", "keys"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(marks, pa.binary()), pa.array([len(s) for s in sets], pa.int64())],
+                ["doc_id", "mark", "n_shingles"])
 
     return run
 
@@ -134,18 +132,25 @@ def _edges(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return np.unique(np.stack([u, v], 1)[u != v], axis=0) if len(u) else np.zeros((0, 2), np.int64)
 
 
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle: one row for each key, and ties (key = a node) between nodes that share a key here."""
-    for batch in batches:
-        lists = batch.column("keys")
-        node = np.repeat(batch.column("node").to_numpy(), np.diff(lists.offsets.to_numpy()))
-        key = lists.flatten().to_numpy()
-        rows, smallest = _firsts(key, node)
-        ties = _edges(node, smallest)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([key[rows], ties[:, 0]])), pa.array(np.concatenate([node[rows], ties[:, 0]])),
-            pa.array(np.concatenate([np.zeros(len(rows), np.int64), ties[:, 1]]), mask=np.arange(len(rows) + len(ties)) < len(rows)),
-        ], ["key", "u", "v"])
+def _block_rows(size: int, percent: int, common: np.ndarray):
+    """One row for each join key of a batch of texts, and ties (with ``v``) between texts that share a key in the batch.
+
+    So a key that very many texts share leaves a task as few rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            keys = [block_keys(s, percent, common) if len(s) else s for s in shingle_sets(batch.column("text"), size)]
+            key = np.concatenate(keys).view(np.int64)
+            node = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys])
+            rows, smallest = _firsts(key, node)
+            ties = _edges(node, smallest)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([key[rows], ties[:, 0]])), pa.array(np.concatenate([node[rows], ties[:, 0]])),
+                pa.array(np.concatenate([np.zeros(len(rows), np.int64), ties[:, 1]]), mask=np.arange(len(rows) + len(ties)) < len(rows)),
+            ], ["key", "u", "v"])
+
+    return run
 
 
 def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,13 +225,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Rows that share an id are one document.  A row without id has no component.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketches = saved(rows.mapInArrow(
-        _sketches(size, percent, common_shingles(rows, size)), "doc_id bigint, mark binary, n_shingles bigint, keys array<bigint>"), "sketches")
-    # texts with the same set are one node from here on
-    nodes = saved(sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("mark", "n_shingles").agg(
-        F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys")), "nodes")
-    ties = nodes.select("node", "keys").mapInArrow(_combine, "key bigint, u bigint, v bigint").repartition(
-        "key").sortWithinPartitions("key", "u").mapInArrow(_tie, "u bigint, v bigint")
+    marks = saved(rows.mapInArrow(_marks(size), "doc_id bigint, mark binary, n_shingles bigint"), "shingle-marks")
+    # texts with the same set are one node: the smallest doc_id
+    nodes = saved(marks.filter("n_shingles > 0 and doc_id is not null").groupBy("mark", "n_shingles").agg(
+        F.min("doc_id").alias("node")), "nodes")
+    keyed = rows.filter("doc_id is not null").mapInArrow(
+        _block_rows(size, percent, common_shingles(rows, size)), "key bigint, u bigint, v bigint")
+    ties = keyed.repartition("key").sortWithinPartitions("key", "u").mapInArrow(_tie, "u bigint, v bigint").distinct()
+    copies = marks.join(nodes, ["mark", "n_shingles"]).filter("doc_id != node").groupBy("doc_id").agg(F.min("node").alias("node"))
+    for end in ("u", "v"):
+        ties = ties.join(copies.select(F.col("doc_id").alias(end), F.col("node").alias(f"{end}_node")), end, "left")
+    ties = ties.select(F.coalesce("u_node", "u").alias("u"), F.coalesce("v_node", "v").alias("v"))
     candidates = connected_components(ties).select("node", F.col("component").alias("candidates"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +252,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = links.groupBy("node").agg(F.min("component").alias("component"))
     linked = nodes.select("mark", "n_shingles", "node").join(links, "node", "left").select(
         "mark", "n_shingles", F.coalesce("component", "node").alias("component"))
-    placed = sketches.select("doc_id", "mark", "n_shingles").join(linked, ["mark", "n_shingles"], "left")
+    placed = marks.join(linked, ["mark", "n_shingles"], "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return placed.select("doc_id", "n_shingles", own.alias("component_id"))
 
