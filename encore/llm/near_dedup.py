@@ -12,7 +12,10 @@ empty or hold only widespread shingles, which would tie unrelated texts.
 
 Sharing a block only makes texts candidates.  Groups of connected candidates
 are then verified with exact set comparisons, starting from one text and
-following its links, so large groups of copies need few comparisons.
+following its links, so large groups of copies need few comparisons.  A group
+too large for one task is dealt over cells that all hold its best connected
+text.  Only texts that are not linked with that one are then compared with the
+whole group, again in cells, so each pair that matters meets in some task.
 """
 
 from __future__ import annotations
@@ -21,14 +24,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.batches import RangeHash, mix, sorted_groups, text_buffer, text_slices, words
 from encore.llm.tables import read_table, saved
 from encore.operators.graph import connected_components
 
-BAND = 1.25
+BAND = 1.6
+CELL_SHINGLES = 200_000
 SAMPLE_TEXTS = 20_000
 SAMPLE_REPEATS = 4
 COMMON_SHINGLES = 200_000
@@ -200,29 +204,77 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def _verify(percent: int):
+def _verify(size: int, percent: int):
+    """Links within each cell: every text with the smallest node it reaches there, and whether it stays apart from the hub."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in sorted_groups(batches, "candidates", 2000):
-            number, node = table.column("candidates").to_numpy(), table.column("node").to_numpy()
-            lists = table.column("shingles").combine_chunks()
-            offsets, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
-            sets = [flat[a:b] for a, b in zip(offsets, offsets[1:])]
-            smallest = np.empty_like(node)
-            cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+        for table in sorted_groups(batches, "cell", 200):
+            sets = [s for part in text_slices(table.to_batches(), "text") for s in shingle_sets(part.column("text"), size)]
+            cell, node = table.column("cell").to_numpy(), table.column("node").to_numpy()
+            hub = table.column("hub").to_numpy()
+            smallest, apart = np.empty_like(node), np.empty(len(node), bool)
+            cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(cell)]
             for a, b in zip(cuts, cuts[1:]):
-                smallest[a:b] = node[a:b][linked_groups(sets[a:b], percent)]
-            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(smallest)], ["node", "component"])
+                group = linked_groups(sets[a:b], percent)
+                smallest[a:b] = node[a:b][group]
+                apart[a:b] = ~np.isin(group, group[hub[a:b]])
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(smallest), pa.array(apart)], ["node", "component", "apart"])
 
     return run
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def _spread(part: str, parts: str) -> Column:
+    """The one of ``parts`` parts that a node falls in."""
+    return F.pmod(F.xxhash64("node", F.lit(part)), F.col(parts))
+
+
+def _all(parts: str) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1)
+
+
+def verified_links(rows: DataFrame, members: DataFrame, size: int, percent: int, cell: int = CELL_SHINGLES) -> DataFrame:
+    """Edges (u, v) that connect exactly the similar texts of each candidate group.
+
+    ``members``: candidates (the group), node, n_shingles, ties (how many
+    candidates it was found with).  A cell holds about ``cell`` shingles, or
+    twice that in the second step.
+    """
+    groups = saved(members.groupBy("candidates").agg(
+        F.ceil(F.sum("n_shingles") / cell).alias("columns"), F.max_by("node", F.struct("ties", "node")).alias("best")), "groups")
+    placed = members.join(groups, "candidates").withColumn("hub", F.col("node") == F.col("best"))
+
+    def verify(cells: DataFrame, name: str) -> DataFrame:
+        texts = cells.join(rows, F.col("doc_id") == F.col("node")).select("cell", "node", "hub", "text")
+        return saved(texts.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(
+            _verify(size, percent), "node bigint, component bigint, apart boolean"), name)
+
+    column = F.explode(F.when(F.col("hub"), _all("columns")).otherwise(F.array(_spread("column", "columns"))))
+    first = verify(placed.select("candidates", "node", "hub", column.alias("column")).select(
+        F.xxhash64("candidates", "column").alias("cell"), "node", "hub"), "links")
+
+    split = placed.filter("columns > 1")
+    apart = first.filter("apart").select("node").distinct().withColumn("apart", F.lit(True))
+    split = saved(split.join(apart, "node", "left").select(
+        "candidates", "node", "hub", "n_shingles", "columns", F.coalesce("apart", F.lit(False)).alias("apart")), "split-groups")
+    blocks = saved(split.filter("apart").groupBy("candidates").agg(
+        F.ceil(F.sum("n_shingles") / cell).alias("blocks")), "split-blocks")
+    split = split.join(blocks, "candidates")
+    down = split.select("candidates", "node", "hub", _spread("column", "columns").alias("column"), F.explode(_all("blocks")).alias("block"))
+    across = split.filter("apart").select(
+        "candidates", "node", "hub", F.explode(_all("columns")).alias("column"), _spread("block", "blocks").alias("block"))
+    second = verify(down.unionByName(across).select(
+        F.xxhash64("candidates", "column", "block").alias("cell"), "node", "hub").distinct(), "links-across")
+    return first.unionByName(second).select(F.col("node").alias("u"), F.col("component").alias("v"))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, cell: int = CELL_SHINGLES) -> DataFrame:
     """Groups of texts linked by Jaccard similarity of at least ``percent`` % of their ``size``-word shingles.
 
     Returns doc_id, n_shingles and component_id for each row of ``docs``
     (doc_id, text): the smallest doc_id reachable by links.  A text without
     words, or null, has no shingles and no links: its component is itself.
     Rows that share an id are one document.  A row without id has no component.
+    Groups with more than ``cell`` shingles are verified in several tasks.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     marks = saved(rows.mapInArrow(_marks(size), "doc_id bigint, mark binary, n_shingles bigint"), "shingle-marks")
@@ -236,20 +288,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     for end in ("u", "v"):
         ties = ties.join(copies.select(F.col("doc_id").alias(end), F.col("node").alias(f"{end}_node")), end, "left")
     ties = ties.select(F.coalesce("u_node", "u").alias("u"), F.coalesce("v_node", "v").alias("v"))
-    candidates = connected_components(ties).select("node", F.col("component").alias("candidates"))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            found = [s.view(np.int64) for s in shingle_sets(batch.column("text"), size)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("candidates"), batch.column("node"), pa.array(found, pa.list_(pa.int64()))],
-                ["candidates", "node", "shingles"])
-
-    texts = candidates.join(rows, F.col("doc_id") == F.col("node")).select("candidates", "node", "text")
-    links = saved(texts.mapInArrow(sets, "candidates bigint, node bigint, shingles array<bigint>").repartition(
-        "candidates").sortWithinPartitions("candidates", "node").mapInArrow(
-        _verify(percent), "node bigint, component bigint"), "links")
-    links = links.groupBy("node").agg(F.min("component").alias("component"))
+    ties = saved(ties.filter("u != v"), "ties")
+    found = ties.groupBy(F.col("v").alias("node")).agg(F.count(F.lit(1)).alias("ties"))
+    members = saved(connected_components(ties).select("node", F.col("component").alias("candidates")).join(
+        nodes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node").join(found, "node", "left").select(
+        "candidates", "node", "n_shingles", F.coalesce("ties", F.lit(0)).alias("ties")), "candidates")
+    links = connected_components(verified_links(rows, members, size, percent, cell))
     linked = nodes.select("mark", "n_shingles", "node").join(links, "node", "left").select(
         "mark", "n_shingles", F.coalesce("component", "node").alias("component"))
     placed = marks.join(linked, ["mark", "n_shingles"], "left")

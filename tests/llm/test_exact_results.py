@@ -58,8 +58,8 @@ def test_cuckoo_index_grows_and_forgets():
     assert [index.find(k) is not None for k in keys] == [i % 2 == 1 for i in range(3000)]
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_near_duplicates(docs, size, percent):
+@pytest.mark.parametrize("size, percent, cell", [(3, 90, near_dedup.CELL_SHINGLES), (5, 80, 300)])
+def test_near_duplicates(docs, size, percent, cell):
     lower = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
     rows = [(i, WORD.findall(t.translate(lower))) for i, t, _ in texts(docs) if i is not None]
     sets = [{tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set() for _, w in rows]
@@ -81,7 +81,7 @@ def test_near_duplicates(docs, size, percent):
     for i, (doc, _) in enumerate(rows):
         smallest[root(i)] = min(smallest.get(root(i), doc), doc)
     want = Counter((doc, len(sets[i]), smallest[root(i)]) for i, (doc, _) in enumerate(rows))
-    found = near_dedup.near_duplicates(docs, size, percent).filter("doc_id is not null").collect()
+    found = near_dedup.near_duplicates(docs, size, percent, cell).filter("doc_id is not null").collect()
     assert Counter(map(tuple, found)) == want
 
 
