@@ -117,40 +117,11 @@ def empty_history(spark) -> DataFrame:
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
-def merge_history(history: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """Merge one later day into a slowly-changing (type 2) history of name and popularity.
-
-    An id's open version is closed on the day its values change and a new
-    version opens; unchanged values and re-merged days change nothing.
-    """
-    day = day_rows.select("id", F.col("name").alias("n_name"), F.col("popularity").alias("n_pop"),
-                          F.col("date_save").alias("d"))
-    current = history.filter(F.col("is_current"))
-    closed = history.filter(~F.col("is_current"))
-    j = current.join(day, "id", "full")
-    same = F.col("name").eqNullSafe(F.col("n_name")) & F.col("popularity").eqNullSafe(F.col("n_pop"))
-    has_cur = F.col("valid_from").isNotNull()
-    has_day = F.col("d").isNotNull()
-    # keep the open version (no report, same values, or the report is not later than it)
-    keep = has_cur & (~has_day | same | (F.col("d") <= F.col("valid_from")))
-    kept = j.filter(keep).select("id", "name", "popularity", "valid_from", "valid_to", "is_current")
-    change = has_cur & has_day & ~same & (F.col("d") > F.col("valid_from"))
-    closing = j.filter(change).select(
-        "id", "name", "popularity", "valid_from", F.col("d").alias("valid_to"), F.lit(False).alias("is_current")
-    )
-    opening = j.filter(change | ~has_cur).select(
-        "id", F.col("n_name").alias("name"), F.col("n_pop").alias("popularity"), F.col("d").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
-    )
-    return closed.unionByName(kept).unionByName(closing).unionByName(opening)
-
-
-def artist_history_batch(payloads: DataFrame) -> DataFrame:
-    """The same history built in one pass with windows (used to check the day-by-day merge)."""
-    d = artist_daily(payloads).select("id", "date_save", "name", "popularity")
+def _history_versions(daily: DataFrame) -> DataFrame:
+    """Type-2 versions of the (id, date_save, name, popularity) rows: one starts whenever the values change."""
     w = Window.partitionBy("id").orderBy("date_save")
-    prev_same = F.lag("name").over(w).eqNullSafe(F.col("name")) & F.lag("popularity").over(w).eqNullSafe(F.col("popularity"))
-    starts = d.withColumn("first", F.lag("date_save").over(w).isNull()).withColumn("same", prev_same).filter(
+    same = F.lag("name").over(w).eqNullSafe(F.col("name")) & F.lag("popularity").over(w).eqNullSafe(F.col("popularity"))
+    starts = daily.withColumn("first", F.lag("date_save").over(w).isNull()).withColumn("same", same).filter(
         F.col("first") | ~F.col("same")
     )
     return starts.withColumn("valid_to", F.lead("date_save").over(w)).select(
@@ -159,6 +130,25 @@ def artist_history_batch(payloads: DataFrame) -> DataFrame:
     )
 
 
+def merge_history(history: DataFrame, daily: DataFrame) -> DataFrame:
+    """Merge one or more later days into a slowly-changing (type 2) history of name and popularity.
+
+    An id's open version is closed on the day its values change and a new
+    version opens; unchanged values and re-merged days change nothing.
+    """
+    current = history.filter("is_current").select("id", F.col("valid_from").alias("date_save"), "name", "popularity",
+                                                  F.col("valid_from").alias("open_from"))
+    days = daily.select("id", "date_save", "name", "popularity", F.lit(None).cast("date").alias("open_from"))
+    rows = current.unionByName(days).withColumn("since", F.max("open_from").over(Window.partitionBy("id")))
+    later = rows.filter("since is null or open_from is not null or date_save > since")
+    return history.filter("not is_current").unionByName(_history_versions(later))
+
+
+def artist_history_batch(payloads: DataFrame) -> DataFrame:
+    """The same history built in one pass over all days."""
+    return _history_versions(artist_daily(payloads).select("id", "date_save", "name", "popularity"))
+
+
 # ---------------------------------------------------------------- tracks and albums
 
 def track_dimension(payloads: DataFrame) -> DataFrame:

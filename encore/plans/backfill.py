@@ -1,9 +1,9 @@
 """Backfill: registry refresh, then the music, video and post snapshots for every landed day.
 
-Restartable: each collector's day partition is committed by Spark's dynamic
-partition overwrite (a stopped job leaves the partition as it was) and then
-gets its own completion marker.  A restart skips marked days and rebuilds the
-others; registry versions are rebuilt into the run's own folder.
+Restartable: each collector's day is written by its own job, through Spark's
+dynamic partition overwrite (a stopped job leaves the partition as it was),
+and marked complete before the next one starts.  A restart skips marked days
+and rebuilds the others; registry versions are rebuilt into the run's own folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import identity, music, social, video
-from encore.plans.common import all_days
+from encore.plans.common import all_days, as_list
 from encore.plans.identity import refresh_step
 from encore.session import run_folder
 from encore.sources import landed
@@ -58,23 +58,26 @@ def registry_versions(spark: SparkSession, roster: DataFrame, registry: DataFram
     return versions
 
 
-def backfill_daily_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run every landed day in order; returns (collector, date_save, rows) for every collector-day."""
+def backfill_daily_snapshots(spark: SparkSession, root: str, out: str | None = None, days=None) -> DataFrame:
+    """Run every landed day (or ``days``) in order; returns (collector, date_save, rows) for every collector-day."""
     out = (out or run_folder(spark, "backfill")).rstrip("/")
     p = landed.payloads(spark, root)
     v = landed.visits(spark, root)
     roster = landed.roster(spark, root)
-    days = all_days(p)
-    todo = {c: [d for d in days if day_state(spark, f"{out}/{c}", d) != "complete"] for c in COLLECTORS}
-    if todo["music"]:
+    channels = landed.channel_map(spark, root)
+    days = as_list(days) or all_days(p)
+    todo = [(d, c) for d in days for c in COLLECTORS if day_state(spark, f"{out}/{c}", d) != "complete"]
+    if any(c == "music" for _, c in todo):
         regs = registry_versions(spark, roster, landed.registry(spark, root), p, days,
                                  f"{out}/registry/{uuid.uuid4().hex[:12]}")
-        commit_days(music.music_snapshot(regs, p, todo["music"]), f"{out}/music", todo["music"])
-    if todo["video"]:
-        snap = video.video_snapshot(landed.channel_map(spark, root), p, v, todo["video"])
-        commit_days(snap, f"{out}/video", todo["video"])
-    if todo["post"]:
-        commit_days(social.post_snapshot(roster, v, todo["post"]), f"{out}/post", todo["post"])
+    for day, collector in todo:
+        if collector == "music":
+            rows = music.music_snapshot(regs.filter(F.col("date_save") == F.lit(day)), p, [day])
+        elif collector == "video":
+            rows = video.video_snapshot(channels, p, v, [day])
+        else:
+            rows = social.post_snapshot(roster, v, [day])
+        commit_days(rows, f"{out}/{collector}", [day])
     counts = None
     for c in COLLECTORS:
         saved = (

@@ -6,15 +6,17 @@ restricts the scan (partition pruning on ``date_save``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import batching, graph, music, music_reports
 from encore.operators.payloads import classify_responses
-from encore.plans.common import all_days, latest_day
+from encore.plans.common import all_days, as_list, latest_day
 from encore.session import run_folder
 from encore.sources import landed
-from encore.sources.sinks import write_daily_partitions
+from encore.sources.sinks import kept_versions, write_daily_partitions
 
 MUSIC_ENDPOINTS = ["search", "artists", "top_tracks", "artist_albums", "albums", "tracks"]
 
@@ -83,40 +85,42 @@ def artist_popularity_rank(spark: SparkSession, root: str) -> DataFrame:
     return music_reports.artist_popularity_rank(landed.payloads(spark, root))
 
 
-def artist_current_state(spark: SparkSession, root: str, days=None, out: str | None = None) -> DataFrame:
-    """Merge each day's artist metrics, in day order, into a kept current-state table keyed by id.
+def _merge_new_days(spark: SparkSession, root: str, days, out: str, empty: DataFrame, merge, in_order: bool) -> DataFrame:
+    """Merge the days that the table kept under ``out`` does not hold yet, and return the table.
 
-    Each merged version is written to its own folder, which also cuts the lineage.
+    Each run that has new days writes one version: its rows, then the list of
+    merged days, whose success marker completes it.  A stopped run leaves an
+    incomplete version, which later runs ignore.
     """
-    p = landed.payloads(spark, root)
-    out = out or run_folder(spark, "artist_state")
-    daily = music.artist_daily(p, days)
-    daily_path = f"{out}/daily"
-    daily.write.partitionBy("date_save").parquet(daily_path)
-    daily = spark.read.parquet(daily_path)
-    state = music_reports.empty_artist_state(spark)
-    for i, day in enumerate(days if days is not None else all_days(daily)):
-        state = music_reports.merge_artist_state(state, daily.filter(F.col("date_save") == F.lit(day)))
-        path = f"{out}/state/v{i:05d}"
-        state.write.parquet(path)
-        state = spark.read.parquet(path)
+    payloads = landed.payloads(spark, root)
+    versions = kept_versions(spark, out, "days")
+    kept = spark.read.schema(empty.schema).parquet(f"{versions[-1]}/rows") if versions else empty
+    merged = {r[0] for r in spark.read.parquet(f"{versions[-1]}/days").collect()} if versions else set()
+    new = sorted(set(as_list(days) or all_days(payloads)) - merged)
+    if not new:
+        return kept
+    if in_order and merged and new[0] < max(merged):
+        raise ValueError(f"{new[0]} is before {max(merged)}, the last day merged into {out}")
+    version = f"{out.rstrip('/')}/v={len(versions):06d}-{uuid.uuid4().hex[:8]}"
+    merge(kept, music.artist_daily(payloads, new)).write.parquet(f"{version}/rows")
+    spark.createDataFrame([(d,) for d in sorted(merged | set(new))], "day date").coalesce(1).write.parquet(f"{version}/days")
+    return spark.read.schema(empty.schema).parquet(f"{version}/rows")
+
+
+def artist_current_state(spark: SparkSession, root: str, days=None, out: str | None = None) -> DataFrame:
+    """Merge each new day's artist metrics into the current-state table kept under ``out``, keyed by id."""
+    state = _merge_new_days(spark, root, days, out or run_folder(spark, "artist_state"),
+                            music_reports.empty_artist_state(spark), music_reports.merge_artist_state, in_order=False)
     return music_reports.artist_state_view(state)
 
 
 def artist_history_scd2(spark: SparkSession, root: str, days=None, out: str | None = None) -> DataFrame:
-    """Merge each day, in order, into a kept type-2 history of artist name and popularity."""
-    p = landed.payloads(spark, root)
-    out = out or run_folder(spark, "artist_history")
-    daily_path = f"{out}/daily"
-    music.artist_daily(p, days).write.partitionBy("date_save").parquet(daily_path)
-    daily = spark.read.parquet(daily_path)
-    history = music_reports.empty_history(spark)
-    for i, day in enumerate(days if days is not None else all_days(daily)):
-        history = music_reports.merge_history(history, daily.filter(F.col("date_save") == F.lit(day)))
-        path = f"{out}/history/v{i:05d}"
-        history.write.parquet(path)
-        history = spark.read.parquet(path)
-    return history
+    """Merge each new day into the type-2 history of artist name and popularity kept under ``out``.
+
+    Days are merged in order: one before the last merged day is an error.
+    """
+    return _merge_new_days(spark, root, days, out or run_folder(spark, "artist_history"),
+                           music_reports.empty_history(spark), music_reports.merge_history, in_order=True)
 
 
 def track_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -172,5 +176,6 @@ def approx_distinct_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def related_artists(spark: SparkSession, root: str) -> DataFrame:
-    """Related artists of each tracked artist, flattened."""
-    return music_reports.related_artists(landed.payloads(spark, root), landed.registry(spark, root))
+    """Related artists of each tracked artist, flattened, from the table that their own fetch job lands."""
+    responses = landed.table(spark, root, "related_payloads").select(*landed.PAYLOAD_COLUMNS)
+    return music_reports.related_artists(responses, landed.registry(spark, root))

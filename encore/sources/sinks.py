@@ -43,6 +43,18 @@ def mark_day(spark: SparkSession, root: str, day, column: str = "date_save") ->
     _touch(spark, f"{folder}/{SUCCESS}")
 
 
+def kept_versions(spark: SparkSession, root: str, part: str = "") -> list[str]:
+    """Complete version folders ``v=<number>-<tag>`` of a kept table, oldest first.
+
+    A version is complete when its ``part`` folder has Spark's success marker.
+    """
+    path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    found = [st.getPath().toString() for st in fs.listStatus(path) if st.getPath().getName().startswith("v=")]
+    return sorted(v for v in found if path_exists(spark, "/".join(filter(None, [v, part, SUCCESS]))))
+
+
 class IncompletePartition(RuntimeError):
     """A day folder exists without its success marker: an earlier run stopped while writing it."""
 

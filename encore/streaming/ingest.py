@@ -10,9 +10,14 @@ the at-least-once batch replay into exactly-once results.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.operators.music import artist_elements
 from encore.session import run_folder
@@ -23,75 +28,116 @@ PAYLOAD_KEY = ["date_save", "endpoint", "request_key", "page", "status"]
 VISIT_KEY = ["date_save", "kind", "artist", "pos"]
 
 
-def stream_table(spark: SparkSession, root: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files or folders named ``<name>*.parquet`` under ``root``, read as a stream with a declared
     schema as they land (``<name>.parquet`` itself, then e.g. ``<name>-0001.parquet``)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{root.rstrip('/')}/{name}*.parquet")
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
+
+
+def stream_files(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The paths of the files that :func:`stream_table` would read; their content is not opened."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(f"{root.rstrip('/')}/{name}*.parquet").select("path")
 
 
-def _violations(df: DataFrame, required) -> "F.Column":
-    bad = F.lit(False)
-    for c in required:
-        bad = bad | F.col(c).isNull()
-    return bad
+def _fits(found: T.StructType, declared: T.StructType) -> bool:
+    """Whether the declared columns that a file has are of the declared type."""
+    kinds = {f.name: f.dataType for f in found.fields}
+    return all(kinds.get(f.name, f.dataType).typeName().removesuffix("_ntz") == f.dataType.typeName() for f in declared.fields)
 
 
-def dedup_append(batch: DataFrame, table: str, key: list, partition_by: list) -> None:
-    """Append the batch's rows whose key is not in ``table`` yet (copies in the batch once).
+def split_files(spark: SparkSession, files: list[str], declared: T.StructType) -> tuple[list[str], dict[str, str]]:
+    """The files that the declared schema can read, and the reason for each of the others.
 
-    Only the partitions the batch touches are read (partition pruning on
-    ``partition_by``), so the check does not scan the whole table.
+    One distributed pass merges the schemas of all files; only when they
+    disagree is each file looked at alone.
     """
-    spark = batch.sparkSession
-    rows = batch.dropDuplicates(key)
+    try:
+        if _fits(spark.read.option("mergeSchema", True).parquet(*files).schema, declared):
+            return files, {}
+    except (PySparkException, Py4JJavaError):
+        pass
+    rejected = {}
+    for file in files:
+        try:
+            if not _fits(spark.read.parquet(file).schema, declared):
+                rejected[file] = "column type"
+        except (PySparkException, Py4JJavaError) as e:
+            if "CANNOT_READ_FILE_FOOTER" not in str(e):
+                raise
+            rejected[file] = "not a parquet file"
+    return [f for f in files if f not in rejected], rejected
+
+
+def dedup_append(rows: DataFrame, table: str, key: list, partition_by: list, schema: T.StructType) -> None:
+    """Append the rows whose key is not in ``table`` yet (copies among them once).
+
+    The partition values of the batch become literal filters, so only the
+    partitions that it touches are read, whatever the size of the table.
+    """
+    spark = rows.sparkSession
+    rows = rows.dropDuplicates(key)
     if path_exists(spark, table):
-        touched = rows.select(*partition_by).distinct()
-        existing = spark.read.parquet(table).join(F.broadcast(touched), partition_by, "left_semi").select(*key)
-        rows = rows.join(existing, key, "left_anti")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(table)
+        existing = spark.read.schema(schema).parquet(table)
+        touched = rows.select(*partition_by).distinct().collect()
+        for i, column in enumerate(partition_by):
+            existing = existing.filter(F.col(column).isin(sorted({r[i] for r in touched})))
+        rows = rows.join(existing.select(*key), key, "left_anti")
+    rows.hint("rebalance", *map(F.col, partition_by)).write.mode("append").partitionBy(*partition_by).parquet(table)
 
 
-def run_ingest(source: DataFrame, out: str, key: list, partition_by: list, required: list,
-               checkpoint: str | None = None) -> None:
-    """Land a stream into ``out`` de-duplicated on ``key``; schema violations go to ``out``_quarantine."""
-    quarantine = out.rstrip("/") + "_quarantine"
+def run_ingest(files: DataFrame, out: str, key: list, partition_by: list, schema: T.StructType,
+               checkpoint: str | None = None) -> DataFrame:
+    """Land a stream of files into ``out`` de-duplicated on ``key`` and return the landed table.
+
+    Rows with a null, and files whose columns have another type, go to
+    ``out``_quarantine as (file, reason, row as JSON): one folder for each
+    batch, which a replay of the batch replaces.
+    """
+    out = out.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bad = _violations(batch, required)
-        flagged = batch.withColumn("_bad", bad).persist()
-        good = flagged.filter(~F.col("_bad")).drop("_bad")
-        dedup_append(good, out, key, partition_by)
-        rejected = flagged.filter(F.col("_bad")).drop("_bad").withColumn("batch_id", F.lit(batch_id))
-        rejected.write.mode("append").parquet(quarantine)
-        flagged.unpersist()
-
-    q = (
-        source.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint or out.rstrip("/") + "_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+        spark = batch.sparkSession
+        good, other = split_files(spark, [r["path"] for r in batch.collect()], schema)
+        as_json = F.to_json(F.struct("*")).alias("row")
+        rejected = spark.createDataFrame(
+            [(f, why, None) for f, why in other.items() if why != "column type"], "file string, reason string, row string")
+        for file, why in other.items():
+            if why == "column type":
+                rejected = rejected.unionByName(spark.read.parquet(file).select(F.lit(file).alias("file"), F.lit(why).alias("reason"), as_json))
+        if good:
+            rows = spark.read.schema(schema).parquet(*good)
+            broken = reduce(or_, (F.col(c).isNull() for c in schema.names))
+            dedup_append(rows.filter(~broken), out, key, partition_by, schema)
+            rejected = rejected.unionByName(rows.filter(broken).select(
+                F.col("_metadata.file_path").alias("file"), F.lit("null").alias("reason"), as_json))
+        rejected.write.mode("overwrite").parquet(f"{out}_quarantine/batch_id={batch_id}")
+
+    (
+        files.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint or f"{out}_checkpoint")
+        .trigger(availableNow=True).start().awaitTermination()
     )
-    q.awaitTermination()
+    spark = files.sparkSession
+    landed = spark.read.schema(schema).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], schema)
+    return landed.select(*schema.names)
 
 
 def ingest_payloads_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land API responses into a de-duplicated raw table partitioned by day and endpoint."""
     out = out or run_folder(spark, "raw_payloads")
-    src = stream_table(spark, root, "payloads", PAYLOADS_SCHEMA)
-    run_ingest(src, out, PAYLOAD_KEY, ["date_save", "endpoint"], [f.name for f in PAYLOADS_SCHEMA.fields])
-    return spark.read.parquet(out).select(*[f.name for f in PAYLOADS_SCHEMA.fields])
+    return run_ingest(stream_files(spark, root, "payloads"), out, PAYLOAD_KEY, ["date_save", "endpoint"], PAYLOADS_SCHEMA)
 
 
 def ingest_visits_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land crawled pages into a de-duplicated raw table partitioned by day and kind."""
     out = out or run_folder(spark, "raw_visits")
-    src = stream_table(spark, root, "visits", VISITS_SCHEMA)
-    run_ingest(src, out, VISIT_KEY, ["date_save", "kind"], [f.name for f in VISITS_SCHEMA.fields])
-    return spark.read.parquet(out).select(*[f.name for f in VISITS_SCHEMA.fields])
+    return run_ingest(stream_files(spark, root, "visits"), out, VISIT_KEY, ["date_save", "kind"], VISITS_SCHEMA)
 
 
 STATE_COLUMNS = ["id", "name", "followers", "popularity", "date_save", "fetched_at"]

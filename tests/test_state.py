@@ -1,14 +1,15 @@
 """Kept-state laws: merges are idempotent and order-free, the day-by-day history equals the one-pass build,
 the replay equals refreshes run one after another, and a restarted backfill gives the same counts."""
 
-import datetime as dt
-import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from encore.operators import music, music_reports
-from encore.plans import backfill, identity as identity_jobs
+from encore.plans import backfill, identity as identity_jobs, music as music_jobs
+from encore.plans.common import all_days
 from encore.sources import landed
 
 
@@ -61,14 +62,35 @@ def test_registry_replay_equals_successive_refreshes(spark, tmp_root):
     assert all(r["added"] is None or r["added"] in days for r in replay.collect())
 
 
-def test_backfill_restart_skips_marked_days(spark, tmp_root):
-    root = str(data_dir() / "sf0.001")
-    out = f"{tmp_root}/bf"
-    first = rows(backfill.backfill_daily_snapshots(spark, root, out))
-    days = sorted({r[1] for r in first})
-    # simulate a stop after the marker of the last video day was lost
-    os.remove(f"{out}/video/date_save={days[-1]}/_SUCCESS")
-    second = rows(backfill.backfill_daily_snapshots(spark, root, out))
-    assert first == second
-    assert os.path.exists(f"{out}/video/date_save={days[-1]}/_SUCCESS")
-    assert {r[0] for r in first} == {"music", "video", "post"} and len(first) == 3 * len(days)
+def test_backfill_keeps_the_days_before_a_failure(spark, tmp_root, monkeypatch):
+    root, out = str(data_dir() / "sf0.001"), f"{tmp_root}/bf"
+    days = all_days(landed.payloads(spark, root))[:3]
+    commit = backfill.commit_days
+
+    def failing(df, path, todo):
+        if todo == [days[1]] and path.endswith("video"):
+            raise RuntimeError("stopped")
+        commit(df, path, todo)
+
+    monkeypatch.setattr(backfill, "commit_days", failing)
+    with pytest.raises(RuntimeError):
+        backfill.backfill_daily_snapshots(spark, root, out, days)
+    monkeypatch.undo()
+    written = {f: f.stat().st_mtime_ns for f in Path(out).glob("*/date_save=*/*")}
+    assert {f.parent.name for f in written} == {f"date_save={d}" for d in days[:2]}
+    found = rows(backfill.backfill_daily_snapshots(spark, root, out, days))
+    assert all(f.stat().st_mtime_ns == t for f, t in written.items())
+    assert [r[:2] for r in found] == sorted((c, d) for c in backfill.COLLECTORS for d in days)
+    assert found == rows(backfill.backfill_daily_snapshots(spark, root, f"{tmp_root}/once", days))
+
+
+@pytest.mark.parametrize("job", [music_jobs.artist_current_state, music_jobs.artist_history_scd2])
+def test_kept_tables_go_on_from_the_last_run(spark, tmp_root, job):
+    root, out = str(data_dir() / "odd"), f"{tmp_root}/kept"
+    days = all_days(landed.payloads(spark, root))[:4]
+    job(spark, root, days[:2], out)
+    job(spark, root, days[2:], out)
+    files = sorted(Path(out).rglob("*.parquet"))
+    again = rows(job(spark, root, days[3], out))
+    assert again == rows(job(spark, root, days, f"{tmp_root}/once"))
+    assert sorted(Path(out).rglob("*.parquet")) == files
