@@ -111,12 +111,15 @@ def resolve_channels(spark: SparkSession, root: str, day=None, out: str | None =
     return result
 
 
-def merge_channel_map(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
-    """Upsert ``day``'s resolved channels into the kept channel map and write it to a new path."""
+def merge_channel_map(spark: SparkSession, root: str, day=None, out: str | None = None, kept: str | None = None) -> DataFrame:
+    """Upsert ``day``'s resolved channels into the kept channel map and write it to a new path.
+
+    ``kept`` is the CSV that an earlier merge wrote; without it the landed map is the start.
+    """
     v = landed.visits(spark, root)
     day = day or _search_day(v)
     new = identity.resolve_channels(landed.roster(spark, root), v, day)
-    merged = identity.merge_channel_map(landed.channel_map(spark, root), new)
+    merged = identity.merge_channel_map(landed.read_channel_map(spark, kept) if kept else landed.channel_map(spark, root), new)
     write_lookup_csv(merged, out or run_folder(spark, "channel_map_merged") + f"/{day}", null_text="Null")
     return merged
 

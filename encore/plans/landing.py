@@ -43,16 +43,16 @@ def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return pl.late_rows_report(landed.payloads(spark, root))
 
 
-def infer_payload_schema(spark: SparkSession, root: str, endpoint: str = "artists", out: str | None = None) -> DataFrame:
-    """Read one endpoint's usable bodies as JSON lines with a schema inferred from the data.
+def infer_payload_schema(spark: SparkSession, root: str, endpoint: str | None = None, out: str | None = None) -> DataFrame:
+    """Read the usable bodies of every endpoint (or one) as JSON lines with a schema inferred from the data.
 
     The bodies are written as JSON lines and read back without a declared
     schema; nothing landed gives an empty table.
     """
     bodies = landed.payloads(spark, root).filter(
-        (F.col("endpoint") == endpoint) & (F.col("status") == 200) & parsed("body").isNotNull()
+        (F.lit(endpoint is None) | (F.col("endpoint") == F.lit(endpoint))) & (F.col("status") == 200) & parsed("body").isNotNull()
     ).dropDuplicates(pl.ROW_KEY).select(F.to_json(parsed("body")).alias("body"))
-    out = out or run_folder(spark, f"bodies_{endpoint}")
+    out = out or run_folder(spark, "bodies")
     bodies.write.mode("overwrite").text(out)
     return read_json(spark, out)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from builders import DAY, payload, payloads, registry
 from conftest import data_dir
 from encore.operators import music_reports, video_reports
-from encore.plans import landing
+from encore.plans import landing, social as social_jobs
 
 
 def stats(video, day, views):
@@ -52,3 +52,12 @@ def test_distinct_track_estimate_within_five_percent(spark):
     exact_a = a.filter(F.col("x").isNotNull()).distinct().count()
     assert abs(est["tracks"] - exact_t) <= 0.05 * exact_t
     assert abs(est["albums"] - exact_a) <= 0.05 * exact_a
+
+
+def test_top_hashtags_are_the_largest_sums_of_the_daily_counts(spark, sf001):
+    total = {}
+    for r in social_jobs.hashtag_counts(spark, sf001).collect():
+        total[r[1]] = total.get(r[1], 0) + r[2]
+    top = social_jobs.approx_top_hashtags(spark, sf001).collect()
+    assert sorted((r[1] for r in top), reverse=True) == sorted(total.values(), reverse=True)[: len(top)]
+    assert top and all(total[r[0]] == r[1] for r in top)

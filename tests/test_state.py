@@ -94,3 +94,10 @@ def test_kept_tables_go_on_from_the_last_run(spark, tmp_root, job):
     again = rows(job(spark, root, days[3], out))
     assert again == rows(job(spark, root, days, f"{tmp_root}/once"))
     assert sorted(Path(out).rglob("*.parquet")) == files
+
+
+def test_channel_map_merges_follow_each_other(spark, tmp_root):
+    root = str(data_dir() / "sf0.001")
+    first = rows(identity_jobs.merge_channel_map(spark, root, out=f"{tmp_root}/a").fillna("Null"))
+    second = identity_jobs.merge_channel_map(spark, root, out=f"{tmp_root}/b", kept=f"{tmp_root}/a")
+    assert rows(second.fillna("Null")) == first
