@@ -7,12 +7,14 @@ returns, used by the test suite.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL file ``<name>.sql`` shipped beside the operators."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The reference SQL file ``<name>.sql`` shipped beside the operators; ``$other$`` in it stands for another one."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$(\w+)\$", lambda m: f"({reference_sql(m[1])}\n)", text)
 
 
 def reference_sql_names() -> list[str]:

@@ -121,7 +121,7 @@ def search_hit_audit(payloads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- channels
 
-def classify_channel_urls(visits: DataFrame) -> DataFrame:
+def classify_channel_urls(visits: DataFrame, keys: tuple = ("artist",)) -> DataFrame:
     """Channel rows from search-result URLs: ``/user/X`` gives a user-name row,
     ``/channel/X`` a channel row; both give two rows, neither none."""
     user = after_marker("url", "/user/")
@@ -131,17 +131,22 @@ def classify_channel_urls(visits: DataFrame) -> DataFrame:
         F.struct(chan.alias("channel"), F.lit(None).cast("string").alias("username")),
     )
     return (
-        visits.select("artist", F.inline(pairs))
+        visits.select(*keys, F.inline(pairs))
         .filter(F.col("channel").isNotNull() | F.col("username").isNotNull())
     )
 
 
+def daily_channels(roster: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per day and roster artist, the channel ids in the artist's first channel-search result."""
+    v = visits.filter(F.col("kind") == "channel_search")
+    v = v.join(roster_artists(roster).withColumnRenamed("artist", "a"), F.col("artist") == F.col("a"), "left_semi")
+    first = v.groupBy("date_save", "artist").agg(F.min_by("url", "pos").alias("url"))
+    return classify_channel_urls(first, ("date_save", "artist")).distinct()
+
+
 def resolve_channels(roster: DataFrame, visits: DataFrame, day) -> DataFrame:
     """The channel map of ``day``: for each roster artist, the ids in its first channel-search result."""
-    v = visits.filter((F.col("kind") == "channel_search") & (F.col("date_save") == F.lit(day)))
-    v = v.join(roster_artists(roster).withColumnRenamed("artist", "a"), F.col("artist") == F.col("a"), "left_semi")
-    first = v.groupBy("artist").agg(F.min_by("url", "pos").alias("url"))
-    return classify_channel_urls(first).select("artist", "channel", "username").distinct()
+    return daily_channels(roster, visits.filter(F.col("date_save") == F.lit(day))).select("artist", "channel", "username")
 
 
 def clean_channel_map(channel_map: DataFrame) -> DataFrame:

@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.music import album_listing, album_objects, artist_daily, artist_follower_trend, track_objects
+from encore.functions.text import legacy_date
+from encore.operators.music import (
+    album_listing, album_objects, artist_daily, artist_elements, artist_follower_trend, track_objects,
+)
 from encore.operators.payloads import entities, responses
 
 TREND_ORIGIN = dt.date(2026, 5, 4)
@@ -264,3 +267,61 @@ def related_artists(payloads: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("e.id").alias("related_id"), F.col("e.name").alias("related_name"),
         F.col("e.followers.total").alias("followers"), F.col("e.popularity").alias("popularity"),
     )
+
+
+def artist_weekly_history(payloads: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Followers and popularity of each artist at the end of each week, over old snapshots and responses.
+
+    A day found in both takes the responses' values.  Weeks start on Monday;
+    a week without values gets no row, and ``gap_weeks`` tells how far back
+    the compared week lies.
+    """
+    old = legacy.select(
+        F.col("artist_id"), legacy_date("date").alias("day"), "followers", F.col("artist_popularity").alias("popularity")
+    ).filter(F.col("day").isNotNull()).groupBy("artist_id", "day").agg(
+        F.max("followers").alias("followers"), F.max("popularity").alias("popularity")
+    )
+    new = artist_daily(payloads).select(F.col("id").alias("artist_id"), F.col("date_save").alias("day"), "followers", "popularity")
+    daily = old.withColumn("source", F.lit(0)).unionByName(new.withColumn("source", F.lit(1))).filter(
+        F.col("artist_id").isNotNull()
+    )
+    last = F.max_by(F.struct("followers", "popularity"), F.struct("day", "source"))
+    weeks = daily.groupBy("artist_id", F.to_date(F.date_trunc("week", "day")).alias("week")).agg(
+        F.count_distinct("day").alias("days"), last.alias("v")
+    ).select("artist_id", "week", "days", "v.followers", "v.popularity")
+    w = Window.partitionBy("artist_id").orderBy("week")
+    return weeks.select(
+        "*", (F.col("followers") - F.lag("followers").over(w)).alias("followers_change"),
+        (F.datediff("week", F.lag("week").over(w)) / 7).cast("int").alias("gap_weeks"),
+    )
+
+
+def snapshot_dropouts(registry: DataFrame, payloads: DataFrame, snapshot: DataFrame, days: list) -> DataFrame:
+    """Registry ids without a row in a day's music snapshot, with the reason.
+
+    ``no_response``: no artist object landed; ``renamed``: no landed name is a
+    registry name; ``no_catalog``: matched, but nothing is credited to it.
+    """
+    every_day = F.explode(F.array(*[F.lit(d) for d in days]))
+    tracked = registry.select("id").filter(F.col("id").isNotNull()).distinct().select("id", every_day.alias("date_save"))
+    lost = tracked.join(snapshot.select(F.col("artist_id").alias("id"), "date_save").distinct(), ["id", "date_save"], "left_anti")
+    names = registry.select(F.col("name").alias("artist_name")).distinct().withColumn("known", F.lit(True))
+    seen = artist_elements(payloads).select("id", "date_save", "artist_name").distinct().join(names, "artist_name", "left")
+    seen = seen.groupBy("id", "date_save").agg(
+        F.min("artist_name").alias("platform_name"), F.coalesce(F.bool_or("known"), F.lit(False)).alias("known")
+    )
+    reason = F.when(F.col("known").isNull(), "no_response").when(~F.col("known"), "renamed").otherwise("no_catalog")
+    return lost.join(seen, ["id", "date_save"], "left").select("date_save", "id", reason.alias("reason"), "platform_name")
+
+
+def snapshot_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day: row counts of two versions of a snapshot, and the rows only one of them has (nulls are equal)."""
+    columns = before.columns
+    tagged = before.withColumn("old", F.lit(1)).withColumn("new", F.lit(0)).unionByName(
+        after.withColumn("old", F.lit(0)).withColumn("new", F.lit(1))
+    )
+    rows = tagged.groupBy(*columns).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return rows.groupBy("date_save").agg(
+        F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"),
+        F.count_if(F.col("new") == 0).alias("removed"), F.count_if(F.col("old") == 0).alias("added"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.text import publish_time_utc
+from encore.functions.text import publish_time_utc, video_id_from_url
 from encore.operators.payloads import for_days, responses
 from encore.operators.video import (
     channel_keys, playlist_coverage, playlist_videos, video_daily_stats, video_items,
@@ -167,3 +167,21 @@ def views_forecast(payloads: DataFrame, horizon_days: int = 7) -> DataFrame:
         F.coalesce(F.col("slope"), F.lit(0.0)).alias("daily_gain"),
         F.round(forecast).cast("bigint").alias("forecast_views"),
     )
+
+
+def video_snapshot_history(snapshots: DataFrame) -> DataFrame:
+    """One row per kept video and day over saved video snapshots, with the views gained since its last kept day.
+
+    A video that several rows of a day show is represented by the row smallest
+    in (artist, channel, title, address), nulls last.
+    """
+    shown = ["artist_name", "channel", "title", "date_video", "liked", "disliked", "views", "comment", "followers", "url"]
+    first = ["artist_name", "channel", "title", "url"]
+    order = F.struct(*[x for i, c in enumerate([*first, *(c for c in shown if c not in first)])
+                       for x in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"c{i}"))])
+    daily = snapshots.withColumn("video_id", video_id_from_url("url")).filter(F.col("video_id").isNotNull())
+    daily = daily.groupBy("video_id", "date_save").agg(F.min_by(F.struct(*shown), order).alias("r")).select(
+        "video_id", "date_save", "r.*"
+    )
+    w = Window.partitionBy("video_id").orderBy("date_save")
+    return daily.withColumn("views_change", F.col("views") - F.lag("views").over(w))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from encore.operators import identity
 from encore.plans.common import all_days, latest_day
 from encore.session import run_folder
 from encore.sources import landed
-from encore.sources.landed import REGISTRY_SCHEMA
+from encore.sources.landed import CHANNEL_MAP_SCHEMA, REGISTRY_SCHEMA
 from encore.sources.sinks import write_lookup_csv
 
 
@@ -57,30 +59,55 @@ def refresh_registry(spark: SparkSession, root: str, day=None, out: str | None =
     return reg.select("name", "name_common", "id")
 
 
-def registry_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Replay the daily refresh over every landed day in order; each day's version is kept at its own path.
+def _replay(spark: SparkSession, root: str, roster: DataFrame, out: str):
+    """Refresh the registry for every landed day in order, each version at its own path under ``out``.
 
-    Returns the final registry with the first day each row appeared (null for the starting rows).
+    Yields ``(day, registry, added rows)``, first the starting registry with
+    day None; a day without pending names has None for its added rows.
     """
     p = landed.payloads(spark, root)
-    roster = landed.roster(spark, root).cache()
-    out = out or run_folder(spark, "registry_replay")
     start = landed.registry(spark, root).select("name", "name_common", "id").distinct()
     start_path = f"{out}/start"
     write_lookup_csv(start, start_path)
     reg = spark.read.schema(REGISTRY_SCHEMA).csv(start_path, sep=";", header=True)
-    added = start.withColumn("added", F.lit(None).cast("date"))
+    yield None, reg, start
     # one scan of the responses: every day's first search hits, kept as a small table
     hits_path = f"{out}/first_hits"
     identity.first_search_hits(p).write.parquet(hits_path)
     hits = spark.read.parquet(hits_path)
     for day in all_days(p):
         nxt, written = refresh_step(spark, roster, reg, hits, day, f"{out}/date_save={day}")
-        if written:
-            fresh = nxt.join(reg, ["name", "name_common", "id"], "left_anti").withColumn("added", F.lit(day).cast("date"))
-            added = added.unionByName(fresh)
-            reg = nxt
-    return added.groupBy("name", "name_common", "id").agg(F.min("added").alias("added"))
+        yield day, nxt, nxt.subtract(reg) if written else None
+        reg = nxt
+
+
+def registry_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay the daily refresh over every landed day in order; each day's version is kept at its own path.
+
+    Returns the final registry with the first day each row appeared (null for the starting rows).
+    """
+    roster = landed.roster(spark, root).cache()
+    parts = [
+        fresh.withColumn("added", F.lit(day).cast("date"))
+        for day, _, fresh in _replay(spark, root, roster, out or run_folder(spark, "registry_replay")) if fresh is not None
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("name", "name_common", "id").agg(F.min("added").alias("added"))
+
+
+def registry_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What each day of the registry replay changed: the rows it added and the names it left pending."""
+    roster = landed.roster(spark, root).cache()
+    none = F.lit(None).cast("string")
+    parts = [spark.createDataFrame([], f"{REGISTRY_SCHEMA}, change string, date_save date")]
+    for day, reg, fresh in _replay(spark, root, roster, out or run_folder(spark, "registry_changes")):
+        if fresh is None or day is None:
+            continue  # the start, or a day with no name to look up
+        pending = identity.pending_artists(roster, reg).select(
+            none.alias("name"), F.col("artists").alias("name_common"), none.alias("id"), F.lit("pending").alias("change")
+        )
+        changes = fresh.withColumn("change", F.lit("added")).unionByName(pending)
+        parts.append(changes.withColumn("date_save", F.lit(day).cast("date")))
+    return reduce(DataFrame.unionByName, parts).select("date_save", "change", "name", "name_common", "id")
 
 
 def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +151,27 @@ def merge_channel_map(spark: SparkSession, root: str, day=None, out: str | None
     return merged
 
 
+def channel_map_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the channels of every search day, in order, into the map that the day before kept.
+
+    Each day's map is a Parquet table at its own path under ``out``; the last
+    one is also written as a ``;`` CSV with ``Null`` for absent values.
+    Returns it with the last day that resolved each artist.
+    """
+    out = out or run_folder(spark, "channel_map_replay")
+    # one pass over the visits; each merge then reads its own day only
+    identity.daily_channels(landed.roster(spark, root), landed.visits(spark, root)).write.parquet(f"{out}/resolved")
+    resolved = spark.read.parquet(f"{out}/resolved")
+    kept = identity.clean_channel_map(landed.channel_map(spark, root))
+    for day in all_days(resolved):
+        today = resolved.filter(F.col("date_save") == F.lit(day))
+        identity.merge_channel_map(kept, today).write.parquet(f"{out}/maps/date_save={day}")
+        kept = spark.read.schema(CHANNEL_MAP_SCHEMA).parquet(f"{out}/maps/date_save={day}")
+    write_lookup_csv(kept, f"{out}/csv", null_text="Null")
+    updated = resolved.groupBy("artist").agg(F.max("date_save").alias("updated"))
+    return kept.join(updated, "artist", "left").select("artist", "channel", "username", "updated")
+
+
 def orphan_visits(spark: SparkSession, root: str) -> DataFrame:
     """Crawled pages for artists not on the roster as typed."""
     return identity.orphan_visits(landed.visits(spark, root), landed.roster(spark, root))

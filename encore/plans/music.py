@@ -11,8 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import batching, graph, music, music_reports
-from encore.operators.payloads import classify_responses
+from encore.functions.text import utc_date
+from encore.operators import batching, graph, music, music_reports, scouting
+from encore.operators.payloads import classify_responses, late_rows_report
 from encore.plans.common import all_days, as_list, latest_day
 from encore.session import run_folder
 from encore.sources import landed
@@ -179,3 +180,55 @@ def related_artists(spark: SparkSession, root: str) -> DataFrame:
     """Related artists of each tracked artist, flattened, from the table that their own fetch job lands."""
     responses = landed.table(spark, root, "related_payloads").select(*landed.PAYLOAD_COLUMNS)
     return music_reports.related_artists(responses, landed.registry(spark, root))
+
+
+def artist_weekly_history(spark: SparkSession, root: str) -> DataFrame:
+    """Followers and popularity week by week over the old snapshot history and the landed responses."""
+    return music_reports.artist_weekly_history(landed.payloads(spark, root), landed.legacy_snapshots(spark, root))
+
+
+def snapshot_dropouts(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked artists that each day's music snapshot has no row of, and why."""
+    p, reg = landed.payloads(spark, root), landed.registry(spark, root)
+    return music_reports.snapshot_dropouts(reg, p, music.music_snapshot(reg, p), all_days(p))
+
+
+def repair_late_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Save each day's music snapshot from the responses that were on time, then bring changed days up to date.
+
+    Days that ``out`` holds are not built again.  Only days with late
+    responses are compared, and only partitions whose rows differ are replaced.
+    """
+    p, reg = landed.payloads(spark, root), landed.registry(spark, root)
+    out = out or run_folder(spark, "music_snapshot")
+    days = all_days(p)
+    on_time = p.filter(~F.coalesce(utc_date("fetched_at") > F.col("date_save"), F.lit(False)))
+    write_daily_partitions(music.music_snapshot(reg, on_time), out, days=days)
+    late = late_rows_report(p).groupBy("date_save").agg(F.sum("late_rows").alias("late_rows"))
+    late_days = all_days(late)
+    work = run_folder(spark, "music_repair")
+    music.music_snapshot(reg, p, late_days).write.parquet(f"{work}/rows")
+    repaired = spark.read.parquet(f"{work}/rows")
+    saved = landed.read_snapshots(spark, out, SNAPSHOT_SCHEMA).select(*repaired.columns)
+    is_late = F.col("date_save").isin(late_days)
+    changes = music_reports.snapshot_differences(saved.filter(is_late), repaired).unionByName(
+        saved.filter(~is_late).groupBy("date_save").agg(
+            F.count(F.lit(1)).alias("rows_before"), F.count(F.lit(1)).alias("rows_after"),
+            F.lit(0).cast("bigint").alias("removed"), F.lit(0).cast("bigint").alias("added"),
+        )
+    )
+    # the report is written before any partition that it reads is replaced
+    report = spark.createDataFrame([(d,) for d in days], "date_save date").join(late, "date_save", "left").join(
+        changes, "date_save", "left"
+    )
+    report.na.fill(0).write.parquet(f"{work}/report")
+    report = spark.read.parquet(f"{work}/report")
+    for day in all_days(report.filter(F.col("removed") + F.col("added") > 0)):
+        rows = repaired.filter(F.col("date_save") == F.lit(day)).drop("date_save")
+        rows.write.mode("overwrite").parquet(f"{out.rstrip('/')}/date_save={day}")
+    return report.select("date_save", "late_rows", "rows_before", "rows_after", "removed", "added")
+
+
+def scouting_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Artists nobody tracks yet, scored by how close they stand to the tracked ones."""
+    return scouting.scouting_candidates(related_artists(spark, root), landed.registry(spark, root))

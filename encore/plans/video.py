@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import video, video_reports
+from encore.operators import batching, requests, songs, video, video_reports
 from encore.plans.common import all_days, as_list, latest_day
 from encore.session import run_folder
 from encore.sources import landed
@@ -121,3 +121,21 @@ def view_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def views_forecast(spark: SparkSession, root: str, horizon_days: int = 7) -> DataFrame:
     """Each video's views ``horizon_days`` after its last statistics day, from a least-squares daily trend."""
     return video_reports.views_forecast(landed.payloads(spark, root), horizon_days)
+
+
+def video_snapshot_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Save the video snapshot of every landed day that ``out`` lacks, then follow each video over all saved days."""
+    out = out or run_folder(spark, "video_snapshot")
+    video_snapshot(spark, root, out=out)
+    return video_reports.video_snapshot_history(landed.read_snapshots(spark, out, SNAPSHOT_SCHEMA))
+
+
+def song_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Each tracked song's popularity beside the views of its videos on the artist's channel."""
+    return songs.song_reach(landed.registry(spark, root), landed.channel_map(spark, root), landed.payloads(spark, root))
+
+
+def plan_daily_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Batches of the albums, tracks and video statistics to request after each day's listings."""
+    ids = requests.follow_up_ids(landed.registry(spark, root), landed.channel_map(spark, root), landed.payloads(spark, root))
+    return batching.plan_endpoint_batches(ids)
