@@ -141,9 +141,12 @@ def predict_language(docs: DataFrame, learned: dict[str, str]) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (text, lang, and any others) whose text has a language, learned from their own labels."""
+    """The rows of ``docs`` (text, lang, and any others) whose text has a language, learned from their own labels.
+
+    Without any labels to learn from, each text with a letter counts as having one.
+    """
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    found = predict_language(rows, learn_words(docs.select("text", "lang")))
+    found = predict_language(rows, learn_words(docs.select("text", "lang")) or {"any": " a "})
     return found.filter(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 

@@ -20,6 +20,12 @@ def test_texts_without_letters_are_undetermined(spark):
     assert language.predict_language(docs, {}).filter("lang_pred != 'und'").isEmpty()
 
 
+def test_texts_with_letters_stay_without_labels(spark):
+    rows = [(1, None, None), (2, "", None), (3, "12 !", None), (4, "the", None), (5, "слово 7", None)]
+    found = language.drop_undetermined(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(map(tuple, found.collect())) == rows[3:]
+
+
 def test_automaton_takes_longest_known_strings():
     automaton = language.SuffixAutomaton("banana bread")
     assert [automaton.phrases(x) for x in ("anana", "nab", "breadbanana", "xban")] == [1, 2, 2, 2]
