@@ -37,34 +37,33 @@ BLOCK_ROWS = 1_000
 MOST_ROWS = 20_000
 
 
-#: The low bits of a hash give way to its place, to tell equal strings in one window apart.
-PLACE_BITS = np.uint64(12)
-
-
 def named_stretches(data: np.ndarray, width: int, part: int) -> tuple[np.ndarray, ...]:
-    """Name, first window, number of windows and occurrences of the name, for each stretch of windows with one name."""
+    """Name, first window, number of windows and occurrences of the name, for each stretch of windows with one name.
+
+    A name occurs wherever its ``part``-byte string does: a window that repeats
+    within a text brings the string along, so the name of both occurs twice.
+    """
     hashes, span = RangeHash(data).windows(part), width - part + 1
     count = len(hashes) - span + 1
     if count <= 0:
         return (np.zeros(0, np.int64),) * 4
-    hashes = (hashes >> PLACE_BITS << PLACE_BITS) | (np.arange(len(hashes), dtype=np.uint64) & np.uint64(4095))
     # smallest hash of each window: minima from both ends of blocks as long as a window
     blocks = np.concatenate([hashes, np.full(-len(hashes) % span, ~np.uint64(0))]).reshape(-1, span)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     smallest = np.minimum(behind[:count], ahead[span - 1 : span - 1 + count])
-    place = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
-    name = (smallest[place] >> PLACE_BITS).astype(np.int64)
-    change = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
-    first = place[change]
-    return name[change], first, np.diff(np.append(first, count)), np.diff(np.append(change, len(name)))
+    first = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
+    name = smallest[first]
+    places = np.sort(hashes[hashes <= name.max()])
+    times = np.searchsorted(places, name, "right") - np.searchsorted(places, name)
+    return name.view(np.int64), first, np.diff(np.append(first, count)), times
 
 
 def _occurrences(data: np.ndarray, width: int, part: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct names of a text and how often each occurs in it."""
     name, _, _, times = named_stretches(data, width, part)
-    names, which = np.unique(name, return_inverse=True)
-    return names, np.bincount(which, times, len(names)).astype(np.int64)
+    names, where = np.unique(name, return_index=True)
+    return names, times[where]
 
 
 def suffix_order(text: np.ndarray, wanted: np.ndarray, keys) -> np.ndarray:

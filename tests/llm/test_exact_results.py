@@ -17,7 +17,8 @@ LONG = " ".join(f"w{i % 700}" for i in range(9000))
 # made-up rows: nulls, empty and blank texts, repeats, a very long text, columns with names that the operators use
 ODD = [(1, None, None, None, 1, "a"), (2, "", "s", "en", 1, "b"), (3, " \n\t", "s", "en", 1, None), (4, "Same text here", "s", "en", 2, "d"),
        (5, "Same text here", "t", None, 2, "e"), (5, "Same text here", "t", None, 2, "e"), (6, LONG, "t", "en", 0, ""),
-       (7, LONG + " end", None, "fr", 0, ""), (8, "aaaa" * 300, "s", "en", 1, "é"), (None, "no id", "s", "en", 1, "x")]
+       (7, LONG + " end", None, "fr", 0, ""), (8, "aaaa" * 300, "s", "en", 1, "é"), (None, "no id", "s", "en", 1, "x"),
+       (9, " ".join(map(str, range(1013)))[:3950] + "-" * 450 + " ".join(map(str, range(5000, 5100))), "s", "en", 1, "y")]
 
 
 @pytest.fixture(params=["landed", "odd", "empty"])
