@@ -8,7 +8,9 @@ possible, so they are first dealt into groups that any two equal strings share:
   ``PART``-byte strings in it, and neighbouring windows mostly have the same
   name, so a text becomes a short list of names;
 * only stretches whose name occurs again can hold repeats; they are cut out,
-  equal ones are merged, and they meet by name.
+  equal ones are merged, and they meet by name;
+* a group that is still too large is dealt again, its windows named by longer
+  strings, at last by themselves.
 
 Each group is sorted as a suffix array in two stages.  Suffixes smaller than
 their successor are sorted directly.  All others follow from them: one scan
@@ -33,7 +35,7 @@ from encore.llm.tables import read_table, saved
 WIDTH = 400
 PART = 200
 BLOCK_ROWS = 1_000
-#: Groups with more different stretches than this are compared window by window, spread over all tasks.
+#: Groups with more different stretches than this are dealt again, by longer strings.
 MOST_ROWS = 20_000
 
 
@@ -175,7 +177,8 @@ def _cut_stretches(width: int, part: int):
             for key, copies, again, a, b in zip(
                     batch.column("text_key").to_pylist(), batch.column("copies").to_pylist(), batch.column("again"), ends, ends[1:]):
                 name, first, count, _ = named_stretches(data[a:b], width, part)
-                for i in np.flatnonzero(np.isin(name, again.values.to_numpy())).tolist():
+                wanted = np.isin(name, again.values.to_numpy()) if again.is_valid else np.ones(len(name), bool)
+                for i in np.flatnonzero(wanted).tolist():
                     stretch = data[a + first[i] : a + first[i] + count[i] + width - 1].tobytes()
                     rows.append((int(name[i]), hashlib.blake2b(stretch, digest_size=16).digest(), stretch, copies, key, int(first[i])))
             columns = zip(*rows) if rows else [()] * 6
@@ -198,15 +201,31 @@ def _sort_suffixes(width: int):
     return run
 
 
-def _window_counts(stretches: DataFrame, width: int) -> DataFrame:
-    """Repeated windows of stretches by counting each window's hashes: linear in the text, whatever a group's size."""
-    window = F.substring("stretch", F.lit(1), F.lit(width))
-    places = F.sequence(F.lit(1), F.length("stretch") - width + 1)
-    windows = stretches.select("stretch_key", "stretch", "copies", F.explode(places).alias("i")).select(
-        "stretch_key", "copies", "i", F.md5(F.col("stretch").substr(F.col("i"), F.lit(width))).alias("window"))
-    again = windows.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1").select("window")
-    return windows.join(again, "window").groupBy("stretch_key").agg(
-        F.flatten(F.collect_list(F.array((F.col("i") - 1).cast("bigint"), F.col("i").cast("bigint")))).alias("runs"))
+def _stretches(texts: DataFrame, width: int, part: int) -> DataFrame:
+    """The stretches of ``texts`` (text_key, copies, again, text) with a name in ``again``, or all where that is null."""
+    return saved(texts.mapInArrow(
+        _cut_stretches(width, part),
+        "name bigint, stretch_key binary, stretch binary, copies bigint, text_key binary, at bigint"), "stretches")
+
+
+def _repeated_runs(stretches: DataFrame, width: int, part: int, most_rows: int) -> DataFrame:
+    """Runs of repeated windows of each different stretch, as first and end positions one after another."""
+    merged = stretches.groupBy("name", "stretch_key", "stretch").agg(F.sum("copies").alias("copies"))
+    sizes = stretches.select("name", "stretch_key").distinct().groupBy("name").count()
+    large = sizes.filter(F.col("count") > most_rows).select("name")
+    split = part < width and not large.isEmpty()
+    small = merged.join(large, "name", "left_anti") if split else merged
+    found = small.repartition("name").sortWithinPartitions("name").mapInArrow(
+        _sort_suffixes(width), "stretch_key binary, runs array<bigint>")
+    if not split:
+        return found
+    part = width - (width - part) // 4
+    pieces = _stretches(merged.join(large, "name", "left_semi").select(
+        F.col("stretch_key").alias("text_key"), "copies", F.lit(None).cast("array<bigint>").alias("again"),
+        F.col("stretch").alias("text")), width, part)
+    inner = _repeated_runs(pieces, width, part, most_rows).filter(F.size("runs") > 0)
+    return found.unionByName(pieces.select("text_key", "stretch_key", "at").join(inner, "stretch_key").groupBy("text_key").agg(
+        F.flatten(F.collect_list(F.transform("runs", lambda x: x + F.col("at")))).alias("runs")).withColumnRenamed("text_key", "stretch_key"))
 
 
 def _remove(width: int):
@@ -253,15 +272,8 @@ def remove_repeated_text(docs: DataFrame, width: int = WIDTH, part: int = PART,
     source = rows.withColumnRenamed("text_key", "_key").withColumnRenamed("doc_id", "_id")
     same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key"))
     held = saved(source.join(wanted, same).select("text_key", "copies", "again", "text"), "texts-with-repeats")
-    stretches = saved(held.mapInArrow(
-        _cut_stretches(width, part),
-        "name bigint, stretch_key binary, stretch binary, copies bigint, text_key binary, at bigint"), "stretches")
-    merged = stretches.groupBy("name", "stretch_key", "stretch").agg(F.sum("copies").alias("copies"))
-    large = stretches.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > most_rows).select("name")
-    found = merged.join(large, "name", "left_anti").repartition("name").sortWithinPartitions("name").mapInArrow(
-        _sort_suffixes(width), "stretch_key binary, runs array<bigint>")
-    if not large.isEmpty():
-        found = found.unionByName(_window_counts(merged.join(large, "name", "left_semi"), width))
+    stretches = _stretches(held, width, part)
+    found = _repeated_runs(stretches, width, part, most_rows)
     placed = stretches.select("text_key", "stretch_key", "at").join(found.filter(F.size("runs") > 0), "stretch_key")
     spans = placed.groupBy("text_key").agg(F.collect_list(F.struct("at", "runs")).alias("found"))
     # texts that were repeated row by row are one text

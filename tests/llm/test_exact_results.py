@@ -156,3 +156,12 @@ def test_archives_round_trip(spark):
         assert found[page].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
     assert {k: r.refers_to for k, r in found.items()} == {1: None, 2: 1, 3: None, 4: 3, None: None}
     assert not warc.archived_records(warc.write_archives(pages.limit(0), run_folder(spark, "warc"))).count()
+
+
+def test_equal_stretches_do_not_make_a_group_large(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "_stretches", None)
+    rows = [(1, b"k", b"ab" * 200, 1, bytes([i]), 0) for i in range(9)]
+    stretches = spark.createDataFrame(
+        rows, "name long, stretch_key binary, stretch binary, copies long, text_key binary, at long")
+    found = repeated_text._repeated_runs(stretches, 400, 200, most_rows=5).collect()
+    assert [(bytes(r.stretch_key), r.runs) for r in found] == [(b"k", [0, 1])]
