@@ -81,14 +81,15 @@ def fold(doc_id: str = "doc_id") -> Column:
 def learn_words(labelled: DataFrame, texts: int = LEARN_TEXTS, words: int = LEARN_WORDS) -> dict[str, str]:
     """The most frequent words of each language of ``labelled`` (text, lang), as one text per language.
 
-    Reads about ``texts`` whole texts per language, chosen by their hash.
+    Reads about ``texts`` different whole texts per language, chosen by their hash; copies count once.
     """
-    labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        "lang", "text", F.xxhash64("text").alias("key"))
+    sizes = {r[0]: r[1] for r in labelled.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return {}
     parts = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(1, n // texts))])
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.element_at(parts, F.col("lang"))) == 0)
+    sample = labelled.filter(F.pmod("key", F.element_at(parts, F.col("lang"))) == 0).select("lang", "text").distinct()
     found = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0))).alias("word"))
     counts = found.groupBy("lang", "word").count()
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")

@@ -26,6 +26,12 @@ def test_texts_with_letters_stay_without_labels(spark):
     assert sorted(map(tuple, found.collect())) == rows[3:]
 
 
+def test_languages_with_few_different_texts_are_learned(spark):
+    rows = [(f"l{i}", f"word{chr(97 + i)}") for i in range(12)] * 50
+    learned = language.learn_words(spark.createDataFrame(rows, "lang string, text string"), texts=5)
+    assert learned == {lang: f" {text} " for lang, text in rows}
+
+
 def test_automaton_takes_longest_known_strings():
     automaton = language.SuffixAutomaton("banana bread")
     assert [automaton.phrases(x) for x in ("anana", "nab", "breadbanana", "xban")] == [1, 2, 2, 2]
