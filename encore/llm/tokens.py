@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate, chain, pairwise
 
@@ -31,13 +32,15 @@ from encore.llm.tables import read_table
 
 LIMIT = 512
 KNOWN_CHUNKS = 800_000
+KNOWN_CHARS = 16_000_000
 # how byte-level BPE cuts a text before merging: contractions, words, numbers, other signs, white space
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CUT = regex.compile(PIECES)
 CONTRACTION = re.compile("'(re|ve|ll)")
 BREAK = re.compile(r"(?<=\S) (?=\S)")
-OTHER_SPACES = "\t\n\x0b\x0c\r\x85\xa0\u2028\u2029"
-# both libraries class these characters alike; a text with others is left to the tokenizer itself
+WHITE = regex.compile(r"\s+")
+OTHER_SPACES = "\t\n\x0b\x0c\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+# all libraries class these characters alike; the tokenizer itself cuts text with others into pieces
 PLAIN = re.compile(r"[\x00-\x1b\x20-\x84\x86-ɏ‐-‧€]*")
 
 
@@ -62,13 +65,14 @@ class BytePairs:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ranks = {bytes(names[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.special = special
-        self.mark = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.mark = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.coder = tiktoken.Encoding("file", pat_str=PIECES, mergeable_ranks=self.ranks, special_tokens=special)
         self.library = Tokenizer.from_file(path)
         self.texts = {i: token for token, i in self.ranks.items()}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.tables: dict[str, bytes | list[int]] = {}
+        self.tables: dict[str, bytes | array] = {}
         self.totals: dict[str, int] = {}
+        self.held = 0
 
     def plain(self, text: str) -> bool:
         return PLAIN.fullmatch(text) is not None and not self.mark.search(text)
@@ -128,38 +132,44 @@ class BytePairs:
             last.append(token)
         return counts if len(text) == len(piece) else [counts[0], *(counts[n] for n in accumulate(len(c.encode()) for c in piece))]
 
+    def _pieces(self, text: str) -> list[str]:
+        return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
     def chunk_counts(self, chunk: str) -> list[int]:
         """Token counts at every character of a chunk, each that of the text up to there on its own."""
-        if chunk[1:].isalpha() and chunk[:1] == " ":
+        plain = PLAIN.fullmatch(chunk)
+        if plain and chunk[1:].isalpha() and chunk[:1] == " ":
             return self.piece_counts(chunk)
         counts, base, space = [0], 0, ""
-        for piece in CUT.findall(chunk):
+        for piece in CUT.findall(chunk) if plain else self._pieces(chunk):
             own = self.piece_counts(piece)
             after = [base + n for n in own[1:]] if base else own[1:]
             if piece[0] == "'" and CONTRACTION.fullmatch(piece):  # cut short, it is a sign and a word
                 after[1] = base + 2
-            if space and piece[0].isspace():  # a text that ends here ends in one piece of white space
+            if space and WHITE.match(piece):  # a text that ends here ends in one piece of white space
                 after[0] = base - self.piece_counts(space)[-1] + self.piece_counts(space + piece[0])[-1]
             base += own[-1]
             counts += after
-            space = piece if piece.isspace() else ""
+            space = piece if WHITE.fullmatch(piece) else ""
         return counts
 
     def _learn(self, chunks: list[str]) -> None:
         """Store the tables of chunks that follow a space."""
-        if len(self.tables) > KNOWN_CHUNKS:
+        if len(self.tables) > KNOWN_CHUNKS or self.held > KNOWN_CHARS:
             self.tables.clear()
             self.totals.clear()
+            self.held = 0
         for chunk in chunks:
             if chunk not in self.tables:
                 table = self.chunk_counts(" " + chunk)
                 self.totals[chunk] = table[-1]
-                self.tables[chunk] = bytes(table) if len(table) < 256 else table
+                self.tables[chunk] = bytes(table) if len(table) < 256 else array("I", table)
+                self.held += len(chunk)
 
     def prefix_counts(self, text: str) -> list[int]:
         """The exact token count of every prefix of a text, by length in characters (the last is the whole text's)."""
-        if not self.plain(text):
-            return [len(self.library.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
+        if self.mark.search(text):
+            return self._marked_counts(text)
         first, *rest = self.chunks(text)
         self._learn(rest)
         counts = self.chunk_counts(first)
@@ -168,11 +178,22 @@ class BytePairs:
             counts += [base + n for n in self.tables[chunk][1:]]
         return counts
 
+    def _marked_counts(self, text: str) -> list[int]:
+        """Prefix counts of a text with special strings: each is one token, but cut short it is ordinary text."""
+        counts, base, start = [0], 0, 0
+        for mark in self.mark.finditer(text):
+            own = self.prefix_counts(text[start : mark.end() - 1])
+            counts += [base + n for n in own[1:]]
+            base += own[mark.start() - start] + 1
+            counts.append(base)
+            start = mark.end()
+        return counts + [base + n for n in self.prefix_counts(text[start:])[1:]]
+
     def measure(self, text: str, budget: int) -> tuple[int, int]:
         """Tokens of the whole text, and the length in characters of its longest prefix within ``budget`` tokens."""
-        if not self.plain(text):
-            found = self.library.encode(text, add_special_tokens=False)
-            return len(found.ids), len(text) if len(found.ids) <= budget else found.offsets[budget][0]
+        if self.mark.search(text):
+            counts = self.prefix_counts(text)
+            return counts[-1], len(text) if counts[-1] <= budget else max(n for n, count in enumerate(counts) if count <= budget)
         first, *rest = self.chunks(text)
         table = self.chunk_counts(first)
         try:

@@ -49,9 +49,11 @@ def test_toxicity_of_unseen_labels(spark):
 
 def test_prefix_counts_equal_the_tokenizer():
     bpe, pick = tokens.coder(tokens.default_tokenizer()), random.Random(1)
-    parts = ["a", "the", " ", "  ", "\n", "'re", "'ll", "é", "1", "***", "word", " Foo", "\xa0", "<|endoftext|>", "tion", "’", "\U0001f600"]
+    parts = ["a", "the", " ", "  ", "\n", "'re", "'ll", "é", "1", "***", "word", " Foo", "\xa0", "<|endoftext|>", "tion", "’", "\U0001f600",
+             "слово", "λό", "漢字", "。", "\u3000", "\u2003", "\x1f", "\u0558", "\u0301", "\ua7ce", "<|endof", "٣", "a" * 3]
     for _ in range(400):
         text = "".join(pick.choice(parts) for _ in range(pick.randint(0, 9)))
         want = [len(bpe.library.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
         assert bpe.prefix_counts(text) == want
-        assert bpe.measure(text, 3)[0] == want[-1]
+        for budget in (1, 3, 6):
+            assert bpe.measure(text, budget) == (want[-1], max(n for n, count in enumerate(want) if count <= budget))
