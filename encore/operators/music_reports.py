@@ -71,9 +71,10 @@ def artist_popularity_rank(payloads: DataFrame) -> DataFrame:
     d = artist_daily(payloads).select("date_save", "id", "popularity")
     levels = d.select("date_save", "popularity").distinct()
     w = Window.partitionBy("date_save").orderBy(F.desc_nulls_last("popularity"))
-    ranked = levels.withColumn("rank", F.row_number().over(w).cast("int"))
-    same = (d["date_save"] == ranked["date_save"]) & d["popularity"].eqNullSafe(ranked["popularity"])
-    return d.join(ranked, same, "left").select(d["date_save"], "id", d["popularity"], "rank")
+    ranked = levels.select(F.col("date_save").alias("day"), F.col("popularity").alias("level"),
+                           F.row_number().over(w).cast("int").alias("rank"))
+    same = (F.col("date_save") == F.col("day")) & F.col("popularity").eqNullSafe(F.col("level"))
+    return d.join(ranked, same, "left").select("date_save", "id", "popularity", "rank")
 
 
 # ---------------------------------------------------------------- kept state tables
