@@ -30,7 +30,7 @@ ALBUMS = ("$.albums", f"array<{ALBUM}>")
 RELATED = ("$.artists", f"array<{ARTIST}>")
 CHANNEL_ITEMS = (
     "$.items",
-    "array<struct<statistics:struct<subscriberCount:string>,snippet:struct<title:string>,"
+    "array<struct<id:string,statistics:struct<subscriberCount:string>,snippet:struct<title:string>,"
     "contentDetails:struct<relatedPlaylists:struct<uploads:string>>>>",
 )
 PLAYLIST_ITEMS = (
@@ -59,6 +59,17 @@ ENDPOINT_SCHEMAS = {
     "video_snippet": VIDEO_ITEMS,
 }
 
+#: Column of the typed tables that holds the entity list of an endpoint's responses.
+LIST_COLUMNS = {
+    "artists": ARTISTS, "hits": SEARCH, "tracks": TRACKS, "listing": LISTING, "albums": ALBUMS,
+    "channels": CHANNEL_ITEMS, "playlist": PLAYLIST_ITEMS, "videos": VIDEO_ITEMS,
+}
+
+
+def list_column(endpoint: str) -> str:
+    """The typed-table column for ``endpoint``."""
+    return next(name for name, spec in LIST_COLUMNS.items() if spec == ENDPOINT_SCHEMAS[endpoint])
+
 
 def parsed(body="body") -> Column:
     """The body as a VARIANT, or null when it is not one complete JSON value.

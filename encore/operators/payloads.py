@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.json import ENDPOINT_SCHEMAS, field, parsed
+from encore.functions.json import ENDPOINT_SCHEMAS, LIST_COLUMNS, field, list_column, parsed
 from encore.functions.text import utc_date
 
 REQUEST = ["date_save", "endpoint", "request_key", "page"]
@@ -27,6 +27,67 @@ def for_days(df: DataFrame, days=None, column: str = "date_save") -> DataFrame:
     return df.filter(F.col(column).isin(list(days)))
 
 
+PARSED_SCHEMA = ", ".join([
+    "date_save date", "request_key string", "page int", "status int", "fetched_at timestamp", "reason string", "body string",
+    *(f"{name} {ddl}" for name, (_, ddl) in LIST_COLUMNS.items()), "kept string", "endpoint string",
+])
+
+
+class ParsedTables:
+    """Landed responses whose bodies were parsed before; operators take it in place of the landed rows.
+
+    ``rows`` has the columns of ``PARSED_SCHEMA``: a usable response holds its
+    entities in its endpoint's list column, a rejected one (``kept`` is
+    ``rejected``) its reason and body.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    def of(self, endpoints, days=None) -> DataFrame:
+        """Landed rows of the given endpoints, which share one list type, with their list as ``items``."""
+        name = list_column(endpoints[0])
+        return for_days(self.rows.filter(F.col("endpoint").isin(list(endpoints))), days).withColumn("items", F.col(name))
+
+    def responses(self, endpoints, days=None) -> DataFrame:
+        return self.of(endpoints, days).filter(F.col("kept") == "parsed").select(*REQUEST, "fetched_at", "items")
+
+    def rejects(self) -> DataFrame:
+        return self.rows.filter(F.col("kept") == "rejected").select(*ROW_KEY, "fetched_at", "reason", "body").dropDuplicates(ROW_KEY)
+
+
+def parse_responses(payloads: DataFrame) -> DataFrame:
+    """Landed rows as ``PARSED_SCHEMA``: each body is parsed once, into the list column of its endpoint."""
+    endpoint = F.col("endpoint")
+    rows = payloads.select(*ROW_KEY, "fetched_at", "body", F.when(F.col("status") == 200, parsed("body")).alias("v"))
+    reason = F.when(F.col("status") != 200, F.lit("status")).when(F.col("v").isNull(), F.lit("unparsable"))
+    rows = rows.select("*", reason.alias("reason"))
+    lists = [F.when(endpoint.isin([e for e, own in ENDPOINT_SCHEMAS.items() if own == spec]), field("v", spec)).alias(name)
+             for name, spec in LIST_COLUMNS.items()]
+    rejected = F.col("reason").isNotNull()
+    return rows.select(
+        "date_save", "request_key", "page", "status", "fetched_at", "reason", F.when(rejected, F.col("body")).alias("body"),
+        *lists, F.when(rejected, F.lit("rejected")).otherwise(F.lit("parsed")).alias("kept"), "endpoint")
+
+
+def parsed_entities(tables: ParsedTables) -> DataFrame:
+    """One row per non-null entity of all parsed responses: its request, position, id and name.
+
+    Playlist items are known by their video id; what has a snippet is named by its title.
+    """
+    def named(name: str):
+        def of(e):
+            ident = e["snippet"]["resourceId"]["videoId"] if name == "playlist" else e["id"]
+            title = e["snippet"]["title"] if name in ("playlist", "videos", "channels") else e["name"]
+            return F.when(e.isNotNull(), F.struct(ident.alias("entity_id"), title.alias("name")))
+        return F.transform(name, of)
+
+    items = F.coalesce(*map(named, LIST_COLUMNS))
+    rows = tables.rows.filter(F.col("kept") == "parsed").select(*REQUEST, F.posexplode(items).alias("pos", "e"))
+    return rows.filter(F.col("e").isNotNull()).select(
+        "date_save", "endpoint", "request_key", "page", "pos", "e.*").dropDuplicates([*REQUEST, "pos"])
+
+
 def usable(payloads: DataFrame, endpoints, days=None) -> DataFrame:
     """Status-200 responses of the given endpoints with the body parsed once into ``v``.
 
@@ -41,7 +102,7 @@ def usable(payloads: DataFrame, endpoints, days=None) -> DataFrame:
     return p.filter(F.col("status") == 200).select(*REQUEST, "fetched_at", parsed("body").alias("v"))
 
 
-def entities(payloads: DataFrame, endpoint, days=None, spec=None, keep_null: bool = False,
+def entities(payloads: DataFrame | ParsedTables, endpoint, days=None, spec=None, keep_null: bool = False,
              dedupe: bool = False) -> DataFrame:
     """One row per entity of the usable responses (``pos`` = index in the body's list).
 
@@ -51,18 +112,21 @@ def entities(payloads: DataFrame, endpoint, days=None, spec=None, keep_null: boo
     counts, a final distinct), which avoids shuffling every entity for nothing.
     """
     endpoints = [endpoint] if isinstance(endpoint, str) else list(endpoint)
-    spec = spec or ENDPOINT_SCHEMAS[endpoints[0]]
-    rows = usable(payloads, endpoints, days).select(
-        *REQUEST, "fetched_at", F.posexplode(field("v", spec)).alias("pos", "e")
-    )
+    if isinstance(payloads, ParsedTables):
+        rows = payloads.responses(endpoints, days).select(*REQUEST, "fetched_at", F.posexplode("items").alias("pos", "e"))
+    else:
+        rows = usable(payloads, endpoints, days).select(
+            *REQUEST, "fetched_at", F.posexplode(field("v", spec or ENDPOINT_SCHEMAS[endpoints[0]])).alias("pos", "e"))
     if not keep_null:
         rows = rows.filter(F.col("e").isNotNull())
     return rows.dropDuplicates(REQUEST + ["pos"]) if dedupe else rows
 
 
-def responses(payloads: DataFrame, endpoint, days=None, spec=None) -> DataFrame:
+def responses(payloads: DataFrame | ParsedTables, endpoint, days=None, spec=None) -> DataFrame:
     """One row per usable response: the request, ``fetched_at`` and its entity list ``items`` (may be null)."""
     endpoints = [endpoint] if isinstance(endpoint, str) else list(endpoint)
+    if isinstance(payloads, ParsedTables):
+        return payloads.responses(endpoints, days).dropDuplicates(REQUEST)
     spec = spec or ENDPOINT_SCHEMAS[endpoints[0]]
     rows = usable(payloads, endpoints, days).select(
         *REQUEST, "fetched_at", F.col("v").isNotNull().alias("ok"), field("v", spec).alias("items")
@@ -70,11 +134,6 @@ def responses(payloads: DataFrame, endpoint, days=None, spec=None) -> DataFrame:
     return rows.dropDuplicates(REQUEST).filter(F.col("ok")).drop("ok")
 
 
-def lookup_responses(payloads: DataFrame, endpoint: str, keys: DataFrame, days=None) -> DataFrame:
-    """Raw usable responses of an endpoint for the request keys in ``keys`` (a semi-join)."""
-    return responses(payloads, endpoint, days).join(keys.select("request_key").distinct(), "request_key", "left_semi")
-
-
 def classify_responses(payloads: DataFrame) -> DataFrame:
     """Distinct landed rows with ``accepted`` and the rejection ``reason`` (null when accepted)."""
     ok_json = parsed("body").isNotNull()
@@ -139,13 +198,3 @@ def late_rows_report(payloads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("late_rows"),
         F.max(F.datediff("landed_day", "date_save")).cast("int").alias("max_delay_days"),
     )
-
-
-def landed_days(payloads: DataFrame) -> list:
-    """Distinct ``date_save`` values, ascending (a small list of days)."""
-    return sorted(r[0] for r in payloads.select("date_save").distinct().collect())
-
-
-def latest_day(df: DataFrame, column: str = "date_save"):
-    """The largest day present (one scalar)."""
-    return df.agg(F.max(column)).first()[0]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from encore.functions.json import PLAYLIST_ITEMS, field, parsed
 from encore.functions.text import api_counter, channel_request_key, publish_time_ntz, video_id_from_url, watch_url
 from encore.operators.identity import clean_channel_map
-from encore.operators.payloads import entities, for_days, responses
+from encore.operators.payloads import ParsedTables, entities, for_days, responses
 
 WATCH_PREFIX = "https://tube.example.net/watch?v="
 MIN_PLAYLIST_ITEMS = 10
@@ -83,6 +83,10 @@ def channel_directory(payloads: DataFrame) -> DataFrame:
 
 def playlist_requests(payloads: DataFrame, days=None) -> DataFrame:
     """Per playlist page request: whether a usable row exists and its item count (body parsed map-side)."""
+    if isinstance(payloads, ParsedTables):
+        usable = F.col("kept") == "parsed"
+        return payloads.of(["playlist_items"], days).groupBy("date_save", "request_key", "page").agg(
+            F.bool_or(usable).alias("usable"), F.max(F.when(usable, F.coalesce(F.size("items"), F.lit(0)))).alias("items"))
     p = for_days(payloads.filter(F.col("endpoint") == "playlist_items"), days)
     v = parsed("body")
     ok = (F.col("status") == 200) & v.isNotNull()
@@ -129,12 +133,6 @@ def playlist_videos(payloads: DataFrame, days=None) -> DataFrame:
     )
 
 
-def concat_pages(items: DataFrame) -> DataFrame:
-    """Number playlist items 1.. per playlist and day in page, then position, order."""
-    w = Window.partitionBy("date_save", "playlist_id").orderBy("page", "pos")
-    return items.withColumn("seq", F.row_number().over(w))
-
-
 # ---------------------------------------------------------------- videos
 
 def video_items(payloads: DataFrame, endpoint: str, days=None) -> DataFrame:

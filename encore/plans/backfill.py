@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from encore.operators import identity, music, social, video
 from encore.plans.common import all_days, as_list
 from encore.plans.identity import refresh_step
+from encore.plans.tables import parsed_tables
 from encore.session import run_folder
 from encore.sources import landed
 from encore.sources.sinks import SUCCESS, day_state, mark_day
@@ -66,6 +67,8 @@ def backfill_daily_snapshots(spark: SparkSession, root: str, out: str | None = N
     roster = landed.roster(spark, root)
     channels = landed.channel_map(spark, root)
     days = as_list(days) or all_days(p)
+    # every body is parsed once for all collectors, days and restarts
+    p = parsed_tables(p, f"{out}/parsed_tables")
     todo = [(d, c) for d in days for c in COLLECTORS if day_state(spark, f"{out}/{c}", d) != "complete"]
     if any(c == "music" for _, c in todo):
         regs = registry_versions(spark, roster, landed.registry(spark, root), p, days,

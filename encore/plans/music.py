@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import utc_date
 from encore.operators import batching, graph, music, music_reports, scouting
-from encore.operators.payloads import classify_responses, late_rows_report
+from encore.operators.payloads import ParsedTables, for_days, late_rows_report
 from encore.plans.common import all_days, as_list, latest_day
+from encore.plans.tables import parsed_tables
 from encore.session import run_folder
 from encore.sources import landed
 from encore.sources.sinks import kept_versions, write_daily_partitions
@@ -33,32 +34,31 @@ def top_tracks_daily(spark: SparkSession, root: str, days=None) -> DataFrame:
     return music.top_tracks_daily(landed.registry(spark, root), landed.payloads(spark, root), days)
 
 
-def save_music_snapshot(snapshot: DataFrame, payloads: DataFrame, out: str, days=None) -> DataFrame:
+def save_music_snapshot(snapshot: DataFrame, tables: ParsedTables, out: str, days: list) -> DataFrame:
     """Write the snapshot days once under ``out`` and the rejected music responses beside it.
 
     Returns the saved history read back from ``out``.
     """
-    spark = snapshot.sparkSession
-    if days is not None and not isinstance(days, (list, tuple)):
-        days = [days]
-    rejects = classify_responses(payloads.filter(F.col("endpoint").isin(MUSIC_ENDPOINTS))).filter(~F.col("accepted"))
-    if days is not None:
-        rejects = rejects.filter(F.col("date_save").isin(days))
     # rejects of a day are written once, like the day's snapshot
-    write_daily_partitions(rejects.drop("body", "accepted"), out.rstrip("/") + "_rejects", days=days)
+    rejects = tables.rejects().filter(F.col("endpoint").isin(MUSIC_ENDPOINTS) & F.col("date_save").isin(days))
+    write_daily_partitions(rejects.drop("body"), out.rstrip("/") + "_rejects", days=days)
     write_daily_partitions(snapshot, out, days=days)
-    return landed.read_snapshots(spark, out, SNAPSHOT_SCHEMA)
+    return landed.read_snapshots(snapshot.sparkSession, out, SNAPSHOT_SCHEMA)
 
 
-def music_snapshot(spark: SparkSession, root: str, days=None, out: str | None = None) -> DataFrame:
-    """Build and save the daily artist x catalog snapshot; returns the saved rows of those days."""
+def music_snapshot(spark: SparkSession, root: str, days=None, out: str | None = None, tables: str | None = None) -> DataFrame:
+    """Build and save the daily artist x catalog snapshot; returns the saved rows of those days.
+
+    The responses come from the typed tables kept under ``tables``, which are
+    brought up to date first; without a folder they are parsed for this run.
+    """
     p = landed.payloads(spark, root)
-    snap = music.music_snapshot(landed.registry(spark, root), p, days)
-    if days is None:
-        days = all_days(p)
-    out = out or run_folder(spark, "music_snapshot")
-    saved = save_music_snapshot(snap, p, out, days)
-    return saved.filter(F.col("date_save").isin(list(days) if isinstance(days, (list, tuple)) else [days]))
+    days = as_list(days) or all_days(p)
+    wanted = for_days(p.filter(F.col("endpoint").isin(MUSIC_ENDPOINTS)), days)
+    parsed = parsed_tables(wanted, tables or run_folder(spark, "parsed_tables"))
+    snap = music.music_snapshot(landed.registry(spark, root), parsed, days)
+    saved = save_music_snapshot(snap, parsed, out or run_folder(spark, "music_snapshot"), days)
+    return saved.filter(F.col("date_save").isin(days))
 
 
 def artist_follower_trend(spark: SparkSession, root: str) -> DataFrame:

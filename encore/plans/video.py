@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import batching, requests, songs, video, video_reports
+from encore.operators.payloads import for_days
 from encore.plans.common import all_days, as_list, latest_day
+from encore.plans.tables import parsed_tables
 from encore.session import run_folder
 from encore.sources import landed
 from encore.sources.sinks import write_daily_partitions
 
+VIDEO_ENDPOINTS = ["channel_statistics", "channel_snippet", "channel_content", "playlist_items", "video_statistics", "video_snippet"]
+
 SNAPSHOT_SCHEMA = (
     "artist_name string, channel string, title string, date_video timestamp_ntz, liked bigint, disliked bigint, "
     "views bigint, comment bigint, followers bigint, url string, date_save date"
@@ -20,16 +24,20 @@ COLUMNS = ["artist_name", "date_save", "channel", "title", "date_video", "liked"
 
 
 def video_snapshot(spark: SparkSession, root: str, days=None, out: str | None = None,
-                   prefix: str = video.WATCH_PREFIX, channel_map_csv: str | None = None) -> DataFrame:
+                   prefix: str = video.WATCH_PREFIX, channel_map_csv: str | None = None, tables: str | None = None) -> DataFrame:
     """Build and save the daily artist x first-10-videos table; returns the saved rows of those days.
 
     The channel map comes from the landed root, or from the kept ``;`` CSV
-    (``Null`` meaning absent) when its path is given.
+    (``Null`` meaning absent) when its path is given.  The responses come from
+    the typed tables kept under ``tables``, which are brought up to date
+    first; without a folder they are parsed for this run.
     """
     p = landed.payloads(spark, root)
     days = as_list(days) or all_days(p)
     cm = landed.read_channel_map(spark, channel_map_csv) if channel_map_csv else landed.channel_map(spark, root)
-    snap = video.video_snapshot(cm, p, landed.visits(spark, root), days, prefix)
+    wanted = for_days(p.filter(F.col("endpoint").isin(VIDEO_ENDPOINTS)), days)
+    parsed = parsed_tables(wanted, tables or run_folder(spark, "parsed_tables"))
+    snap = video.video_snapshot(cm, parsed, landed.visits(spark, root), days, prefix)
     out = out or run_folder(spark, "video_snapshot")
     write_daily_partitions(snap, out, days=days)
     saved = landed.read_snapshots(spark, out, SNAPSHOT_SCHEMA)

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["roster", "registry", "channel_map", "payloads", "visits", "legacy_snapshots"]
+TABLES = ["roster", "registry", "channel_map", "payloads", "visits", "legacy_snapshots", "related_payloads"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
