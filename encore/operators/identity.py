@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import after_marker, normalize_name, present, strip_bom
 from encore.operators.payloads import entities, responses
+from encore.session import work_root
 
 REGISTRY_COLUMNS = ["name", "name_common", "id"]
 
@@ -59,6 +60,41 @@ def resolve_pending(pending: DataFrame, payloads: DataFrame, day) -> DataFrame:
     return resolve_hits(pending, first_search_hits(payloads, day), day)
 
 
+def replay_refreshes(roster: DataFrame, registry: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What refreshing the registry on every day of ``hits``, in order, would add, worked out for all days at once.
+
+    Returns the rows added with the day they are ``added``, and the roster
+    names that the registry lacks at first (``artists``) with the day that made
+    each ``known``, or null.  A name is looked up until it is known, and any
+    name's hit can make another one known.  So the days follow from each other
+    by names, not by days: each round corrects them, and rounds end when none
+    changes, after as many as the longest chain of names needs.
+    """
+    work_root(registry.sparkSession)
+    pending = pending_artists(roster, registry).withColumn("known", F.lit(None).cast("date")).checkpoint()
+    found = hits.select("date_save", "name", F.col("request_key").alias("name_common"), "id").join(
+        pending.select(F.col("artists").alias("name_common")), "name_common", "left_semi").checkpoint()
+    while True:
+        looked_up = found.join(pending.withColumnRenamed("artists", "name_common"), "name_common").filter(
+            F.col("known").isNull() | (F.col("date_save") <= F.col("known"))).drop("known")
+        days = looked_up.groupBy(normalize_name("name").alias("artists")).agg(F.min("date_save").alias("day"))
+        after = pending.join(days, "artists", "left").checkpoint()
+        pending = after.select("artists", F.col("day").alias("known"))
+        if after.filter(~F.col("known").eqNullSafe(F.col("day"))).isEmpty():
+            break
+    own = registry.select(*REGISTRY_COLUMNS, F.lit(True).alias("held")).distinct()
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"r.{c}")) for c in REGISTRY_COLUMNS]
+    added = looked_up.groupBy(*REGISTRY_COLUMNS).agg(F.min("date_save").alias("added")).alias("a").join(own.alias("r"), same, "left_anti")
+    return added, pending
+
+
+def registry_versions(registry: DataFrame, added: DataFrame, days: list) -> DataFrame:
+    """The registry as it is after each of ``days`` (``date_save``)."""
+    rows = registry.select(*REGISTRY_COLUMNS, F.lit(None).cast("date").alias("added")).distinct().unionByName(added)
+    since = F.filter(F.array(*[F.lit(d).cast("date") for d in days]), lambda d: F.col("added").isNull() | (F.col("added") <= d))
+    return rows.select(*REGISTRY_COLUMNS, F.explode(since).alias("date_save"))
+
+
 def registry_counts(pending: DataFrame, registry: DataFrame) -> DataFrame:
     """One row: the number of pending names and of registry rows."""
     tagged = pending.select(F.lit(1).alias("p"), F.lit(0).alias("r")).unionByName(

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from encore.operators import identity, music, social, video
 from encore.plans.common import all_days, as_list
-from encore.plans.identity import refresh_step
 from encore.plans.tables import parsed_tables
 from encore.session import run_folder
 from encore.sources import landed
-from encore.sources.sinks import SUCCESS, day_state, mark_day
+from encore.sources.sinks import day_state, mark_day, write_lookup_versions
 
 COLLECTORS = ("music", "video", "post")
 
@@ -43,20 +42,11 @@ def commit_days(df: DataFrame, root: str, days: list, column: str = "date_save")
 
 def registry_versions(spark: SparkSession, roster: DataFrame, registry: DataFrame, payloads: DataFrame,
                       days: list, out: str) -> DataFrame:
-    """Chain the daily refreshes; each day's version is written at its own path.
-
-    Returns one table of all versions with the ``date_save`` they serve.
-    """
-    hits_path = f"{out}/first_hits"
-    identity.first_search_hits(payloads).write.parquet(hits_path)
-    hits = spark.read.parquet(hits_path)
-    reg = registry.select("name", "name_common", "id").distinct()
-    versions = None
-    for day in days:
-        reg, _ = refresh_step(spark, roster, reg, hits, day, f"{out}/date_save={day}")
-        v = reg.withColumn("date_save", F.lit(day).cast("date"))
-        versions = v if versions is None else versions.unionByName(v)
-    return versions
+    """The registry that the refresh of each day leaves, written to ``out`` by day and read back."""
+    hits = identity.first_search_hits(payloads, days)
+    added, _ = identity.replay_refreshes(roster, registry, hits)
+    write_lookup_versions(identity.registry_versions(registry, added, days), out)
+    return landed.read_registry_versions(spark, out)
 
 
 def backfill_daily_snapshots(spark: SparkSession, root: str, out: str | None = None, days=None) -> DataFrame:

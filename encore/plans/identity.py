@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,8 @@ from encore.operators import identity
 from encore.plans.common import all_days, latest_day
 from encore.session import run_folder
 from encore.sources import landed
-from encore.sources.landed import CHANNEL_MAP_SCHEMA, REGISTRY_SCHEMA
-from encore.sources.sinks import write_lookup_csv
+from encore.sources.landed import CHANNEL_MAP_SCHEMA
+from encore.sources.sinks import write_lookup_csv, write_lookup_versions
 
 
 def pending_artists(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +36,7 @@ def refresh_step(spark: SparkSession, roster: DataFrame, registry: DataFrame, hi
         # nothing to look up: this day's version is the previous one
         return registry, False
     write_lookup_csv(identity.append_registry(registry, resolved), out)
-    return spark.read.schema(REGISTRY_SCHEMA).csv(out, sep=";", header=True), True
+    return landed.read_registry(spark, out), True
 
 
 def refresh_registry(spark: SparkSession, root: str, day=None, out: str | None = None,
@@ -59,26 +57,20 @@ def refresh_registry(spark: SparkSession, root: str, day=None, out: str | None =
     return reg.select("name", "name_common", "id")
 
 
-def _replay(spark: SparkSession, root: str, roster: DataFrame, out: str):
-    """Refresh the registry for every landed day in order, each version at its own path under ``out``.
+def _replay(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame, list]:
+    """Replay the daily refreshes and write the registry of each day that had names to look up to its own path.
 
-    Yields ``(day, registry, added rows)``, first the starting registry with
-    day None; a day without pending names has None for its added rows.
+    Returns the starting registry, the rows added, the names pending at first
+    (see :func:`identity.replay_refreshes`) and those days.
     """
-    p = landed.payloads(spark, root)
-    start = landed.registry(spark, root).select("name", "name_common", "id").distinct()
-    start_path = f"{out}/start"
-    write_lookup_csv(start, start_path)
-    reg = spark.read.schema(REGISTRY_SCHEMA).csv(start_path, sep=";", header=True)
-    yield None, reg, start
-    # one scan of the responses: every day's first search hits, kept as a small table
-    hits_path = f"{out}/first_hits"
-    identity.first_search_hits(p).write.parquet(hits_path)
-    hits = spark.read.parquet(hits_path)
-    for day in all_days(p):
-        nxt, written = refresh_step(spark, roster, reg, hits, day, f"{out}/date_save={day}")
-        yield day, nxt, nxt.subtract(reg) if written else None
-        reg = nxt
+    p, start = landed.payloads(spark, root), landed.registry(spark, root).select("name", "name_common", "id").distinct()
+    added, pending = identity.replay_refreshes(landed.roster(spark, root), start, identity.first_search_hits(p))
+    added = added.checkpoint()
+    last, never = pending.agg(F.max("known"), F.count_if(F.col("known").isNull())).first()
+    days = [d for d in all_days(p) if never or last and d <= last]
+    if days:
+        write_lookup_versions(identity.registry_versions(start, added, days), out)
+    return start, added, pending, days
 
 
 def registry_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -86,28 +78,19 @@ def registry_replay(spark: SparkSession, root: str, out: str | None = None) -> D
 
     Returns the final registry with the first day each row appeared (null for the starting rows).
     """
-    roster = landed.roster(spark, root).cache()
-    parts = [
-        fresh.withColumn("added", F.lit(day).cast("date"))
-        for day, _, fresh in _replay(spark, root, roster, out or run_folder(spark, "registry_replay")) if fresh is not None
-    ]
-    return reduce(DataFrame.unionByName, parts).groupBy("name", "name_common", "id").agg(F.min("added").alias("added"))
+    start, added, _, _ = _replay(spark, root, out or run_folder(spark, "registry_replay"))
+    return start.withColumn("added", F.lit(None).cast("date")).unionByName(added)
 
 
 def registry_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """What each day of the registry replay changed: the rows it added and the names it left pending."""
-    roster = landed.roster(spark, root).cache()
-    none = F.lit(None).cast("string")
-    parts = [spark.createDataFrame([], f"{REGISTRY_SCHEMA}, change string, date_save date")]
-    for day, reg, fresh in _replay(spark, root, roster, out or run_folder(spark, "registry_changes")):
-        if fresh is None or day is None:
-            continue  # the start, or a day with no name to look up
-        pending = identity.pending_artists(roster, reg).select(
-            none.alias("name"), F.col("artists").alias("name_common"), none.alias("id"), F.lit("pending").alias("change")
-        )
-        changes = fresh.withColumn("change", F.lit("added")).unionByName(pending)
-        parts.append(changes.withColumn("date_save", F.lit(day).cast("date")))
-    return reduce(DataFrame.unionByName, parts).select("date_save", "change", "name", "name_common", "id")
+    _, added, pending, days = _replay(spark, root, out or run_folder(spark, "registry_changes"))
+    none, every = F.lit(None).cast("string"), F.array(*[F.lit(d).cast("date") for d in days]).cast("array<date>")
+    left = F.filter(every, lambda d: F.col("known").isNull() | (F.col("known") > d))
+    names = pending.select(
+        F.explode(left).alias("date_save"), F.lit("pending").alias("change"), none.alias("name"),
+        F.col("artists").alias("name_common"), none.alias("id"))
+    return added.select(F.col("added").alias("date_save"), F.lit("added").alias("change"), "name", "name_common", "id").unionByName(names)
 
 
 def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,9 @@ from encore.functions.text import BOM
 
 REGISTRY_SCHEMA = "name string, name_common string, id string"
 CHANNEL_MAP_SCHEMA = "artist string, channel string, username string"
+#: How lookup CSV files are written and read, and the text that stands for an absent value.
+LOOKUP_FORMAT = {"sep": ";", "header": True, "escape": '"'}
+NO_VALUE = "\\N"
 PAYLOAD_COLUMNS = ["endpoint", "request_key", "page", "status", "body", "date_save", "fetched_at"]
 VISIT_COLUMNS = ["kind", "artist", "pos", "url", "html", "date_save", "visited_at"]
 
@@ -93,14 +96,20 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """The registry CSV (``;``, header); a missing path gives an empty typed table."""
     if not _path_exists(spark, path):
         return spark.createDataFrame([], REGISTRY_SCHEMA)
-    return spark.read.schema(REGISTRY_SCHEMA).csv(path, sep=";", header=True)
+    return spark.read.schema(REGISTRY_SCHEMA).options(**LOOKUP_FORMAT, multiLine=True, nullValue=NO_VALUE).csv(path)
+
+
+def read_registry_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every day's registry under ``root``, with its ``date_save``."""
+    schema = f"{REGISTRY_SCHEMA}, date_save date"
+    return spark.read.schema(schema).options(**LOOKUP_FORMAT, multiLine=True, nullValue=NO_VALUE).csv(root)
 
 
 def read_channel_map(spark: SparkSession, path: str) -> DataFrame:
     """The channel map CSV (``;``, header), where the text ``Null`` means absent."""
     if not _path_exists(spark, path):
         return spark.createDataFrame([], CHANNEL_MAP_SCHEMA)
-    return spark.read.schema(CHANNEL_MAP_SCHEMA).csv(path, sep=";", header=True, nullValue="Null")
+    return spark.read.schema(CHANNEL_MAP_SCHEMA).options(**LOOKUP_FORMAT, multiLine=True, nullValue="Null").csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema=None) -> DataFrame:

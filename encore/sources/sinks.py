@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import format_day, legacy_date
+from encore.sources.landed import LOOKUP_FORMAT, NO_VALUE
 
 SUCCESS = "_SUCCESS"
 #: CSV text is written as it is, outer spaces included.
 EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Lookup files: quotes are doubled, and an absent value has a text of its own, so every name can be read back.
+LOOKUP = {**LOOKUP_FORMAT, **EXACT}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -102,19 +105,21 @@ def write_snapshot(df: DataFrame, root: str, day, column: str = "date_save") ->
     return bool(write_daily_partitions(df.filter(F.col(column) == F.lit(day)), root, column, [day]))
 
 
-def write_lookup_csv(df: DataFrame, path: str, null_text: str | None = None) -> str:
+def write_lookup_csv(df: DataFrame, path: str, null_text: str = NO_VALUE) -> str:
     """Write a lookup table (registry, channel map) as one ``;`` CSV with header to a new path.
 
     The target must not exist, so a lookup is never rewritten over the table
     it was read from.  ``null_text`` is written for absent values.
     """
-    writer = df.repartition(1).write.mode("errorifexists").options(sep=";", header=True, **EXACT)
-    if null_text is not None:
-        writer = writer.option("nullValue", null_text)
-    writer.csv(path)
+    df.repartition(1).write.mode("errorifexists").options(**LOOKUP, nullValue=null_text).csv(path)
     return path
 
 
+def write_lookup_versions(versions: DataFrame, root: str, column: str = "date_save") -> None:
+    """Write each day's version of a lookup table as one CSV under ``<root>/<column>=<day>``, all by one job."""
+    versions.repartition(column).write.mode("errorifexists").options(**LOOKUP, nullValue=NO_VALUE).partitionBy(column).csv(root)
+
+
 def write_dated_csv(df: DataFrame, root: str, day) -> str:
     """One comma CSV with header in ``<root>/<ISO day>``; a rerun of the day replaces it."""
     if isinstance(day, (dt.date, dt.datetime)):
