@@ -20,8 +20,6 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_HOST_RATE = 0.5
-#: A three-word window is one long: 40 bits of its hash, then its place in 24 bits.
-PLACE_BITS = 24
 
 
 def _count_of(text: Column, characters: str) -> Column:
@@ -29,25 +27,23 @@ def _count_of(text: Column, characters: str) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """The three-word windows of a text, equal ones side by side."""
+    """The three-word windows of a text, as their hash and place, equal ones side by side."""
     places = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array().cast("array<int>"))
-    return F.sort_array(F.transform(places, lambda i: F.shiftleft(
-        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), PLACE_BITS).bitwiseOR(i.cast("bigint"))))
+    return F.sort_array(F.transform(places, lambda i: F.struct(
+        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("place"))))
 
 
 def _repeated_places(words: Column, windows: Column) -> Column:
-    """Places of the windows that occur again; windows with the same hash bits are compared word by word."""
-    low = (1 << PLACE_BITS) - 1
+    """Places of the windows that occur again; windows with the same hash are compared word by word."""
 
     def same(v: Column, other: Column) -> Column:
-        i, j = v.bitwiseAND(low).cast("int"), other.bitwiseAND(low).cast("int")
-        equal = F.get(words, i) == F.get(words, j)
-        for k in (1, 2):
-            equal = equal & (F.get(words, i + k) == F.get(words, j + k))
-        return F.coalesce(v.bitwiseXOR(other).between(0, low) & equal, F.lit(False))
+        equal = v["hash"] == other["hash"]
+        for k in range(3):
+            equal = equal & (F.get(words, v["place"] + k) == F.get(words, other["place"] + k))
+        return F.coalesce(equal, F.lit(False))
 
     found = F.filter(windows, lambda v, k: same(v, F.get(windows, k + 1)) | same(v, F.get(windows, k - 1)))
-    return F.sort_array(F.transform(found, lambda v: v.bitwiseAND(low)))
+    return F.sort_array(F.transform(found, lambda v: v["place"]))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ the ``response``; the others are ``revisit`` records that refer to it.
 from __future__ import annotations
 
 import base64
+import datetime
 import gzip
 import hashlib
 import re
@@ -88,9 +89,9 @@ def _files(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
 
 
-def _header(page: int | None, url: str | None, digest: str, length: int, first: int | None) -> bytes:
+def _header(page: int | None, url: str | None, digest: str, length: int, first: int | None, date: str) -> bytes:
     fields = {
-        "WARC-Type": "response" if first is None else "revisit",
+        "WARC-Type": "response" if first is None else "revisit", "WARC-Date": date,
         "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>",
         "WARC-Target-URI": re.sub(r"\s+", "%20", url or ""), "WARC-Payload-Digest": f"sha1:{digest}"}
     if first is not None:
@@ -99,11 +100,13 @@ def _header(page: int | None, url: str | None, digest: str, length: int, first:
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n"
 
 
-def write_archives(pages: DataFrame, folder: str, least: int = 0, chunk: int = CHUNK) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, least: int = 0, chunk: int = CHUNK,
+                   date: datetime.datetime | None = None) -> DataFrame:
     """Write one record for each row of ``pages`` (page_id, url, html) to compressed archives in ``folder``.
 
     Pages with equal payloads of at least ``least`` bytes are stored once; of
     equal rows that repeat the smallest page id each is a response.
+    Records carry ``date``, by default the time of this call.
     ``folder`` must be open to all executors.  A task names its archives anew
     each time it runs, and only those of tasks that ended well are returned, one
     ``archive`` path per row.
@@ -118,6 +121,8 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, chunk: int = C
     stored = rows.join(roles, same).select(
         "page_id", "url", "payload_digest", "first", F.when(F.col("first").isNull(), F.col("html")).alias("html"))
 
+    stamp = (date or datetime.datetime.now(datetime.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _files(folder)
         out, names, packer = None, [], None
@@ -131,7 +136,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, chunk: int = C
                         names.append(f"{folder}/{uuid.uuid4().hex}.warc.gz")
                         out = files.open_output_stream(f"{root}/{names[-1].rpartition('/')[2]}", compression=None)
                     packer = zlib.compressobj(3, zlib.DEFLATED, 31)
-                    out.write(packer.compress(_header(page, url, digest, size, first)))
+                    out.write(packer.compress(_header(page, url, digest, size, first, stamp)))
                 out.write(packer.compress(data.as_buffer()))
                 if last:
                     out.write(packer.compress(b"\r\n\r\n") + packer.flush())
@@ -180,7 +185,8 @@ def read_archives(archives: DataFrame, chunk: int = CHUNK) -> DataFrame:
                 with files.open_input_stream(path, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
                     yield from _batches(_records(stream, chunk), schema)
 
-    return archives.select("archive").repartition("archive").mapInArrow(
+    # a task for each archive: the list is short, so Spark would hand it to one task otherwise
+    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(
         run, f"page_id bigint, url string, record_type string, stored_digest string, refers_to bigint, {CHUNKS}")
 
 

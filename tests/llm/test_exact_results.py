@@ -1,11 +1,14 @@
 """The corpus operators against plain versions of the same rule, on the landed documents and on rows with odd texts."""
 
 import base64
+import datetime
+import gzip
 import hashlib
 import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.llm import exact_dedup, mixing, near_dedup, packing, quality, repeated_text, tokens, warc
 from encore.llm.tables import read_table
@@ -118,6 +121,18 @@ def test_text_measures(docs):
     assert Counter(map(tuple, found)) == want
 
 
+def test_verdicts_follow_rules_and_host_rates(spark):
+    good, short = " ".join(f"w{i}" for i in range(60)), "too short"
+    # a host whose documents mostly fail takes its good ones with it; one bad page does not condemn a small host
+    rows = [(i, good if i % 4 == 0 else short, "bad") for i in range(80)] + [(100 + i, good, "fine") for i in range(200)]
+    rows += [(400, short, "small"), (401, good, "small"), (402, good + " " + " ".join(["a b c"] * 40), None)]
+    found = {r.doc_id: r for r in quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    for i, text, source in rows:
+        assert found[i].base_failed == (text == short or i == 402)
+        assert found[i].kept == (not found[i].base_failed and source != "bad")
+    assert 0.5 < found[0].host_rate < 0.75 and found[401].host_rate < 0.5 and found[100].host_rate < 0.01
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     assert Counter((r.doc_id, r.size) for r in rows) == Counter((i, len(WORD.findall(t))) for i, t, _ in texts(docs))
@@ -158,6 +173,28 @@ def test_archives_round_trip(spark):
     assert not warc.archived_records(warc.write_archives(pages.limit(0), run_folder(spark, "warc"))).count()
 
 
+def test_archives_are_read_in_several_tasks(spark):
+    pages, folder = spark.range(9).selectExpr("id AS page_id", "'u' AS url", "repeat(string(id), 50) AS html"), run_folder(spark, "warc")
+    parts = [warc.write_archives(pages.filter(f"page_id % 3 = {i}"), folder, date=datetime.datetime(2026, 5, 4, 3, 2, 1)) for i in range(3)]
+    archives = parts[0].union(parts[1]).union(parts[2])
+    names = [r.archive for r in archives.collect()]
+    tasks = warc.read_archives(archives).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert len(names) > 2 and tasks == len(names)
+    with gzip.open(names[0].removeprefix("file:")) as archive:
+        assert b"WARC-Date: 2026-05-04T03:02:01Z\r\n" in archive.read()
+
+
+def test_archived_pages_equal_a_plain_digest(spark, sf001):
+    pages = [(r.page_id, (r.html or "").encode()) for r in read_table(spark, sf001, "pages").collect()]
+    first = {}
+    for page, data in sorted(pages):
+        first.setdefault(data, page)
+    want = {(page, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "revisit" if first[data] != page else "response",
+             first[data] if first[data] != page else None) for page, data in pages}
+    found = [tuple(r) for r in warc.archive_pages(spark, sf001).collect()]
+    assert len(found) == len(want) and set(found) == want
+
+
 def test_equal_stretches_do_not_make_a_group_large(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "_stretches", None)
     rows = [(1, b"k", b"ab" * 200, 1, bytes([i]), 0) for i in range(9)]

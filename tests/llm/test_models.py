@@ -1,9 +1,12 @@
 """Held-out accuracy of the language and toxicity models, and exact token counts of prefixes."""
 
+import math
 import os
 import random
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from encore.llm import language, tokens, toxicity
 
 
@@ -14,27 +17,53 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 
 def test_texts_without_letters_are_undetermined(spark):
-    docs = spark.createDataFrame([(None,), ("",), ("12 !",), ("the",)], "text string")
-    found = language.predict_language(docs, {"en": " the and ", "fr": " le la "}).collect()
-    assert [r.lang_pred for r in found] == ["und", "und", "und", "en"]
-    assert language.predict_language(docs, {}).filter("lang_pred != 'und'").isEmpty()
-
-
-def test_texts_with_letters_stay_without_labels(spark):
-    rows = [(1, None, None), (2, "", None), (3, "12 !", None), (4, "the", None), (5, "слово 7", None)]
-    found = language.drop_undetermined(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    assert sorted(map(tuple, found.collect())) == rows[3:]
+    texts = [None, "", "12 !", "½ ²", "Ⅷ", "①", "the", "① the", "ª"]
+    found = language.predict_language(spark.createDataFrame([(t,) for t in texts], "text string"), {"en": " the and ", "fr": " le la "}).collect()
+    assert [r.lang_pred == "und" for r in found] == [True] * 6 + [False] * 3 and found[6].lang_pred == "en"
+    assert language.predict_language(spark.createDataFrame([("the",)], "text string"), {}).first().lang_pred == "und"
+
+
+def test_prediction_equals_a_plain_parse(spark, sf001):
+    learned = {"a": " the cat sat on the mat and the hat ", "b": " le chat est sur la table et le mur "}
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+
+    def phrases(text, known):
+        count, start = 0, 0
+        while start < len(text):
+            end = start + 1
+            while end <= len(text) and text[start:end] in known:
+                end += 1
+            start, count = max(end - 1, start + 1), count + 1
+        return count
+
+    for r in language.predict_language(docs, learned).collect():
+        text = "".join(c if c.isalpha() else " " for c in (r.text or "").lower())
+        text = f" {' '.join(text.split())} "
+        parts = [text[i:i + language.STRETCH] for i in range(0, len(text), language.STRETCH)]
+        costs = {k: sum(phrases(part, v) for part in parts) * math.log2(len(v) + 2) for k, v in learned.items()}
+        assert r.lang_pred == (min(sorted(costs), key=costs.get) if text.strip() else "und")
+
+
+def test_missing_languages_are_filled(spark):
+    rows = [(1, None, None, 7), (2, "", "en", 7), (3, "12 !", None, 7), (4, "le chat", None, 7), (5, "the cat", None, 7), (5, "the cat", None, 7)]
+    labelled = [(6, "the cat sat on the mat", "en", 7), (7, "le chat est sur la table", "fr", 7), (8, "the end", "xx", 7)]
+    schema = "doc_id long, text string, lang string, lang_pred int"
+    found = language.fill_language(spark.createDataFrame(rows + labelled[:2], schema))
+    assert sorted(map(tuple, found.collect())) == [(4, "le chat", "fr", 7), *[(5, "the cat", "en", 7)] * 2, *labelled[:2]]
+    assert sorted(map(tuple, language.fill_language(spark.createDataFrame(rows, schema).filter("doc_id != 2")).collect())) == [rows[3], *rows[4:]]
+    assert language.fill_language(spark.createDataFrame([], schema)).isEmpty()
 
 
 def test_languages_with_few_different_texts_are_learned(spark):
-    rows = [(f"l{i}", f"word{chr(97 + i)}") for i in range(12)] * 50
-    learned = language.learn_words(spark.createDataFrame(rows, "lang string, text string"), texts=5)
-    assert learned == {lang: f" {text} " for lang, text in rows}
+    rows = [(f"l{i}", f"word {chr(97 + i)}") for i in range(12)] * 50
+    learned = language.learn_languages(spark.createDataFrame(rows, "lang string, text string"), chars=5)
+    assert learned == dict(rows)
 
 
 def test_automaton_takes_longest_known_strings():
-    automaton = language.SuffixAutomaton("banana bread")
-    assert [automaton.phrases(x) for x in ("anana", "nab", "breadbanana", "xban")] == [1, 2, 2, 2]
+    known = language.Models({"en": "banana bread"})
+    texts = ["anana", "banana bread", "Bread!  banana", "xbanx", "½", ""]
+    assert known.phrases(texts).ravel().tolist() == [2, 1, 2, 5, 0, 0]
 
 
 def test_toxicity_of_unseen_labels(spark):
