@@ -19,9 +19,8 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -33,74 +32,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm.batches import text_slices
+from encore.llm.batches import text_buffer, text_slices
 from encore.llm.tables import read_table, saved
 from encore.llm.tokens import PLAIN, coder, default_tokenizer
 
 SPACE_MARK = "▁"
 RUN_BYTES = 8 << 20
-KNOWN_CHUNKS = 200_000
 #: Each part of the ids merges about this many runs' entries at a time, in passes of at most MERGED runs.
 PARTS = 64
 MERGED = 512
 DOCUMENT = "struct<doc_id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string>"
 
 
+def _joined(names: pa.Array, ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All ids of several texts, the names they stand for as one buffer, the end of each name and of each text there."""
+    every = np.concatenate([np.zeros(0, np.int64), *ids])
+    data, ends = text_buffer(names.take(pa.array(every)))
+    return every, data, ends[1:], ends[np.cumsum([0, *map(len, ids)])]
+
+
 class Aligner:
-    """The aligned tokens of stretches of text between single spaces, which no token of either side crosses."""
+    """Both tokenizers, with the bytes of their ids, to align whole texts in bulk."""
 
     def __init__(self, byte_pairs: str, pieces: str):
-        self.plain = coder(byte_pairs)
+        self.plain = coder(byte_pairs).coder
         self.library = Tokenizer.from_file(byte_pairs)
         self.library.encode_special_tokens = True
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        self.lengths: dict[int, bytes] = {}
-        self.known: dict[str, tuple] = {}
+        known = coder(byte_pairs).texts
+        left = [known.get(i, b"") for i in range(self.library.get_vocab_size())]
+        right = [self._piece_bytes(i) for i in range(self.pieces.vocab_size())]
+        self.names = [pa.array(side, pa.binary()) for side in (left, right)]
+        # ids as text, followed by what separates them from the next one
+        self.count = max(len(left), len(right))
+        self.written = pa.array([f"{i}{after}" for after in ",|;" for i in range(self.count)])
 
     def _piece_bytes(self, i: int) -> bytes:
-        found = self.lengths.get(i)
-        if found is None:
-            piece = self.pieces.id_to_piece(i)
-            found = bytes([int(piece[3:-1], 16)]) if self.pieces.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
-            self.lengths[i] = found
-        return found
-
-    def align(self, chunk: str) -> tuple | None:
-        """(groups as text, tokens of both sides, groups, linked id pairs) of a space and ``chunk``; None if bytes differ."""
-        text = " " + chunk
+        piece = self.pieces.id_to_piece(i)
+        return bytes([int(piece[3:-1], 16)]) if self.pieces.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
+
+    def _encode(self, text: str) -> np.ndarray:
+        if not text:
+            return np.zeros(0, np.int64)
         if PLAIN.fullmatch(text):
-            left = self.plain.coder.encode(text, disallowed_special=())
-        else:
-            left = self.library.encode(text, add_special_tokens=False).ids
-        right = self.pieces.encode(chunk)
-        whole, first, second = text.encode(), self.plain.texts, [self._piece_bytes(i) for i in right]
-        names = [first.get(i, b"") for i in left]
-        if b"".join(names) != whole or b"".join(second) != whole:
-            return None
-        groups, pairs, i, j, end, other = [], [], 0, 0, len(names[0]), len(second[0])
-        start = 0, 0
-        while True:
-            pairs.append((right[j], left[i]))
-            if end == other:
-                groups.append(f"{','.join(map(str, left[start[0]:i + 1]))}|{','.join(map(str, right[start[1]:j + 1]))}")
-                i, j = i + 1, j + 1
-                start = i, j
-                if i == len(left):
-                    return ";".join(groups), len(left), len(right), len(groups), pairs
-                end, other = end + len(names[i]), other + len(second[j])
-            elif end < other:
-                i += 1
-                end += len(names[i])
-            else:
-                j += 1
-                other += len(second[j])
-
-    def __call__(self, chunk: str) -> tuple | None:
-        if chunk not in self.known:
-            if len(self.known) > KNOWN_CHUNKS:
-                self.known.clear()
-            self.known[chunk] = self.align(chunk)
-        return self.known[chunk]
+            return self.plain.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
+        return np.array(self.library.encode(" " + text, add_special_tokens=False).ids, np.int64)
+
+    def align(self, texts: list[str]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+        """For each text (tokens of both sides, groups, links, digest of the groups); the id pair and text number of all links."""
+        ids = [list(map(self._encode, texts)), [np.array(x, np.int64) for x in self.pieces.encode(texts, num_threads=1)]]
+        whole = [f" {t}".encode() if t else b"" for t in texts]
+        for side, names in zip(ids, self.names):
+            _, data, _, ends = _joined(names, side)
+            for i, text in enumerate(whole):
+                if data[ends[i] : ends[i + 1]].tobytes() != text:
+                    ids[0][i] = ids[1][i] = np.zeros(0, np.int64)
+                    whole[i] = None
+        (a, _, a_ends, texts_end), (b, _, b_ends, _) = (_joined(names, side) for side, names in zip(ids, self.names))
+        # bit 0: a token of side a ends at this byte, bit 1: one of side b; each stretch between ends is a link
+        marks = np.zeros(texts_end[-1] + 1, np.uint8)
+        marks[a_ends] = 1
+        marks[b_ends] |= 2
+        at = np.flatnonzero(marks)
+        ended = marks[at]
+        first, second = ended & 1, ended >> 1
+        pair = (b[np.cumsum(second, dtype=np.int64) - second] << 32) + a[np.cumsum(first, dtype=np.int64) - first]
+        links = np.searchsorted(at, texts_end, "right")
+        groups = np.r_[0, np.cumsum(ended == 3)][links]
+        # the groups as text: a token stands behind those of all groups before, side a before side b
+        a_last, b_last = marks[a_ends] == 3, marks[b_ends] == 3
+        a_starts, b_starts = np.r_[0, np.flatnonzero(a_last) + 1], np.r_[0, np.flatnonzero(b_last) + 1]
+        codes = np.zeros(len(a) + len(b), np.int64)
+        codes[np.arange(len(a)) + b_starts[np.cumsum(a_last) - a_last]] = a + self.count * a_last
+        codes[np.arange(len(b)) + a_starts[np.cumsum(b_last) - b_last + 1]] = b + 2 * self.count * b_last
+        sizes = [list(map(len, side)) for side in ids]
+        data, ends = text_buffer(self.written.take(pa.array(codes)))
+        cuts = ends[np.cumsum([0, *map(sum, zip(*sizes))])].tolist()
+        digests = [hashlib.sha256(data[s : e - 1]).hexdigest() if e > s else "" for s, e in zip(cuts, cuts[1:])]
+        return (list(zip(*sizes, np.diff(groups).tolist(), np.diff(links).tolist(), digests)), pair,
+                np.repeat(np.arange(len(texts)), np.diff(links)))
 
 
 def _pack(*columns: np.ndarray) -> bytes:
@@ -117,44 +127,13 @@ def _unpack(block: bytes) -> list[np.ndarray]:
         return [c.to_numpy() for c in found.read_all().columns]
 
 
-class Run:
-    """Documents aligned by one task, up to a number of bytes."""
-
-    def __init__(self, aligner: Aligner):
-        self.aligner, self.places = aligner, {}
-        self.chunks: list[tuple | None] = []
-        self.docs: list[tuple] = []
-        self.words: list[np.ndarray] = []
-
-    def add(self, doc_id: int | None, text: str) -> None:
-        parts = self.aligner.plain.chunks(text) if text else []
-        for part in parts:
-            if part not in self.places:
-                self.places[part] = len(self.chunks)
-                self.chunks.append(self.aligner(part))
-        at = [self.places[p] for p in parts]
-        found = [self.chunks[i] for i in at]
-        if not found or None in found:
-            self.docs.append((doc_id, 0, 0, 0, 0, ""))
-            self.words.append(np.zeros(0, np.int64))
-            return
-        n_a, n_b, n_groups = (sum(map(itemgetter(k), found)) for k in (1, 2, 3))
-        digest = hashlib.sha256(";".join(map(itemgetter(0), found)).encode()).hexdigest()
-        self.docs.append((doc_id, n_a, n_b, n_groups, n_a + n_b - n_groups, digest))
-        self.words.append(np.array(at, np.int64))
-
-    def records(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(pair, document, links), by pair and document; a pair is the second side's id and the first's in 32 bits each."""
-        linked = [(b << 32) + a for c in self.chunks if c for b, a in c[4]]
-        sizes = np.array([len(c[4]) if c else 0 for c in self.chunks], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        words = np.concatenate([np.zeros(0, np.int64), *self.words])
-        doc = np.repeat(np.arange(len(self.words)), [len(w) for w in self.words])
-        n = sizes[words]
-        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(starts[words], n)
-        names, rank = np.unique(np.array(linked, np.int64), return_inverse=True)
-        both, links = np.unique(rank[place] * np.int64(len(self.words)) + np.repeat(doc, n), return_counts=True)
-        return names[both // max(1, len(self.words))], both % max(1, len(self.words)), links
+def records(pair: list[np.ndarray], doc: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(pair, document, number of links), by pair and document, from the links of documents in their order."""
+    pairs, docs = np.concatenate([np.zeros(0, np.int64), *pair]), np.concatenate([np.zeros(0, np.int64), *doc])
+    order = np.argsort(pairs, kind="stable")
+    pairs, docs = pairs[order], docs[order]
+    new = np.flatnonzero(np.r_[len(pairs) > 0, (pairs[1:] != pairs[:-1]) | (docs[1:] != docs[:-1])])
+    return pairs[new], docs[new], np.diff(np.r_[new, len(pairs)])
 
 
 def aligned_runs(docs: DataFrame, byte_pairs: str, pieces: str, run_bytes: int = RUN_BYTES, parts: int = PARTS) -> DataFrame:
@@ -170,27 +149,30 @@ def aligned_runs(docs: DataFrame, byte_pairs: str, pieces: str, run_bytes: int =
                 [(n, pa.int64()) for n in ("doc_id", "n_a", "n_b", "n_groups", "n_links")] + [("groups_sha256", pa.string())])))])
         number = TaskContext.get().partitionId() << 32
 
-        def rows(built: Run) -> pa.RecordBatch:
-            pair, doc, links = built.records()
+        def rows() -> pa.RecordBatch:
+            pair, doc, links = records(pairs, numbers)
             names, first = np.unique(pair, return_index=True)
             totals = np.add.reduceat(links, first) if len(first) else links
             part = (names >> 32) % parts
             found = [{"run": number, "part": None, "block": _pack(pair, doc.astype(np.int32), links), "docs": [
-                dict(zip(("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"), d)) for d in built.docs]}]
+                dict(zip(("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"), d)) for d in held]}]
             for k in np.unique(part).tolist():
                 found.append({"run": number, "part": k, "block": _pack(names[part == k], totals[part == k]), "docs": None})
             return pa.RecordBatch.from_pylist(found, schema)
 
-        built, size = Run(aligner), 0
+        held, pairs, numbers, size = [], [], [], 0
         for batch in text_slices(batches, "text"):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                built.add(doc_id, text or "")
-                size += len(text or "")
-                if size >= run_bytes:
-                    yield rows(built)
-                    built, size, number = Run(aligner), 0, number + 1
-        if built.docs:
-            yield rows(built)
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            found, pair, doc = aligner.align(texts)
+            pairs.append(pair)
+            numbers.append(doc + len(held))
+            held += [(i, *f) for i, f in zip(batch.column("doc_id").to_pylist(), found)]
+            size += sum(map(len, texts))
+            if size >= run_bytes:
+                yield rows()
+                held, pairs, numbers, size, number = [], [], [], 0, number + 1
+        if held:
+            yield rows()
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         run, f"run bigint, part int, block binary, docs array<{DOCUMENT}>")
