@@ -7,8 +7,17 @@ parts of a body are never materialised.
 
 from __future__ import annotations
 
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Ship this module's code with the UDF itself, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # (JSON path, Spark DDL) of the entity array in each endpoint's body.
 ARTIST = "struct<id:string,name:string,followers:struct<total:bigint>,popularity:bigint>"
@@ -87,3 +96,36 @@ def field(v, spec: tuple[str, str]) -> Column:
     """Read a declared (path, type) out of a parsed body; null when absent or of another shape."""
     path, ddl = spec
     return F.try_variant_get(v, path, ddl)
+
+
+FIELDS_TYPE = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("type", T.StringType())]))
+
+
+class _Object(list):
+    """The (key, value) pairs of a JSON object; a key may repeat."""
+
+
+def found_fields(body: str) -> list[tuple[str, str]]:
+    """Every (path, type) in a JSON text, once each, in order; elements of an array share the path ``[]``."""
+    # only the kind of a number matters, so long ones are not converted
+    top = json.loads(body, object_pairs_hook=_Object, parse_int=lambda _: 0, parse_float=lambda _: 0.5)
+    found, open_values = set(), [("", top)]
+    while open_values:
+        path, value = open_values.pop()
+        if isinstance(value, _Object):
+            kind = "object"
+            open_values += [(f"{path}.{key}" if path else key, v) for key, v in value]
+        elif isinstance(value, list):
+            kind = "array"
+            open_values += [(f"{path}[]", v) for v in value]
+        else:
+            kind = {str: "string", bool: "boolean", int: "integer", float: "decimal"}.get(type(value), "null")
+        if value is not top:
+            found.add((path, kind))
+    return sorted(found)
+
+
+@F.pandas_udf(FIELDS_TYPE)
+def fields_of(body: pd.Series) -> pd.Series:
+    """:func:`found_fields` of each body."""
+    return body.map(lambda b: [{"path": p, "type": t} for p, t in found_fields(b)])

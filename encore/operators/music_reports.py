@@ -326,3 +326,17 @@ def snapshot_differences(before: DataFrame, after: DataFrame) -> DataFrame:
         F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"),
         F.count_if(F.col("new") == 0).alias("removed"), F.count_if(F.col("old") == 0).alias("added"),
     )
+
+
+def track_history(history: DataFrame) -> DataFrame:
+    """Each track row of a snapshot history by artist, track and date, with the change since its closest earlier date.
+
+    Repeated rows count once: the largest popularity and the smallest name stand.
+    """
+    digits = F.when(F.col("track_popularity").rlike("^[0-9]+$"), F.col("track_popularity").try_cast("bigint"))
+    daily = history.filter((F.col("type") == "track") & (F.col("track_id") != "")).groupBy("artist_id", "track_id", "date_save").agg(
+        F.min("track_name").alias("track_name"), F.max(digits).alias("popularity"))
+    w = Window.partitionBy("artist_id", "track_id").orderBy("date_save")
+    return daily.select(
+        "*", (F.col("popularity") - F.lag("popularity").over(w)).alias("popularity_change"),
+        F.datediff("date_save", F.lag("date_save").over(w)).alias("days_since"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.json import ENDPOINT_SCHEMAS, LIST_COLUMNS, field, list_column, parsed
+from encore.functions.json import ENDPOINT_SCHEMAS, LIST_COLUMNS, field, fields_of, list_column, parsed
 from encore.functions.text import utc_date
 
 REQUEST = ["date_save", "endpoint", "request_key", "page"]
@@ -198,3 +198,18 @@ def late_rows_report(payloads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("late_rows"),
         F.max(F.datediff("landed_day", "date_save")).cast("int").alias("max_delay_days"),
     )
+
+
+def field_drift(payloads: DataFrame) -> DataFrame:
+    """Which fields the usable responses of each endpoint carry, by path and type, in how many and from when to when.
+
+    A body is reduced to the list of its fields before anything moves, and
+    most bodies of an endpoint have one of few such lists, so they are counted
+    as wholes first.
+    """
+    good = payloads.filter((F.col("status") == 200) & parsed("body").isNotNull())
+    lists = good.select(*REQUEST, fields_of("body").alias("fields")).dropDuplicates(REQUEST)
+    days = F.min("date_save").alias("first_seen"), F.max("date_save").alias("last_seen")
+    kinds = lists.groupBy("endpoint", "fields").agg(F.count(F.lit(1)).alias("responses"), *days)
+    return kinds.select("*", F.explode("fields").alias("field")).groupBy("endpoint", "field.path", "field.type").agg(
+        F.sum("responses").alias("responses"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))

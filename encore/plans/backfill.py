@@ -18,28 +18,11 @@ from encore.plans.common import all_days, as_list
 from encore.plans.tables import parsed_tables
 from encore.session import run_folder
 from encore.sources import landed
-from encore.sources.sinks import day_state, mark_day, write_lookup_versions
+from encore.sources.sinks import day_state, replace_days, write_lookup_versions
 
 COLLECTORS = ("music", "video", "post")
 
 
-def commit_days(df: DataFrame, root: str, days: list, column: str = "date_save") -> None:
-    """Write the given days of ``df`` under ``root`` (replacing only those partitions) and mark each complete."""
-    spark = df.sparkSession
-    if not days:
-        return
-    (
-        df.filter(F.col(column).isin(days))
-        .hint("rebalance", F.col(column))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(root)
-    )
-    for day in days:
-        mark_day(spark, root, day, column)
-
-
 def registry_versions(spark: SparkSession, roster: DataFrame, registry: DataFrame, payloads: DataFrame,
                       days: list, out: str) -> DataFrame:
     """The registry that the refresh of each day leaves, written to ``out`` by day and read back."""
@@ -70,7 +53,7 @@ def backfill_daily_snapshots(spark: SparkSession, root: str, out: str | None = N
             rows = video.video_snapshot(channels, p, v, [day])
         else:
             rows = social.post_snapshot(roster, v, [day])
-        commit_days(rows, f"{out}/{collector}", [day])
+        replace_days(rows, f"{out}/{collector}", [day])
     counts = None
     for c in COLLECTORS:
         saved = (

@@ -22,10 +22,10 @@ def quarantine_payloads(spark: SparkSession, root: str, out: str | None = None)
     )
 
 
-def accepted_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """The responses that continue to the parsers (status 200, complete JSON), copies once."""
-    checked = pl.classify_responses(landed.payloads(spark, root))
-    return checked.filter(F.col("accepted")).drop("reason", "accepted")
+def payload_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that each endpoint's responses carry, with their types and the days on which they were seen."""
+    related = landed.table(spark, root, "related_payloads").select(*landed.PAYLOAD_COLUMNS)
+    return pl.field_drift(landed.payloads(spark, root).unionByName(related))
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:

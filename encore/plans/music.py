@@ -18,7 +18,7 @@ from encore.plans.common import all_days, as_list, latest_day
 from encore.plans.tables import parsed_tables
 from encore.session import run_folder
 from encore.sources import landed
-from encore.sources.sinks import kept_versions, write_daily_partitions
+from encore.sources.sinks import kept_versions, replace_days, write_daily_partitions
 
 MUSIC_ENDPOINTS = ["search", "artists", "top_tracks", "artist_albums", "albums", "tracks"]
 
@@ -223,9 +223,7 @@ def repair_late_snapshots(spark: SparkSession, root: str, out: str | None = None
     )
     report.na.fill(0).write.parquet(f"{work}/report")
     report = spark.read.parquet(f"{work}/report")
-    for day in all_days(report.filter(F.col("removed") + F.col("added") > 0)):
-        rows = repaired.filter(F.col("date_save") == F.lit(day)).drop("date_save")
-        rows.write.mode("overwrite").parquet(f"{out.rstrip('/')}/date_save={day}")
+    replace_days(repaired, out, all_days(report.filter(F.col("removed") + F.col("added") > 0)))
     return report.select("date_save", "late_rows", "rows_before", "rows_after", "removed", "added")
 
 

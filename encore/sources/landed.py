@@ -8,6 +8,9 @@ and ``legacy_snapshots`` (the old snapshot history).
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +20,7 @@ from encore.functions.text import BOM
 
 REGISTRY_SCHEMA = "name string, name_common string, id string"
 CHANNEL_MAP_SCHEMA = "artist string, channel string, username string"
+DAY_FOLDER = re.compile(r"(?:date_save=)?(\d{4})-?(\d{2})-?(\d{2})")
 #: How lookup CSV files are written and read, and the text that stands for an absent value.
 LOOKUP_FORMAT = {"sep": ";", "header": True, "escape": '"'}
 NO_VALUE = "\\N"
@@ -139,13 +143,31 @@ def read_snapshots(spark: SparkSession, root: str, schema=None) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def read_day_folders(spark: SparkSession, root: str, column: str = "date_save") -> DataFrame:
-    """Snapshots kept as bare ``yyyyMMdd`` day folders (no ``key=value`` names) as one table.
+def day_folders(spark: SparkSession, root: str) -> dict[dt.date, str]:
+    """The day folders under ``root``, named ``yyyyMMdd`` or ``date_save=yyyy-MM-dd``, by day."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs, found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), {}
+    for entry in fs.listStatus(path) if fs.exists(path) else []:
+        day = DAY_FOLDER.fullmatch(entry.getPath().getName())
+        if day:
+            found[dt.date(*map(int, day.groups()))] = entry.getPath().toString()
+    return found
+
+
+def read_history(spark: SparkSession, roots, schema: str, days=None) -> DataFrame:
+    """Snapshots kept under several roots, in bare ``yyyyMMdd`` folders or ``date_save=`` partitions, as one table.
 
-    The folders are read recursively and the day is taken from each file's
-    folder name, so no day is skipped and no schema has to be inferred from
-    folder names.
+    ``schema`` is that of the files.  With ``days``, only the folders of those
+    days are listed and opened.  A day found under two roots is read from the first.
     """
-    df = spark.read.option("recursiveFileLookup", "true").parquet(root)
-    day = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})/[^/]*$", 1)
-    return df.withColumn(column, F.to_date(day, "yyyyMMdd"))
+    folders: dict = {}
+    for root in roots:
+        folders = {**day_folders(spark, root), **folders}
+    wanted = [path for day, path in sorted(folders.items()) if days is None or day in days]
+    if not wanted:
+        return spark.createDataFrame([], f"{schema}, date_save date")
+    # the day is in the folder's name in both layouts
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*wanted)
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:date_save=)?(\d{4}-?\d{2}-?\d{2})/[^/]*$", 1)
+    return rows.withColumn("date_save", F.to_date(F.replace(day, F.lit("-"), F.lit("")), "yyyyMMdd"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import format_day, legacy_date
-from encore.sources.landed import LOOKUP_FORMAT, NO_VALUE
+from encore.session import run_folder
+from encore.sources.landed import LOOKUP_FORMAT, NO_VALUE, day_folders
 
 SUCCESS = "_SUCCESS"
 #: CSV text is written as it is, outer spaces included.
@@ -100,6 +101,26 @@ def write_daily_partitions(df: DataFrame, root: str, column: str = "date_save",
     return todo
 
 
+def replace_days(df: DataFrame, root: str, days: list, column: str = "date_save") -> None:
+    """Write the given days of ``df`` under ``root`` and mark each complete.
+
+    Spark's dynamic partition overwrite replaces only those partitions, and only when the job ends well.
+    """
+    spark = df.sparkSession
+    if not days:
+        return
+    (
+        df.filter(F.col(column).isin(days))
+        .hint("rebalance", F.col(column))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(root)
+    )
+    for day in days:
+        mark_day(spark, root, day, column)
+
+
 def write_snapshot(df: DataFrame, root: str, day, column: str = "date_save") -> bool:
     """Write one day's snapshot once; returns False when that day was already complete."""
     return bool(write_daily_partitions(df.filter(F.col(column) == F.lit(day)), root, column, [day]))
@@ -140,20 +161,47 @@ def export_history_csv(history: DataFrame, out: str, files: int = 1, pattern: st
     return rendered
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    p, fs = _fs(spark, source)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"{source} could not become {target}")
+
+
+def write_day_folders(df: DataFrame, root: str, column: str = "date_save") -> list:
+    """Write each day of ``df`` as a bare ``yyyyMMdd`` folder under ``root``, all by one job; returns the days.
+
+    Rows without a day are not written.
+    """
+    spark, staged = df.sparkSession, run_folder(df.sparkSession, "day_folders")
+    rows = df.filter(F.col(column).isNotNull())
+    rows.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(staged)
+    _mkdirs(spark, root)
+    days = sorted(day_folders(spark, staged))
+    for day in days:
+        _move(spark, f"{staged}/{column}={day}", f"{root.rstrip('/')}/{day:%Y%m%d}")
+    return days
+
+
 def migrate_snapshots(legacy: DataFrame, dst: str, old: str = "date", new: str = "date_save") -> dict:
     """Rewrite the old history with a real date column, one partition per date, under a fresh root.
 
     Fails when ``dst`` exists.  Rows whose date parses neither as dd/MM/yyyy
-    nor as dd/MM/yy go to ``<dst>_quarantine``.  One pass: the parsed table is
-    written once, partitioned by the new column.
+    nor as dd/MM/yy go to ``<dst>_quarantine``.  The source is read once: one
+    job writes all rows and counts them, and the partition without a date then
+    becomes the quarantine.  Returns both paths and the counts.
     """
-    spark = legacy.sparkSession
-    if path_exists(spark, dst):
-        raise FileExistsError(dst)
+    spark, quarantine = legacy.sparkSession, dst.rstrip("/") + "_quarantine"
+    for path in (dst, quarantine):
+        if path_exists(spark, path):
+            raise FileExistsError(path)
     cols = [c for c in legacy.columns if c != old]
-    parsed = legacy.withColumn(new, legacy_date(old))
-    good = parsed.filter(F.col(new).isNotNull()).select(*cols, new)
-    bad = parsed.filter(F.col(new).isNull()).select(*cols, old)
-    good.hint("rebalance", F.col(new)).write.mode("errorifexists").partitionBy(new).parquet(dst)
-    bad.write.mode("errorifexists").parquet(dst.rstrip("/") + "_quarantine")
-    return {"root": dst, "quarantine": dst.rstrip("/") + "_quarantine"}
+    day, seen = legacy_date(old), Observation()
+    rows = legacy.select(*cols, F.when(day.isNull(), F.col(old)).alias(old), day.alias(new)).observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(new).isNull()).alias("unreadable"))
+    rows.hint("rebalance", F.col(new)).write.mode("errorifexists").partitionBy(new).parquet(dst)
+    undated = f"{dst.rstrip('/')}/{new}=__HIVE_DEFAULT_PARTITION__"
+    if path_exists(spark, undated):
+        _move(spark, undated, quarantine)
+    else:
+        spark.createDataFrame([], legacy.schema).write.parquet(quarantine)
+    return {"root": dst, "quarantine": quarantine, **seen.get}

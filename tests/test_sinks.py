@@ -78,10 +78,11 @@ def test_migrate_history_one_pass_and_refuses_existing_target(spark, tmp_root):
         "artist_name string, followers bigint, date string",
     )
     dst = f"{tmp_root}/hist"
-    sinks.migrate_snapshots(legacy, dst)
+    done = sinks.migrate_snapshots(legacy, dst)
+    assert (done["rows"], done["unreadable"]) == (4, 1)
     back = landed.read_snapshots(spark, dst)
     assert back.count() == 3 and {r["date_save"] for r in back.collect()} == {dt.date(2026, 1, 5)}
-    assert spark.read.parquet(dst + "_quarantine").count() == 1
+    assert [(r.artist_name, r.date) for r in spark.read.parquet(done["quarantine"]).collect()] == [("c", "2026-01-05")]
     with pytest.raises(FileExistsError):
         sinks.migrate_snapshots(legacy, dst)
 
@@ -132,9 +133,14 @@ def test_music_snapshot_rerun_leaves_complete_days_and_rejects_untouched(spark,
     assert first == again and spark.read.parquet(out + "_rejects").count() == rejects
 
 
-def test_bare_day_folders_are_read_with_their_day(spark, tmp_root):
-    df = spark.createDataFrame([("a", 1)], "artist string, n bigint")
-    df.write.parquet(f"{tmp_root}/hist/20260504")
-    df.union(df).write.parquet(f"{tmp_root}/hist/20260511")
-    got = sorted((r["date_save"], r["artist"]) for r in landed.read_day_folders(spark, f"{tmp_root}/hist").collect())
-    assert got == [(DAY, "a"), (dt.date(2026, 5, 11), "a"), (dt.date(2026, 5, 11), "a")]
+def test_both_folder_layouts_are_one_history(spark, tmp_root):
+    later, last = dt.date(2026, 5, 11), dt.date(2026, 5, 18)
+    df = spark.createDataFrame([("a", 1, DAY), ("b", 2, DAY), ("a", 3, later), ("c", 4, None)], "artist string, n bigint, date_save date")
+    assert sinks.write_day_folders(df, f"{tmp_root}/old") == [DAY, later]
+    sinks.write_daily_partitions(df.filter("n IN (2, 3)").withColumn("date_save", F.date_add("date_save", 7)), f"{tmp_root}/saved")
+    roots, schema = [f"{tmp_root}/old", f"{tmp_root}/saved", f"{tmp_root}/none"], "artist string, n bigint"
+    rows = sorted((r.artist, r.n, r.date_save) for r in landed.read_history(spark, roots, schema).collect())
+    assert rows == [("a", 1, DAY), ("a", 3, later), ("a", 3, last), ("b", 2, DAY)]
+    one = landed.read_history(spark, roots, schema, [last])
+    assert one.count() == 1 and all("date_save=2026-05-18" in f for f in one.inputFiles())
+    assert landed.read_history(spark, roots, schema, [dt.date(2020, 1, 1)]).isEmpty()

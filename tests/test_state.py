@@ -65,14 +65,14 @@ def test_registry_replay_equals_successive_refreshes(spark, tmp_root):
 def test_backfill_keeps_the_days_before_a_failure(spark, tmp_root, monkeypatch):
     root, out = str(data_dir() / "sf0.001"), f"{tmp_root}/bf"
     days = all_days(landed.payloads(spark, root))[:3]
-    commit = backfill.commit_days
+    commit = backfill.replace_days
 
     def failing(df, path, todo):
         if todo == [days[1]] and path.endswith("video"):
             raise RuntimeError("stopped")
         commit(df, path, todo)
 
-    monkeypatch.setattr(backfill, "commit_days", failing)
+    monkeypatch.setattr(backfill, "replace_days", failing)
     with pytest.raises(RuntimeError):
         backfill.backfill_daily_snapshots(spark, root, out, days)
     monkeypatch.undo()
