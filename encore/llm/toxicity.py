@@ -31,16 +31,16 @@ WORD = r"[\p{L}]+"
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
-    """Weights of a penalised logistic regression (Newton's method); the last one is the intercept."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, count: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
+    """Weights of a penalised logistic regression over rows that stand ``count`` times each; the last one is the intercept."""
     x = np.column_stack([x, np.ones(len(x))])
     weights = np.zeros(x.shape[1])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
     for _ in range(steps):
         p = probability(x[:, :-1], weights)
-        slope = x.T @ (p - y) + ridge * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge)
+        slope = x.T @ (count * (p - y)) + ridge * weights
+        curve = (x * (count * p * (1 - p))[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-4:
@@ -52,25 +52,25 @@ def probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
 
 
-def fit_chain(x: np.ndarray, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def fit_chain(x: np.ndarray, labels: np.ndarray, count: np.ndarray, folds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The chain's models, and for each category the out-of-fold probabilities of the rows."""
-    folds, models, seen = np.arange(len(x)) % FOLDS, [], np.zeros((len(x), 0))
+    models, seen = [], np.zeros((len(x), 0))
     for y in labels.T:
         known = np.column_stack([x, seen])
         out = np.zeros(len(x))
         for k in range(FOLDS):
             if (folds == k).any():
-                out[folds == k] = probability(known[folds == k], fit_logistic(known[folds != k], y[folds != k]))
-        models.append(fit_logistic(known, y))
+                out[folds == k] = probability(known[folds == k], fit_logistic(known[folds != k], y[folds != k], count[folds != k]))
+        models.append(fit_logistic(known, y, count))
         seen = np.column_stack([seen, out])
     return models, seen
 
 
-def best_cut(p: np.ndarray, y: np.ndarray) -> float:
+def best_cut(p: np.ndarray, y: np.ndarray, count: np.ndarray) -> float:
     """The probability above which calling a text positive balances precision and recall best (F1)."""
     order = np.argsort(-p)
-    right = np.cumsum(y[order])
-    score = 2 * right / (np.arange(len(p)) + 1 + max(y.sum(), 1))
+    right = np.cumsum((count * y)[order])
+    score = 2 * right / (np.cumsum(count[order]) + max((count * y).sum(), 1))
     at = int(np.argmax(score))
     after = p[order][at + 1] if at + 1 < len(p) else 0.0
     return float((p[order][at] + after) / 2)
@@ -87,11 +87,11 @@ def word_features(texts: list[str | None], places: dict[str, int]) -> np.ndarray
 
 def telling_words(sample: DataFrame, categories, words: int) -> list[str]:
     """For each category, the words whose presence changes its share among texts the most."""
-    rows = sample.select(*categories, F.explode(F.array_distinct(
+    rows = sample.select("count", *categories, F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
     counts = saved(rows.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).filter(F.col("n") >= MIN_TEXTS), "word-labels")
-    total, *shares = sample.agg(F.count(F.lit(1)), *[F.avg(c) for c in categories]).first()
+        F.sum("count").alias("n"), *[F.sum(F.col("count") * F.col(c)).alias(c) for c in categories]).filter(F.col("n") >= MIN_TEXTS), "word-labels")
+    shares = sample.agg(*[F.sum(F.col("count") * F.col(c)) / F.sum("count") for c in categories]).first()
     found: set[str] = set()
     for category, share in zip(categories, shares):
         if share:
@@ -102,34 +102,44 @@ def telling_words(sample: DataFrame, categories, words: int) -> list[str]:
 
 
 def fit_toxicity(labelled: DataFrame, categories=CATEGORIES, texts: int = LEARN_TEXTS, words: int = LEARN_WORDS) -> dict:
-    """Fit the chain to ``labelled``: text and a 0/1 column for each category, in the chain's order."""
+    """Fit the chain to ``labelled``: text and a 0/1 column for each category, in the chain's order.
+
+    Rows without a text or a label are left out.  Equal texts with equal
+    labels are one row that counts more; texts are drawn, and dealt to folds,
+    by their hash.
+    """
+    key = F.xxhash64("text")
     labelled = labelled.filter(F.col("text").isNotNull() & F.forall(F.array(*categories), lambda c: c.isNotNull()))
-    parts = max(1, labelled.count() // texts)
-    sample = saved(labelled.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == 0).select("text", *categories), "labelled-texts")
+    parts = max(1, labelled.select(key).distinct().count() // texts)
+    drawn = labelled.filter(F.pmod(key, F.lit(parts)) == 0).groupBy("text", *categories).agg(F.count(F.lit(1)).alias("count"))
+    sample = saved(drawn.withColumn("fold", F.pmod(F.shiftright(key, 20), F.lit(FOLDS))), "labelled-texts")
     places = {w: i for i, w in enumerate(telling_words(sample, categories, words))}
 
+    others = [*categories, "count", "fold"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             x = word_features(batch.column("text").to_pylist(), places)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([np.flatnonzero(r) for r in x], pa.list_(pa.int64())), *(batch.column(c) for c in categories)],
-                ["words", *categories])
+                [pa.array([np.flatnonzero(r) for r in x], pa.list_(pa.int64())), *(batch.column(c) for c in others)],
+                ["words", *others])
 
     kinds = {f.name: f.dataType.simpleString() for f in sample.schema}
-    found = sample.mapInArrow(run, ", ".join(["words array<bigint>", *(f"{c} {kinds[c]}" for c in categories)])).toArrow().to_pylist()
+    found = sample.mapInArrow(run, ", ".join(["words array<bigint>", *(f"{c} {kinds[c]}" for c in others)])).toArrow().to_pylist()
     x = np.zeros((len(found), len(places)))
     for row, r in enumerate(found):
         x[row, r["words"]] = 1
     labels = np.array([[r[c] for c in categories] for r in found], float).reshape(len(found), len(categories))
-    models, out = fit_chain(x, labels)
-    return {"places": places, "models": models, "cuts": [best_cut(p, y) if len(p) else 1.0 for p, y in zip(out.T, labels.T)]}
+    count, folds = (np.array([r[c] for r in found], float) for c in ("count", "fold"))
+    models, out = fit_chain(x, labels, count, folds)
+    return {"places": places, "models": models, "cuts": [best_cut(p, y, count) if len(p) else 1.0 for p, y in zip(out.T, labels.T)]}
 
 
 def predict_toxicity(docs: DataFrame, model: dict, categories=CATEGORIES) -> DataFrame:
     """doc_id, the probability of each category (``p_...``) and its verdict for each row of ``docs`` (doc_id, text).
 
     A null or empty text has no words, so it gets the verdict of a text that
-    says nothing.
+    says nothing.  Repeated rows and rows without a doc_id each get a result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

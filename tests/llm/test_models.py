@@ -3,8 +3,10 @@
 import math
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from encore.llm import language, tokens, toxicity
@@ -76,6 +78,29 @@ def test_toxicity_of_unseen_labels(spark):
     assert sum(found[i] == bool(t) for i, t in toxic.items()) >= 0.98 * len(toxic)
 
 
+def test_toxicity_of_odd_rows(spark):
+    schema = "doc_id long, text string, low_quality int, toxic int"
+    # made-up labels; one text stands for many rows
+    rows = [(i, f"kind words {chr(97 + i % 26)}", 0, 0) for i in range(60)] + [(i, f"vile slur {chr(97 + i % 26)}", 0, 1) for i in range(60)]
+    labelled = spark.createDataFrame(rows + [(3, None, 1, 1), (4, "", None, 1)] + [(9, "kind words only", 0, 0)] * 200, schema)
+    docs = spark.createDataFrame([(1, "kind", 0, 0), (1, "kind", 0, 0), (2, "vile", 0, 0), (3, None, 0, 0), (None, "vile " * 9000, 0, 0)], schema)
+    model, again = toxicity.fit_toxicity(labelled), toxicity.fit_toxicity(labelled.repartition(3))
+    found = toxicity.predict_toxicity(docs.withColumn("p_toxic", F.lit(1)), model).collect()
+    assert Counter((r.doc_id, r.toxic) for r in found if r.doc_id != 3) == {(1, False): 2, (2, True): 1, (None, True): 1} and len(found) == 5
+    assert all(np.allclose(a, b, atol=1e-4) for a, b in zip(model["models"], again["models"]))
+    assert toxicity.predict_toxicity(docs, toxicity.fit_toxicity(labelled.limit(0))).filter("toxic").isEmpty()
+
+
+def test_token_counts_of_documents_equal_the_tokenizer(spark, sf001):
+    library = tokens.coder(tokens.default_tokenizer()).library
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()}
+    found = tokens.count_corpus_tokens(spark, sf001).collect()
+    for r, encoded in zip(found, library.encode_batch([texts[r.doc_id] for r in found], add_special_tokens=False)):
+        n = len(encoded.ids)
+        assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(texts[r.doc_id].encode()), n, n > 512)
+    assert len(found) == len(texts)
+
+
 def test_prefix_counts_equal_the_tokenizer():
     bpe, pick = tokens.coder(tokens.default_tokenizer()), random.Random(1)
     parts = ["a", "the", " ", "  ", "\n", "'re", "'ll", "é", "1", "***", "word", " Foo", "\xa0", "<|endoftext|>", "tion", "’", "\U0001f600",
