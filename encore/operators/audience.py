@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.text import normalize_name
+from encore.functions.text import normalize_name, utc_date
 from encore.operators.identity import roster_artists
 from encore.operators.music import artist_daily
 from encore.operators.social import page_rows, profile_followers
-from encore.operators.video import channel_keys, channel_subscriber_trend
+from encore.operators.video import channel_directory, channel_keys, channel_subscriber_trend
+from encore.operators.video_reports import video_catalog
 
 
 def _roster(roster: DataFrame) -> DataFrame:
@@ -78,3 +79,31 @@ def platform_coverage(roster: DataFrame, registry: DataFrame, channel_map: DataF
         F.coalesce("video_days", F.lit(0)).alias("video_days"),
         F.coalesce("social_days", F.lit(0)).alias("social_days"),
     )
+
+
+def _week(day):
+    return F.trunc(day, "week").alias("week")
+
+
+def weekly_artist_report(roster: DataFrame, registry: DataFrame, channel_map: DataFrame,
+                         payloads: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per roster artist and week (by its Monday): each platform's last audience, its change, and what was published.
+
+    A change is measured from the latest earlier week that has a value.  A
+    post counts in the week in which the artist's pages first showed it.
+    """
+    daily = cross_platform_daily(roster, registry, channel_map, payloads, visits)
+    counts = ["music_followers", "video_subscribers", "social_followers"]
+    weekly = daily.groupBy("artist", _week("date_save")).agg(
+        *(F.max_by(c, F.when(F.col(c).isNotNull(), F.col("date_save"))).alias(c) for c in counts))
+    earlier = Window.partitionBy("artist").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    changes = [x for c in counts for x in (F.col(c), (F.col(c) - F.last(c, ignorenulls=True).over(earlier)).alias(f"{c}_change"))]
+    # published videos are counted by playlist before they meet the artists
+    uploads = channel_directory(payloads).select("request_key", F.col("uploads").alias("playlist_id"))
+    playlists = channel_keys(channel_map).select("artist", "request_key").join(uploads, "request_key").select("artist", "playlist_id").distinct()
+    published = video_catalog(payloads).groupBy("playlist_id", _week(utc_date("published"))).agg(F.count(F.lit(1)).alias("n"))
+    videos = playlists.join(published, "playlist_id").groupBy("artist", "week").agg(F.sum("n").alias("new_videos"))
+    first_shown = visits.filter((F.col("kind") == "post") & F.col("url").isNotNull()).groupBy("artist", "url").agg(F.min("date_save").alias("day"))
+    posts = first_shown.groupBy("artist", _week("day")).agg(F.count(F.lit(1)).alias("new_posts"))
+    return weekly.select("artist", "week", *changes).join(videos, ["artist", "week"], "left").join(
+        posts, ["artist", "week"], "left").na.fill(0, ["new_videos", "new_posts"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.names import without_accents
 from encore.functions.text import after_marker, normalize_name, present, strip_bom
 from encore.operators.payloads import entities, responses
 from encore.session import work_root
@@ -205,3 +206,40 @@ def orphan_visits(visits: DataFrame, roster: DataFrame) -> DataFrame:
     return orphans.groupBy("kind", "artist").agg(
         F.count(F.lit(1)).alias("visits"), F.min("date_save").alias("first_day"), F.max("date_save").alias("last_day")
     )
+
+
+def corrected_identities(registry: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The identity whose platform spelling fits each registry name, accents and spaces aside.
+
+    Every hit ever found for the name is considered beside the registry's own
+    rows.  Of several fitting ids the registry's wins, then the one listed
+    highest, then the smallest.  ``status``: ``kept`` when the registry holds
+    just that id, ``corrected`` when not, ``open`` when none fits.
+    """
+    own = registry.select("name_common", "id", "name", F.lit(True).alias("held"), F.lit(None).cast("int").alias("pos"))
+    hits = entities(payloads, "search").select(
+        F.col("request_key").alias("name_common"), "e.id", "e.name", F.lit(False).alias("held"), "pos")
+    hits = hits.join(registry.select("name_common").distinct(), "name_common", "left_semi")
+    # the same hits return day after day, so they are merged before their names are compared
+    found = own.unionByName(hits).groupBy("name_common", "id", "name").agg(F.bool_or("held").alias("held"), F.min("pos").alias("pos"))
+
+    def folded(c):
+        return without_accents(F.replace(F.lower(c), F.lit(" "), F.lit("")))
+
+    fits = folded("name") == folded("name_common")
+    ids = found.withColumn("fits", fits).groupBy("name_common", "id").agg(
+        F.bool_or("held").alias("held"), F.min("pos").alias("pos"), F.min(F.when(F.col("fits"), F.col("name"))).alias("name"))
+    order = F.struct((~F.col("held")).alias("foreign"), F.col("pos").isNull().alias("unlisted"), "pos", "id", "name")
+    best = ids.groupBy("name_common").agg(
+        F.min(F.when(F.col("name").isNotNull() & F.col("id").isNotNull(), order)).alias("b"), F.count_if("held").alias("own_ids"))
+    kept = ~F.col("b.foreign") & (F.col("own_ids") == 1)
+    return best.select(
+        "name_common", "b.id", "b.name",
+        F.when(F.col("b").isNull(), "open").when(kept, "kept").otherwise("corrected").alias("status"))
+
+
+def corrected_registry(registry: DataFrame, identities: DataFrame) -> DataFrame:
+    """The registry with one row for each name that has a fitting identity; names that stay open keep their rows."""
+    settled = identities.filter(F.col("status") != "open")
+    rest = registry.join(settled.select("name_common"), "name_common", "left_anti")
+    return append_registry(rest, settled)

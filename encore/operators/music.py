@@ -227,12 +227,17 @@ def top_tracks_daily(registry: DataFrame, payloads: DataFrame, days=None, credit
     return rows.distinct()
 
 
-def album_rows(payloads: DataFrame, registry: DataFrame, days=None) -> DataFrame:
-    """Album-grain rows of each registry artist's full albums, one per exact name (lowest position)."""
+def wanted_albums(payloads: DataFrame, registry: DataFrame, days=None) -> DataFrame:
+    """(date_save, album_id) of each registry artist's full albums, one per exact name (lowest position)."""
     listing = filter_full_albums(album_listing(payloads, days)).join(
         registry_ids(registry, "artist_id"), [*_day_keys(registry), "artist_id"], "left_semi"
     )
-    wanted = dedupe_albums(listing).select("date_save", F.col("id").alias("album_id")).distinct()
+    return dedupe_albums(listing).select("date_save", F.col("id").alias("album_id")).distinct()
+
+
+def album_rows(payloads: DataFrame, registry: DataFrame, days=None) -> DataFrame:
+    """Album-grain rows of each registry artist's full albums, one per exact name (lowest position)."""
+    wanted = wanted_albums(payloads, registry, days)
     objects = album_objects(payloads, days).withColumn("album_id", F.col("e.id"))
     picked = objects.join(wanted, ["date_save", "album_id"], "left_semi")
     return filter_full_albums(flatten_albums(picked))

@@ -8,8 +8,11 @@ rejected with a reason.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.functions.json import ENDPOINT_SCHEMAS, LIST_COLUMNS, field, fields_of, list_column, parsed
 from encore.functions.text import utc_date
@@ -213,3 +216,24 @@ def field_drift(payloads: DataFrame) -> DataFrame:
     kinds = lists.groupBy("endpoint", "fields").agg(F.count(F.lit(1)).alias("responses"), *days)
     return kinds.select("*", F.explode("fields").alias("field")).groupBy("endpoint", "field.path", "field.type").agg(
         F.sum("responses").alias("responses"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
+def _as_ddl(found: str) -> str:
+    """A type that Spark found in parsed JSON, as one to read it with; what has no single type is read as text."""
+    names = {"OBJECT<>": "STRING", "OBJECT<": "STRUCT<", "VARIANT": "STRING", "VOID": "STRING"}
+    return re.sub(r"`(?:``|[^`])*`|OBJECT<>|OBJECT<|\b(?:VARIANT|VOID)\b(?!:)", lambda m: names.get(m[0], m[0]), found)
+
+
+def inferred_bodies(payloads: DataFrame) -> DataFrame:
+    """The usable bodies, each once, as columns whose types are found in the data.
+
+    One aggregation merges the types of all bodies; only the merged type
+    reaches the driver.  Without a usable body the result is empty and has no
+    columns.
+    """
+    good = payloads.filter(F.col("status") == 200).select(*REQUEST, parsed("body").alias("v"))
+    found = good.agg(F.schema_of_variant_agg("v")).first()[0]
+    if not found.startswith("OBJECT<") or found == "OBJECT<>":
+        return payloads.sparkSession.createDataFrame([], T.StructType([]))
+    rows = good.select(*REQUEST, F.try_variant_get("v", "$", _as_ddl(found)).alias("b")).filter(F.col("b").isNotNull())
+    return rows.dropDuplicates(REQUEST).select("b.*")

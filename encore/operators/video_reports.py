@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.text import publish_time_utc, video_id_from_url
+from encore.functions.text import publish_time_utc, utc_date, video_id_from_url
 from encore.operators.payloads import for_days, responses
 from encore.operators.video import (
-    channel_keys, playlist_coverage, playlist_videos, video_daily_stats, video_items,
+    channel_directory, channel_keys, channel_subscriber_trend, playlist_coverage, playlist_videos, video_daily_stats, video_items,
 )
 
 
@@ -185,3 +185,36 @@ def video_snapshot_history(snapshots: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("video_id").orderBy("date_save")
     return daily.withColumn("views_change", F.col("views") - F.lag("views").over(w))
+
+
+def upload_effect(payloads: DataFrame, days: int = 7) -> DataFrame:
+    """Subscribers gained per day in the ``days`` before and after each upload, per channel key and video.
+
+    A gain runs from the first to the last count in its window, the day of
+    the upload included in both, and is null with fewer than two counts.
+    ``uploads`` counts the playlist's videos published within ``days`` of this
+    one, itself included: above 1 the effects overlap.
+    """
+    videos = video_catalog(payloads).select("playlist_id", "video_id", utc_date("published").alias("uploaded")).filter(
+        F.col("playlist_id").isNotNull() & F.col("uploaded").isNotNull())
+    near = Window.partitionBy("playlist_id").orderBy(F.unix_date("uploaded")).rangeBetween(-days, days)
+    per_day = videos.groupBy("playlist_id", "uploaded").agg(F.count(F.lit(1)).alias("n")).withColumn("uploads", F.sum("n").over(near))
+    keys = channel_directory(payloads).select("request_key", F.col("uploads").alias("playlist_id"))
+    uploads = keys.join(per_day.drop("n"), "playlist_id")
+    # a window holds few days, so each is matched by equality instead of a range over all counts of the channel
+    window = F.sequence(F.date_sub("uploaded", days), F.date_add("uploaded", days))
+    counts = channel_subscriber_trend(payloads).filter(F.col("subscribers").isNotNull()).select("request_key", "date_save", "subscribers")
+    counted = uploads.select("request_key", "uploaded").distinct().withColumn("date_save", F.explode(window)).join(
+        counts, ["request_key", "date_save"])
+
+    def gain(inside):
+        day = F.when(inside, F.col("date_save"))
+        span = F.datediff(F.max(day), F.min(day))
+        return F.when(span > 0, (F.max_by("subscribers", day) - F.min_by("subscribers", day)) / span)
+
+    gains = counted.groupBy("request_key", "uploaded").agg(
+        gain(F.col("date_save") <= F.col("uploaded")).alias("gain_before"),
+        gain(F.col("date_save") >= F.col("uploaded")).alias("gain_after"))
+    return uploads.join(gains, ["request_key", "uploaded"], "left").join(videos, ["playlist_id", "uploaded"]).select(
+        "request_key", "video_id", "uploaded", "gain_before", "gain_after",
+        (F.col("gain_after") - F.col("gain_before")).alias("lift"), "uploads")

@@ -93,6 +93,20 @@ def registry_changes(spark: SparkSession, root: str, out: str | None = None) ->
     return added.select(F.col("added").alias("date_save"), F.lit("added").alias("change"), "name", "name_common", "id").unionByName(names)
 
 
+def correct_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace wrong first search hits in the replayed registry and report which names stay open.
+
+    The corrected registry is written as a new version under ``out``, beside the versions of the replay.
+    """
+    out = out or run_folder(spark, "correct_registry")
+    start, added, _, _ = _replay(spark, root, f"{out}/replay")
+    registry = start.unionByName(added.drop("added"))
+    identity.corrected_identities(registry, landed.payloads(spark, root)).write.parquet(f"{out}/report")
+    report = spark.read.schema("name_common string, id string, name string, status string").parquet(f"{out}/report")
+    write_lookup_csv(identity.corrected_registry(registry, report), f"{out}/corrected")
+    return report
+
+
 def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Registry names with several ids and ids with several names."""
     return identity.registry_conflicts(landed.registry(spark, root))

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import audience, payloads as pl
-from encore.functions.json import parsed
 from encore.session import run_folder
 from encore.sources import landed
-from encore.sources.landed import read_json
 
 
 def quarantine_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -43,18 +41,10 @@ def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return pl.late_rows_report(landed.payloads(spark, root))
 
 
-def infer_payload_schema(spark: SparkSession, root: str, endpoint: str | None = None, out: str | None = None) -> DataFrame:
-    """Read the usable bodies of every endpoint (or one) as JSON lines with a schema inferred from the data.
-
-    The bodies are written as JSON lines and read back without a declared
-    schema; nothing landed gives an empty table.
-    """
-    bodies = landed.payloads(spark, root).filter(
-        (F.lit(endpoint is None) | (F.col("endpoint") == F.lit(endpoint))) & (F.col("status") == 200) & parsed("body").isNotNull()
-    ).dropDuplicates(pl.ROW_KEY).select(F.to_json(parsed("body")).alias("body"))
-    out = out or run_folder(spark, "bodies")
-    bodies.write.mode("overwrite").text(out)
-    return read_json(spark, out)
+def infer_payload_schema(spark: SparkSession, root: str, endpoint: str | None = None) -> DataFrame:
+    """Read the usable bodies of every endpoint (or one) with a schema inferred from the data."""
+    p = landed.payloads(spark, root)
+    return pl.inferred_bodies(p if endpoint is None else p.filter(F.col("endpoint") == endpoint))
 
 
 def cross_platform_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +61,11 @@ def platform_coverage(spark: SparkSession, root: str) -> DataFrame:
         landed.roster(spark, root), landed.registry(spark, root), landed.channel_map(spark, root),
         landed.payloads(spark, root), landed.visits(spark, root),
     )
+
+
+def weekly_artist_report(spark: SparkSession, root: str) -> DataFrame:
+    """Week by week, how each roster artist's audience moved on every platform and what the artist published."""
+    return audience.weekly_artist_report(
+        landed.roster(spark, root), landed.registry(spark, root), landed.channel_map(spark, root),
+        landed.payloads(spark, root), landed.visits(spark, root),
+    )

@@ -147,3 +147,8 @@ def plan_daily_requests(spark: SparkSession, root: str) -> DataFrame:
     """Batches of the albums, tracks and video statistics to request after each day's listings."""
     ids = requests.follow_up_ids(landed.registry(spark, root), landed.channel_map(spark, root), landed.payloads(spark, root))
     return batching.plan_endpoint_batches(ids)
+
+
+def upload_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each channel gained subscribers faster in the week after an upload than in the week before."""
+    return video_reports.upload_effect(landed.payloads(spark, root))

@@ -116,16 +116,6 @@ def read_channel_map(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CHANNEL_MAP_SCHEMA).options(**LOOKUP_FORMAT, multiLine=True, nullValue="Null").csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """JSON lines, with the given schema or one inferred from the data; empty when the path is missing."""
-    if not _path_exists(spark, path):
-        return spark.createDataFrame([], schema or T.StructType([]))
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
 def read_snapshots(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """Every daily partition under a snapshot root as one table.
 

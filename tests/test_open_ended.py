@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from builders import DAY, payload, payloads, registry
 from conftest import data_dir
 from encore.operators import music_reports, video_reports
+from encore.operators import payloads as payloads_operators
 from encore.plans import landing, social as social_jobs
 
 
@@ -25,11 +26,20 @@ def test_views_forecast_extends_a_linear_trend_and_never_drops(spark):
     assert got["once"]["forecast_views"] == 42 and got["once"]["days"] == 1
 
 
-def test_inferred_schema_reads_landed_bodies(spark, tmp_root):
-    df = landing.infer_payload_schema(spark, str(data_dir() / "sf0.01"), "artists", out=f"{tmp_root}/bodies")
+def test_inferred_schema_reads_landed_bodies(spark):
+    df = landing.infer_payload_schema(spark, str(data_dir() / "sf0.01"), "artists")
     assert "artists" in df.columns and df.count() > 0
-    empty = landing.infer_payload_schema(spark, str(data_dir() / "sf0.01"), "no_such_endpoint", out=f"{tmp_root}/none")
-    assert empty.count() == 0
+    assert landing.infer_payload_schema(spark, str(data_dir() / "sf0.01"), "no_such_endpoint").count() == 0
+
+
+def test_inferred_schema_merges_fields_and_reads_mixed_types_as_text(spark):
+    bodies = [{"n": 1, "o": {"VOID": None, "a b": [1, 2]}}, {"n": 2.5, "o": {"c": True}, "m": "x"}, {"m": {"k": 1}}, {"e": {}}]
+    rows = [payload("search", str(i), b) for i, b in enumerate(bodies)] + [payload("search", "broken", "{"), payload("search", "0", bodies[0])]
+    got = payloads_operators.inferred_bodies(payloads(spark, rows))
+    assert sorted(got.columns) == ["e", "m", "n", "o"]
+    assert sorted(got.schema["o"].dataType.names) == ["VOID", "a b", "c"]
+    assert sorted((r["n"] is not None and float(r["n"]), r["m"]) for r in got.collect() if r["n"] is not None) == [(1.0, None), (2.5, "x")]
+    assert [r["m"] for r in got.collect() if r["m"] not in (None, "x")] == ['{"k":1}']
 
 
 def test_related_artists_flattened_for_tracked_artists(spark):
