@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import utc_date
-from encore.operators import batching, graph, music, music_reports, scouting
+from encore.operators import batching, graph, music, music_reports, scenes, scouting
 from encore.operators.payloads import ParsedTables, for_days, late_rows_report
 from encore.plans.common import all_days, as_list, latest_day
 from encore.plans.tables import parsed_tables
@@ -230,3 +230,8 @@ def repair_late_snapshots(spark: SparkSession, root: str, out: str | None = None
 def scouting_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Artists nobody tracks yet, scored by how close they stand to the tracked ones."""
     return scouting.scouting_candidates(related_artists(spark, root), landed.registry(spark, root))
+
+
+def artist_scenes(spark: SparkSession, root: str) -> DataFrame:
+    """The circles that the related-artists network falls into, with the artists of each."""
+    return scenes.artist_scenes(landed.table(spark, root, "related_payloads").select(*landed.PAYLOAD_COLUMNS))
