@@ -244,7 +244,11 @@ def verified_links(rows: DataFrame, members: DataFrame, size: int, percent: int,
     placed = members.join(groups, "candidates").withColumn("hub", F.col("node") == F.col("best"))
 
     def verify(cells: DataFrame, name: str) -> DataFrame:
-        texts = cells.join(rows, F.col("doc_id") == F.col("node")).select("cell", "node", "hub", "text")
+        cells = saved(cells, f"{name}-cells")
+        # few texts are in a cell; the others are left out before texts move
+        wanted = saved(cells.select(F.col("node").alias("doc_id")).distinct(), f"{name}-texts")
+        texts = cells.join(rows.join(wanted, "doc_id", "left_semi"), F.col("doc_id") == F.col("node")).select(
+            "cell", "node", "hub", "text")
         return saved(texts.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(
             _verify(size, percent), "node bigint, component bigint, apart boolean"), name)
 
@@ -302,8 +306,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, cell: int
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id."""
-    dropped = near_duplicates(docs, size, percent).filter("component_id < doc_id").select("doc_id").distinct()
+    """The rows of ``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id.
+
+    The dropped ids are written first: Spark then knows their size, and sends
+    them to the texts instead of moving every text.
+    """
+    dropped = saved(near_duplicates(docs, size, percent).filter("component_id < doc_id").select("doc_id").distinct(), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -38,3 +38,12 @@ def test_stages(spark, folder):
         len(library.encode(r.text, add_special_tokens=False).ids) + 1 for r in rows["mix_sources"])
     if folder == "sf0.001":
         assert corpus_pipeline.run(spark, root).count() == len(rows["pack_sequences"])
+
+
+def test_removing_near_copies_moves_no_text_of_others(spark, capsys):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, f"{text} more"), (3, "another text of its own")], "doc_id long, text string")
+    kept = near_dedup.drop_near_copies(docs)
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
