@@ -144,3 +144,16 @@ def test_both_folder_layouts_are_one_history(spark, tmp_root):
     one = landed.read_history(spark, roots, schema, [last])
     assert one.count() == 1 and all("date_save=2026-05-18" in f for f in one.inputFiles())
     assert landed.read_history(spark, roots, schema, [dt.date(2020, 1, 1)]).isEmpty()
+
+
+def test_a_single_export_file_needs_no_shuffle(spark, tmp_root):
+    rows = spark.range(1000).selectExpr("id", "date'2026-05-01' + cast(id % 3 as int) AS date_save").repartition(6)
+    sinks.write_daily_partitions(rows, f"{tmp_root}/kept", order=("id",))
+    saved = spark.read.parquet(f"{tmp_root}/kept")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("export", "one file")
+    out = sinks.export_history_csv(saved, f"{tmp_root}/csv")
+    stages = [s for j in tracker.getJobIdsForGroup("export") for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stages) == 1 and len([f for f in os.listdir(f"{tmp_root}/csv") if f.endswith(".csv")]) == 1
+    assert spark.read.csv(f"{tmp_root}/csv", header=True).count() == out.count() == 1000
