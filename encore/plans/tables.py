@@ -46,7 +46,7 @@ def parsed_tables(payloads: DataFrame, out: str) -> ParsedTables:
             return ParsedTables(_held(spark, versions))
         payloads = for_days(payloads, days).join(new, ROW_KEY, "left_semi")
     version = f"{out.rstrip('/')}/v={len(versions):06d}-{uuid.uuid4().hex[:8]}"
-    parse_responses(payloads).write.partitionBy("kept", "endpoint").parquet(f"{version}/responses")
+    parse_responses(payloads).write.option("compression", "zstd").partitionBy("kept", "endpoint").parquet(f"{version}/responses")
     return ParsedTables(_held(spark, [*versions, version]))
 
 

@@ -52,3 +52,12 @@ def test_operators_read_the_tables_like_landed_rows(spark, tmp_root):
     names = registry(spark, [("Blue Fox", "bluefox", "a1")])
     for job in (lambda p: music.music_snapshot(names, p), video.playlist_requests, lambda p: video.playlist_requests(p, DAY), music.artist_daily):
         assert rows(job(tables)) == rows(job(landed_rows)) != []
+
+
+def test_entities_move_as_whole_responses(spark, tmp_root, capsys):
+    found = parsed_entities(parsed_tables(payloads(spark, landed()), f"{tmp_root}/parsed"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Exchange")
+    key = ["date_save", "endpoint", "request_key", "page", "pos"]
+    assert found.count() == found.select(*key).distinct().count() > 0
