@@ -2,8 +2,10 @@
 
 Restartable: each collector's day is written by its own job, through Spark's
 dynamic partition overwrite (a stopped job leaves the partition as it was),
-and marked complete before the next one starts.  A restart skips marked days
-and rebuilds the others; registry versions are rebuilt into the run's own folder.
+and marked complete before the next one starts.  The rows of ``DAYS_AT_ONCE``
+days are worked out together before, so the landed tables are not read again
+for every day.  A restart skips marked days and rebuilds the others;
+registry versions are rebuilt into the run's own folder.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from encore.sources import landed
 from encore.sources.sinks import day_state, replace_days, write_lookup_versions
 
 COLLECTORS = ("music", "video", "post")
+DAYS_AT_ONCE = 7
 
 
 def registry_versions(spark: SparkSession, roster: DataFrame, registry: DataFrame, payloads: DataFrame,
@@ -32,6 +35,12 @@ def registry_versions(spark: SparkSession, roster: DataFrame, registry: DataFram
     return landed.read_registry_versions(spark, out)
 
 
+def _by_day(rows: DataFrame, path: str) -> DataFrame:
+    """The rows written once to the new folder ``path``, by day, and read back."""
+    rows.hint("rebalance", F.col("date_save")).write.partitionBy("date_save").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def backfill_daily_snapshots(spark: SparkSession, root: str, out: str | None = None, days=None) -> DataFrame:
     """Run every landed day (or ``days``) in order; returns (collector, date_save, rows) for every collector-day."""
     out = (out or run_folder(spark, "backfill")).rstrip("/")
@@ -46,14 +55,22 @@ def backfill_daily_snapshots(spark: SparkSession, root: str, out: str | None = N
     if any(c == "music" for _, c in todo):
         regs = registry_versions(spark, roster, landed.registry(spark, root), p, days,
                                  f"{out}/registry/{uuid.uuid4().hex[:12]}")
-    for day, collector in todo:
-        if collector == "music":
-            rows = music.music_snapshot(regs.filter(F.col("date_save") == F.lit(day)), p, [day])
-        elif collector == "video":
-            rows = video.video_snapshot(channels, p, v, [day])
-        else:
-            rows = social.post_snapshot(roster, v, [day])
-        replace_days(rows, f"{out}/{collector}", [day])
+    for first in range(0, len(days), DAYS_AT_ONCE):
+        part = [(d, c) for d, c in todo if d in days[first : first + DAYS_AT_ONCE]]
+        built = {}
+        for collector in COLLECTORS:
+            own = [d for d, c in part if c == collector]
+            if not own:
+                continue
+            if collector == "music":
+                rows = music.music_snapshot(regs.filter(F.col("date_save").isin(own)), p, own)
+            elif collector == "video":
+                rows = video.video_snapshot(channels, p, v, own)
+            else:
+                rows = social.post_snapshot(roster, v, own)
+            built[collector] = _by_day(rows, run_folder(spark, f"backfill-{collector}"))
+        for day, collector in part:
+            replace_days(built[collector].filter(F.col("date_save") == F.lit(day)), f"{out}/{collector}", [day])
     counts = None
     for c in COLLECTORS:
         saved = (

@@ -101,3 +101,11 @@ def test_channel_map_merges_follow_each_other(spark, tmp_root):
     first = rows(identity_jobs.merge_channel_map(spark, root, out=f"{tmp_root}/a").fillna("Null"))
     second = identity_jobs.merge_channel_map(spark, root, out=f"{tmp_root}/b", kept=f"{tmp_root}/a")
     assert rows(second.fillna("Null")) == first
+
+
+def test_backfill_works_out_several_days_together(spark, tmp_root, monkeypatch):
+    root, calls, build = str(data_dir() / "sf0.001"), [], backfill.music.music_snapshot
+    days = all_days(landed.payloads(spark, root))[:2]
+    monkeypatch.setattr(backfill.music, "music_snapshot", lambda r, p, d: calls.append(d) or build(r, p, d))
+    backfill.backfill_daily_snapshots(spark, root, f"{tmp_root}/bf", days)
+    assert calls == [days]
