@@ -6,7 +6,7 @@ link ends in all, adds ``L/m - (D/2m)^2`` to the quality of a division.
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ from encore.operators.graph import connected_components
 from encore.operators.payloads import ParsedTables, responses
 from encore.session import run_folder
 
+#: Moves end after so many turns in a row that did not raise the best quality by this much.
+IDLE_TURNS = 2
+LEAST_GAIN = 0.001
+
 
 def related_links(payloads: DataFrame | ParsedTables) -> DataFrame:
     """Links (``a`` < ``b``), once each, between artists and those on their latest related-artists list."""
@@ -43,91 +47,78 @@ def _gain(links, ends, other_ends, m: int):
     return links / m - ends * other_ends / (2.0 * m * m)
 
 
-def merged_groups(links: DataFrame, degrees: DataFrame, m: int) -> list[DataFrame]:
-    """Merge neighbouring groups, at first single artists, as long as that adds to the quality.
+def moved_groups(ways: DataFrame, groups: DataFrame, m: int) -> tuple[DataFrame, float]:
+    """Move groups to the neighbouring scene that adds most to the quality, many at once.
 
-    In each round every group names its best partner, and those that name each
-    other merge.  Returns the merges (``u``, ``v``) of each round, by group
-    names, which are artist ids.
+    ``ways`` has the links between groups in both directions (``a``, ``b``,
+    ``n``), ``groups`` has ``node``, ``degree`` and the ``scene`` to start from.
+    In each turn about half of the groups may move, so that neighbours seldom
+    swap places; the number of turns hardly depends on the number of groups.
+    Moves made at once can lower the quality.  The best division met is
+    returned, with what it adds to the quality of the first.
     """
-    between = links.select("a", "b", F.lit(1).cast("bigint").alias("n"))
-    for end in "ab":
-        between = between.join(degrees.select(F.col("artist_id").alias(end), F.col("degree").alias(f"d{end}")), end)
-    merges = []
+    start = best = found = None
+    idle = 0
+    for turn in count():
+        ends = groups.groupBy("scene").agg(F.sum("degree").alias("ends"))
+        here = groups.join(ends, "scene").select("node", "degree", "scene", "ends")
+        towards = ways.join(here.select(F.col("node").alias("b"), F.col("scene").alias("to"), F.col("ends").alias("to_ends")), "b").groupBy(
+            F.col("a").alias("node"), "to", "to_ends").agg(F.sum("n").alias("n"))
+        home = F.col("to") == F.col("scene")
+        gain = _gain(F.col("n"), F.col("degree"), F.col("to_ends"), m)
+        options = towards.join(here, "node").groupBy("node").agg(
+            F.sum(F.when(home, F.col("n"))).alias("inside"), F.max(F.when(~home, F.struct(gain.alias("gain"), "to"))).alias("go"))
+        inside = F.coalesce("inside", F.lit(0))
+        better = F.coalesce(F.col("go.gain") > _gain(inside, F.col("degree"), F.col("ends") - F.col("degree"), m) + 1e-12, F.lit(False))
+        state = _written(here.join(options, "node", "left").select(
+            "node", "degree", "scene", "ends", inside.alias("inside"), F.when(better, F.col("go.to")).alias("wish")))
+        sums = state.agg(F.sum("inside"), F.sum(F.col("degree") * F.col("ends")), F.count("wish")).first()
+        quality = sums[0] / (2.0 * m) - sums[1] / (4.0 * m * m)
+        start = quality if start is None else start
+        idle = 0 if best is None or quality > best + LEAST_GAIN else idle + 1
+        if best is None or quality > best:
+            best, found = quality, state.select("node", "degree", "scene")
+        if idle == IDLE_TURNS or not sums[2]:
+            return found, best - start
+        may_move = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
+        groups = state.select("node", "degree", F.coalesce(F.when(may_move, F.col("wish")), "scene").alias("scene"))
+
+
+def divided(links: DataFrame, degrees: DataFrame, m: int) -> DataFrame:
+    """Scenes of high quality: artists move, then whole scenes as one group each, as long as that helps, and artists again."""
+    artists = degrees.select(F.col("artist_id").alias("node"), "degree")
+    artist_ways = ways = _written(_both_ways(links).withColumn("n", F.lit(1).cast("bigint")))
+    groups, scenes = artists.withColumn("scene", F.col("node")), None
     while True:
-        good = between.withColumn("gain", _gain(F.col("n"), F.col("da"), F.col("db"), m)).filter("gain > 0")
-        named = good.select(F.col("a").alias("group"), "gain", "a", "b", "da", "db").unionByName(
-            good.select(F.col("b").alias("group"), "gain", "a", "b", "da", "db"))
-        best = named.groupBy("group").agg(F.max(F.struct("gain", "a", "b", "da", "db")).alias("p"))
-        pairs = best.groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("votes"), F.first(F.col("p.da") + F.col("p.db")).alias("degree"))
-        pairs = _written(pairs.filter("votes = 2").select("a", "b", "degree"))
-        if pairs.isEmpty():
-            return merges
-        merges.append(pairs.select(F.col("a").alias("u"), F.col("b").alias("v")))
-        now = pairs.select(F.explode(F.array("a", "b")).alias("old"), F.col("a").alias("new"), "degree")
+        found, gain = moved_groups(ways, groups, m)
+        step = found.select(F.col("node").alias("scene"), F.col("scene").alias("to"))
+        scenes = found if scenes is None else _written(scenes.join(step, "scene").select("node", "degree", F.col("to").alias("scene")))
+        if gain <= LEAST_GAIN:
+            return moved_groups(artist_ways, scenes, m)[0].withColumnRenamed("node", "artist_id")
         for end in "ab":
-            between = between.join(now.withColumnRenamed("old", end), end, "left").withColumn(
-                end, F.coalesce("new", end)).withColumn(f"d{end}", F.coalesce("degree", f"d{end}")).drop("new", "degree")
-        turned = F.col("a") > F.col("b")
-        between = _written(between.filter(F.col("a") != F.col("b")).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n",
-            F.when(turned, F.col("db")).otherwise(F.col("da")).alias("da"), F.when(turned, F.col("da")).otherwise(F.col("db")).alias("db"),
-        ).groupBy("a", "b", "da", "db").agg(F.sum("n").alias("n")))
-
-
-def moved_artists(links: DataFrame, scenes: DataFrame, m: int) -> DataFrame:
-    """Move single artists to a neighbouring scene as long as that adds to the quality.
-
-    A scene takes part in one move a round, so that the gains add up.
-    ``scenes`` has ``artist_id``, ``degree`` and ``scene``.
-    """
-    ways = _both_ways(links)
-    while True:
-        ends = scenes.groupBy("scene").agg(F.sum("degree").alias("ends"))
-        towards = ways.join(scenes.select(F.col("artist_id").alias("b"), "scene"), "b").groupBy(
-            F.col("a").alias("artist_id"), "scene").agg(F.count(F.lit(1)).alias("n"))
-        own = scenes.select("artist_id", "degree", F.col("scene").alias("own"))
-        options = towards.join(own, "artist_id").join(ends, "scene")
-        home = F.col("scene") == F.col("own")
-        others = F.col("ends") - F.when(home, F.col("degree")).otherwise(0)
-        options = options.withColumn("gain", _gain(F.col("n"), F.col("degree"), others, m))
-        best = options.groupBy("artist_id", "own").agg(
-            F.coalesce(F.max(F.when(home, F.col("gain"))), F.lit(0.0)).alias("stay"),
-            F.max(F.when(~home, F.struct("gain", "scene"))).alias("go"))
-        wishes = best.select("artist_id", "own", F.col("go.scene").alias("scene"), (F.col("go.gain") - F.col("stay")).alias("gain"))
-        wishes = wishes.filter("gain > 1e-12")
-        first = wishes.select(F.explode(F.array("own", "scene")).alias("at"), "gain", "artist_id", "scene").groupBy("at").agg(
-            F.max(F.struct("gain", "artist_id", "scene")).alias("w"))
-        moves = _written(first.groupBy("w.artist_id", "w.scene").agg(F.count(F.lit(1)).alias("votes")).filter("votes = 2"))
-        if moves.isEmpty():
-            return scenes
-        moves = moves.select("artist_id", F.col("scene").alias("to"))
-        scenes = _written(scenes.join(moves, "artist_id", "left").select("artist_id", "degree", F.coalesce("to", "scene").alias("scene")))
+            ways = ways.join(found.select(F.col("node").alias(end), F.col("scene").alias(f"s{end}")), end)
+        ways = _written(ways.filter("sa != sb").groupBy(F.col("sa").alias("a"), F.col("sb").alias("b")).agg(F.sum("n").alias("n")))
+        groups = _written(found.groupBy(F.col("scene").alias("node")).agg(F.sum("degree").alias("degree"))).withColumn("scene", F.col("node"))
 
 
 def artist_scenes(payloads: DataFrame | ParsedTables) -> DataFrame:
     """Each linked artist's scene, named by its smallest artist id, and the scene's size.
 
-    Neighbouring groups merge while the quality grows, then single artists
-    move.  A scene that a move left in pieces is split, which never lowers the
-    quality; so any two artists of a scene are joined by links inside it.
+    Artists and then whole scenes move while the quality grows.  A scene that
+    a move left in pieces is split, which never lowers the quality; so any two
+    artists of a scene are joined by links inside it.
     """
     links = related_links(payloads)
     links = _written(links)
     m = links.count()
     degrees = _written(_both_ways(links).groupBy(F.col("a").alias("artist_id")).agg(F.count(F.lit(1)).alias("degree")))
 
-    def named(pairs: DataFrame) -> DataFrame:
-        groups = connected_components(pairs).select(F.col("node").alias("artist_id"), F.col("component").alias("scene"))
-        return degrees.join(groups, "artist_id", "left").withColumn("scene", F.coalesce("scene", "artist_id"))
-
-    merges = merged_groups(links, degrees, m) if m else []
-    scenes = degrees.withColumn("scene", F.col("artist_id"))
-    if merges:
-        scenes = moved_artists(links, _written(named(reduce(DataFrame.unionByName, merges))), m)
+    scenes = divided(links, degrees, m) if m else degrees.withColumn("scene", F.col("artist_id"))
     inside = links
     for end in "ab":
         inside = inside.join(scenes.select(F.col("artist_id").alias(end), F.col("scene").alias(f"s{end}")), end)
-    scenes = named(inside.filter("sa = sb").select(F.col("a").alias("u"), F.col("b").alias("v")))
+    pieces = connected_components(inside.filter("sa = sb").select(F.col("a").alias("u"), F.col("b").alias("v")))
+    scenes = degrees.join(pieces.select(F.col("node").alias("artist_id"), F.col("component").alias("scene")), "artist_id", "left").select(
+        "artist_id", F.coalesce("scene", "artist_id").alias("scene"))
     sizes = scenes.groupBy("scene").agg(F.count(F.lit(1)).alias("size"))
     return scenes.join(sizes, "scene").select("artist_id", "scene", "size")

@@ -86,3 +86,14 @@ def test_cliques_latest_lists_and_empty_input(spark):
     assert sorted(links) == sorted([*(c for g in groups for c in combinations(g, 2)), ("e", "p")])
     assert set(check(links, scenes.artist_scenes(p).collect()).values()) == {"a", "p"}
     assert scenes.artist_scenes(p.limit(0)).collect() == []
+
+
+def test_artists_with_many_links_take_few_turns(spark, monkeypatch):
+    names = {hub: [f"{hub}{i:02}" for i in range(60)] for hub in "ab"}
+    rows = [payload("related_artists", hub, {"artists": [{"id": x} for x in [*others, "a"]]}) for hub, others in names.items()]
+    links = [(hub, x) for hub, others in names.items() for x in others] + [("a", "b")]
+    tables, written = [], scenes._written
+    monkeypatch.setattr(scenes, "_written", lambda rows: tables.append(1) or written(rows))
+    scene = check(links, scenes.artist_scenes(payloads(spark, rows)).collect())
+    assert quality(links, scene) > quality(links, {x: x[0] for link in links for x in link}) - 0.05
+    assert len(tables) < 60
