@@ -68,7 +68,11 @@ class SuffixAutomaton:
 
 
 class Models:
-    """The automata of all languages as one table of transitions, to parse many texts at once."""
+    """The automata of all languages as one list of transitions, to parse many texts at once.
+
+    Most states know a single letter, so only known transitions are stored: a
+    state has one bit for each code that it knows, and the place of its targets.
+    """
 
     def __init__(self, learned: dict[str, str]):
         self.langs = sorted(learned)
@@ -78,16 +82,20 @@ class Models:
         letters = [i for i in range(0x110000) if chr(i).isalpha()]
         own = {c: 1 + i for i, c in enumerate(often)}
         self.codes[letters] = [own.get(chr(i).lower()[0]) or 1 + len(often) + ord(chr(i).lower()[0]) % shared for i in letters]
-        tables, self.roots, size = [], [], 1  # state 0 knows no string at all
+        # state 0 knows no string at all
+        known, targets, roots, size = [np.zeros(1, np.uint64)], [np.zeros(1, np.int32)], [], 1
         for lang in self.langs:
-            automaton = SuffixAutomaton(self.encode([learned[lang]])[0].tolist())
-            table = np.zeros((len(automaton.next), CODES), np.int32)
-            for state, known in enumerate(automaton.next):
-                table[state, list(known)] = [size + target for target in known.values()]
-            tables.append(table)
-            self.roots.append(size)
-            size += len(table)
-        self.table = np.concatenate([np.zeros((1, CODES), np.int32), *tables]).ravel()
+            after = SuffixAutomaton(self.encode([learned[lang]])[0].tolist()).next
+            known.append(np.fromiter((sum(1 << code for code in steps) for steps in after), np.uint64, len(after)))
+            # highest code first
+            targets.append(np.fromiter((size + steps[code] for steps in after for code in sorted(steps, reverse=True)), np.int32))
+            roots.append([size + after[0][code] if code in after[0] else 0 for code in range(CODES)])
+            size += len(after)
+        self.known, self.targets = np.concatenate(known), np.concatenate(targets)
+        self.roots = np.array(roots, np.int32).reshape(-1, CODES).T
+        # the targets of a state stand right after this place
+        degrees = np.bitwise_count(self.known).astype(np.int32)
+        self.before = np.cumsum(degrees, dtype=np.int32) - degrees
         self.bits = np.array([math.log2(len(learned[k]) + 2) for k in self.langs])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -118,13 +126,12 @@ class Models:
         stretches = stretches[:, order]
         going = (stretches >= 0).sum(1)
         counts, state = np.zeros((len(order), len(self.langs)), np.int64), np.zeros((len(order), len(self.langs)), np.int32)
-        roots = np.array(self.roots, np.int64) * CODES
         for n, step in zip(going, stretches):
-            code = step[:n, None].astype(np.int64)
-            after = self.table[state[:n].astype(np.int64) * CODES + code]
-            ended = after == 0
+            # the bits of this code and all higher ones
+            known = self.known[state[:n]] >> step[:n, None].astype(np.uint64)
+            ended = (known & np.uint64(1)) == 0
             counts[:n] += ended
-            state[:n] = np.where(ended, self.table[roots + code], after)
+            state[:n] = np.where(ended, self.roots[step[:n]], self.targets[self.before[state[:n]] + np.bitwise_count(known)])
         total = np.zeros((len(texts), len(self.langs)), np.int64)
         np.add.at(total, np.repeat(np.arange(len(texts)), rows)[order], counts)
         return total

@@ -68,6 +68,14 @@ def test_automaton_takes_longest_known_strings():
     assert known.phrases(texts).ravel().tolist() == [2, 1, 2, 5, 0, 0]
 
 
+def test_models_take_few_bytes_for_each_learned_character():
+    pick = random.Random(1)
+    text = "".join(pick.choice("aeiou nrst") for _ in range(20_000))
+    known = language.Models({"aa": text, "bb": text[::-1]})
+    arrays = [v for k, v in vars(known).items() if isinstance(v, np.ndarray) and k != "codes"]
+    assert sum(a.nbytes for a in arrays) < 40 * 2 * len(text)
+
+
 def test_toxicity_of_unseen_labels(spark):
     root = Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
     docs = spark.read.parquet(f"{root}/documents.parquet")
